@@ -30,6 +30,10 @@ def _norm(v, digits):
         return round(float(v), digits)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
