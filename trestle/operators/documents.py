@@ -131,15 +131,24 @@ def violations(parsed: DataFrame, rules: tuple[str, ...] = VALIDATION_RULES) ->
             .select("collection", "x.rule", "doc_seq", "x.path"))
 
 
-def first_copies(parsed: DataFrame) -> DataFrame:
+def content_digest() -> Column:
+    """Digest of (collection, body): equal for resent copies, short to shuffle."""
+    return F.sha2(F.concat_ws("\u0000", "collection", "body"), 256)
+
+
+def first_copies(parsed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Documents that are not resent copies: the earliest doc_seq per (collection, body).
 
     Grouping on the body's digest keeps the shuffle narrow even for long
     bodies; a body repeated many times collapses in the partial aggregate.
+    ``seen`` holds digests (column ``digest``) of documents loaded earlier,
+    whose later copies are therefore not first copies either.
     """
-    keyed = parsed.withColumn("__digest", F.sha2(F.concat_ws("\u0000", "collection", "body"), 256))
-    first = keyed.groupBy("__digest").agg(F.min("doc_seq").alias("doc_seq"))
-    return keyed.join(first, ["__digest", "doc_seq"], "left_semi").drop("__digest")
+    keyed = parsed.withColumn("digest", content_digest())
+    first = keyed.groupBy("digest").agg(F.min("doc_seq").alias("doc_seq"))
+    if seen is not None:
+        first = first.join(seen.select("digest"), "digest", "left_anti")
+    return keyed.join(first, ["digest", "doc_seq"], "left_semi")
 
 
 def user_emails(parsed: DataFrame) -> DataFrame:
@@ -149,12 +158,14 @@ def user_emails(parsed: DataFrame) -> DataFrame:
         .where(F.col("email").isNotNull())
 
 
-def repeated_emails(users: DataFrame) -> DataFrame:
+def repeated_emails(users: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Users whose email was held by a user with a smaller doc_seq.
 
     The first holder per email is a grouped minimum (partial aggregation,
     so one very common email does not overload a task), joined back.
+    ``held`` (doc_seq, email) lists earlier holders kept from before.
     """
-    first = users.groupBy("email").agg(F.min("doc_seq").alias("first_doc_seq"))
+    holders = users if held is None else users.unionByName(held.select("doc_seq", "email"))
+    first = holders.groupBy("email").agg(F.min("doc_seq").alias("first_doc_seq"))
     return (users.join(first, "email").where(F.col("doc_seq") > F.col("first_doc_seq"))
             .select("doc_seq", "email", "first_doc_seq"))

@@ -79,7 +79,7 @@ def assign_document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_user_email(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User documents whose email an earlier user document already held."""
-    firsts = D.first_copies(_parsed(spark, tables_dir))
+    firsts = D.first_copies(_parsed(spark, tables_dir)).drop("digest")
     return D.repeated_emails(D.user_emails(firsts))
 
 
@@ -97,7 +97,7 @@ def _objects_of(spark: SparkSession, tables_dir: str, collection: str,
                 first_only: bool) -> DataFrame:
     docs = _parsed(spark, tables_dir).where(
         (F.col("collection") == collection) & F.col("is_object"))
-    return D.first_copies(docs) if first_only else docs
+    return D.first_copies(docs).drop("digest") if first_only else docs
 
 
 def viewing_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,14 +155,18 @@ def agent_schedule(spark: SparkSession, tables_dir: str, key_field: str = "agent
 
 
 # ----------------------------------------------------------------- loading
-def document_verdicts(parsed: DataFrame) -> DataFrame:
-    """One row per doc_seq: doc_seq, collection, _id, accepted, rules.
+def document_verdicts(parsed: DataFrame, seen: DataFrame | None = None,
+                      held: DataFrame | None = None) -> DataFrame:
+    """One row per doc_seq: doc_seq, collection, _id, accepted, rules (plus the
+    parsed body and its digest, for writing).
 
     Resent copies are skipped (accepted false, _id and rules null).  A first
     copy is accepted when no validation rule reports it and, for users, no
-    accepted user with a smaller doc_seq holds the same email.
+    accepted user with a smaller doc_seq holds the same email.  ``seen``
+    (digests) and ``held`` (doc_seq, email of accepted users) carry what
+    earlier loads already accepted, for incremental loading.
     """
-    firsts = D.first_copies(parsed).select("doc_seq")
+    firsts = D.first_copies(parsed, seen).select("doc_seq", "digest")
     marked = parsed.join(firsts.withColumn("__first", F.lit(True)), "doc_seq", "left")
     failing = (D.violations(parsed).groupBy("doc_seq")
                .agg(F.collect_set("rule").alias("__failed")))
@@ -170,7 +174,7 @@ def document_verdicts(parsed: DataFrame) -> DataFrame:
     valid_users = D.user_emails(
         docs.where(F.col("__first") & F.col("__failed").isNull())
         .select("doc_seq", "collection", "v", "is_object"))
-    dup = D.repeated_emails(valid_users).select("doc_seq", F.lit(True).alias("__dup_email"))
+    dup = D.repeated_emails(valid_users, held).select("doc_seq", F.lit(True).alias("__dup_email"))
     docs = docs.join(dup, "doc_seq", "left")
     rules = F.array_sort(F.array_compact(F.array_union(
         F.coalesce("__failed", F.array().cast("array<string>")),
@@ -178,7 +182,7 @@ def document_verdicts(parsed: DataFrame) -> DataFrame:
     first = F.coalesce(F.col("__first"), F.lit(False))
     accepted = first & (F.size(rules) == 0)
     return docs.select(
-        "doc_seq", "collection", "body", "v", "is_object",
+        "doc_seq", "collection", "body", "v", "is_object", "digest",
         F.when(accepted, J.document_id("collection", "body")).alias("_id"),
         accepted.alias("accepted"),
         F.when(first, rules).alias("rules"))
@@ -247,14 +251,14 @@ def typed_collection(accepted: DataFrame, name: str) -> DataFrame:
     return accepted.where(F.col("collection") == name).select(*cols)
 
 
-def write_document_load(verdicts: DataFrame, path: str) -> None:
+def write_document_load(verdicts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write accepted documents per collection and the quarantine of rejected ones."""
     accepted = verdicts.where("accepted")
     for name in TYPED_FIELDS:
-        typed_collection(accepted, name).write.mode("errorifexists").parquet(f"{path}/{name}")
+        typed_collection(accepted, name).write.mode(mode).parquet(f"{path}/{name}")
     (verdicts.where(~F.col("accepted") & F.col("rules").isNotNull())
      .select("doc_seq", "collection", "body", "rules")
-     .write.mode("errorifexists").parquet(f"{path}/rejected"))
+     .write.mode(mode).parquet(f"{path}/rejected"))
 
 
 def load_estate_documents(spark: SparkSession, tables_dir: str,
@@ -270,6 +274,11 @@ def load_estate_documents(spark: SparkSession, tables_dir: str,
     (verdicts.select("doc_seq", "collection", "body", "_id", "accepted", "rules")
      .write.mode("errorifexists").parquet(f"{path}/verdicts"))
     stored = spark.read.parquet(f"{path}/verdicts")
-    write_document_load(D.parsed_documents(stored).join(
-        stored.select("doc_seq", "_id", "accepted", "rules"), "doc_seq"), path)
+    write_document_load(with_parsed(stored), path)
     return stored.select("doc_seq", "collection", "_id", "accepted", "rules")
+
+
+def with_parsed(verdicts: DataFrame) -> DataFrame:
+    """Stored verdicts with their bodies parsed again for the typed writes."""
+    return D.parsed_documents(verdicts).join(
+        verdicts.select("doc_seq", "_id", "accepted", "rules"), "doc_seq")
