@@ -165,3 +165,16 @@ def defaults_report(batches: dict[str, DataFrame], as_of: str | dt.datetime) ->
             cols.append(value.cast(dtype).alias(c))
         frames.append(filled.select(F.lit(name).alias("table"), F.col("id").cast("long"), *cols))
     return C.union_all(frames)
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the raw tables.
+REFRESH_SUBTOTALS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (id) * FROM order_items),
+t AS (SELECT order_id, CAST(coalesce(sum(CAST(qty AS BIGINT) * unit_price_cents), 0) AS BIGINT) AS s
+      FROM lines GROUP BY order_id)
+SELECT o.id, o.customer_id, o.table_number, o.status,
+       CAST(coalesce(t.s, o.subtotal_cents) AS BIGINT) AS subtotal_cents, o.created_at
+FROM dine_orders o LEFT JOIN t ON t.order_id = o.id
+"""
+
+DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT ON (id) * FROM order_items"

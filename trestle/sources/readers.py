@@ -43,3 +43,7 @@ def collection_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("amenities").isNull(), F.lit(None).cast("int"))
         .otherwise(F.size("amenities")).alias("amenity_count"),
     )
+
+
+# Reference SQL (DuckDB dialect): every stored order line, repeats included.
+TABLE_SCAN_SQL = "SELECT id, order_id, menu_item_id, qty, unit_price_cents FROM order_items"
