@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trestle.functions import documents as J
+from trestle.functions.columns import parse_instant
 from trestle.sources.collections import COLLECTIONS, CollectionSpec
 
 REQUIRED = "validate_required"
@@ -31,67 +32,137 @@ USER_EMAIL = "check_user_email"
 VALIDATION_RULES = (REQUIRED, TYPES, ENUM, PATTERN, MIN_LENGTH, MINIMUM, ARRAY, GEO_POINT, NESTED)
 
 
-def _parent_is_object(v: Column, path: str) -> Column:
-    parts = path.split(".")
-    if len(parts) == 1:
-        return F.lit(True)
-    return J.is_object(J.get(v, ".".join(parts[:-1])))
+def _name(path: str) -> str:
+    return path.replace(".", "__")
 
 
-def _geo_ok(loc: Column) -> Column:
-    coords = J.coordinates(J.get(loc, "coordinates"))
-    lon, lat = F.get(coords, 0), F.get(coords, 1)
-    return F.coalesce(
-        J.is_object(loc)
-        & (J.as_string(J.get(loc, "type")) == "Point")
-        & coords.isNotNull()
-        & lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0),
-        F.lit(False))
+class Fields:
+    """Per-path facts about a document, read from precomputed columns.
 
+    Every path the rules mention is extracted once from the VARIANT (its
+    JSON type name, and its value as text, number or integer when it is
+    one), so the rule projection compares plain columns instead of walking
+    each document again for every rule.
+    """
+
+    def jtype(self, p: str) -> Column:
+        return F.col(f"t__{_name(p)}")
+
+    def present(self, p: str) -> Column:
+        return self.jtype(p).isNotNull()
+
+    def is_null(self, p: str) -> Column:
+        return F.coalesce(self.jtype(p) == "VOID", F.lit(False))
+
+    def is_object(self, p: str) -> Column:
+        return F.coalesce(self.jtype(p).startswith("OBJECT"), F.lit(False))
+
+    def string(self, p: str) -> Column:
+        return F.col(f"s__{_name(p)}")
+
+    def number(self, p: str) -> Column:
+        return F.col(f"n__{_name(p)}")
+
+    def integer(self, p: str) -> Column:
+        return F.col(f"i__{_name(p)}")
+
+    def has_kind(self, p: str, kind: str) -> Column:
+        base = kind.split("|")[0]
+        s = self.string(p)
+        check = {
+            "string": s.isNotNull(),
+            "int": F.coalesce(self.integer(p).between(J.INT32_MIN, J.INT32_MAX), F.lit(False)),
+            "number": self.number(p).isNotNull(),
+            "date": F.coalesce(parse_instant(s).isNotNull(), F.lit(False)),
+            "objectId": F.coalesce(s.rlike(J.OBJECT_ID_PATTERN), F.lit(False)),
+            "object": self.is_object(p),
+        }[base]
+        return (check | self.is_null(p)) if kind.endswith("|null") else check
+
+    def parent_is_object(self, p: str) -> Column:
+        parts = p.split(".")
+        return F.lit(True) if len(parts) == 1 else self.is_object(".".join(parts[:-1]))
 
-def collection_rules(spec: CollectionSpec, v: Column) -> list[tuple[str, str, Column]]:
+
+def _rule_paths(spec: CollectionSpec) -> set[str]:
+    paths = set(spec.required) | set(spec.types) | set(spec.enums) | set(spec.patterns)
+    paths |= set(spec.min_length) | set(spec.minimum) | set(spec.string_arrays)
+    for parent, fields in spec.nested_required.items():
+        paths |= {parent} | {f"{parent}.{f}" for f in fields}
+    for parent, fields in spec.nested_types.items():
+        paths |= {parent} | {f"{parent}.{f}" for f in fields}
+    for f in spec.geo_points:
+        paths |= {f, f"{f}.type", f"{f}.coordinates"}
+    return paths
+
+
+def extract_fields(parsed: DataFrame, spec: CollectionSpec) -> DataFrame:
+    """Add the per-path columns ``Fields`` reads, for every path the collection's rules use."""
+    v = F.col("v")
+    paths = sorted(_rule_paths(spec))
+    arrays = sorted(spec.string_arrays)
+    points = sorted(spec.geo_points)
+    cols = []
+    for p in paths:
+        x = J.get(v, p)
+        t = J.jtype(x)
+        n = _name(p)
+        cols += [
+            t.alias(f"t__{n}"),
+            F.when(t == "STRING", F.try_variant_get(x, "$", "string")).alias(f"s__{n}"),
+            F.when(J.is_number(x), F.try_variant_get(x, "$", "double")).alias(f"n__{n}"),
+            F.when(t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"),
+                   F.try_variant_get(x, "$", "bigint")).alias(f"i__{n}"),
+        ]
+    for p in arrays:
+        cols.append(J.string_array(J.get(v, p)).alias(f"sa__{_name(p)}"))
+    for p in points:
+        cols.append(J.coordinates(J.get(v, f"{p}.coordinates")).alias(f"xy__{_name(p)}"))
+    return parsed.select("*", *cols)
+
+
+def collection_rules(spec: CollectionSpec) -> list[tuple[str, str, Column]]:
     """(rule, path, failing) for every declared rule of one collection."""
+    x = Fields()
     out: list[tuple[str, str, Column]] = []
     for f in spec.required:
-        out.append((REQUIRED, f, ~J.present(J.get(v, f))))
+        out.append((REQUIRED, f, ~x.present(f)))
     for parent, fields in spec.nested_required.items():
         for f in fields:
             path = f"{parent}.{f}"
-            missing = J.is_object(J.get(v, parent)) & ~J.present(J.get(v, path))
+            missing = x.is_object(parent) & ~x.present(path)
             out.append((REQUIRED, path, missing))
             out.append((NESTED, path, missing))
     for f, kind in spec.types.items():
-        x = J.get(v, f)
-        out.append((TYPES, f, J.present(x) & ~J.has_kind(x, kind)))
+        out.append((TYPES, f, x.present(f) & ~x.has_kind(f, kind)))
     for parent, fields in spec.nested_types.items():
         for f, kind in fields.items():
             path = f"{parent}.{f}"
-            x = J.get(v, path)
-            bad = J.is_object(J.get(v, parent)) & J.present(x) & ~J.has_kind(x, kind)
+            bad = x.is_object(parent) & x.present(path) & ~x.has_kind(path, kind)
             out.append((TYPES, path, bad))
             out.append((NESTED, path, bad))
     for f, labels in spec.enums.items():
-        x = J.get(v, f)
-        ok = F.coalesce(J.as_string(x).isin(list(labels)), F.lit(False))
-        out.append((ENUM, f, _parent_is_object(v, f) & J.present(x) & ~ok))
+        ok = F.coalesce(x.string(f).isin(list(labels)), F.lit(False))
+        out.append((ENUM, f, x.parent_is_object(f) & x.present(f) & ~ok))
     for f, pattern in spec.patterns.items():
-        s = J.as_string(J.get(v, f))
+        s = x.string(f)
         out.append((PATTERN, f, s.isNotNull() & ~s.rlike(pattern)))
     for f, n in spec.min_length.items():
-        s = J.as_string(J.get(v, f))
+        s = x.string(f)
         out.append((MIN_LENGTH, f, s.isNotNull() & (F.char_length(s) < n)))
     for f, low in spec.minimum.items():
-        d = J.as_double(J.get(v, f))
+        d = x.number(f)
         out.append((MINIMUM, f, d.isNotNull() & (F.isnan(d) | (d < low))))
     for f in spec.string_arrays:
-        x = J.get(v, f)
-        out.append((ARRAY, f, J.present(x) & ~J.is_null(x) & ~J.string_array(x)))
+        out.append((ARRAY, f, x.present(f) & ~x.is_null(f) & ~F.col(f"sa__{_name(f)}")))
     for f in spec.geo_points:
-        loc = J.get(v, f)
-        coords = J.get(loc, "coordinates")
+        coords = F.col(f"xy__{_name(f)}")
+        lon, lat = F.get(coords, 0), F.get(coords, 1)
         out.append((ARRAY, f"{f}.coordinates",
-                    J.is_object(loc) & J.present(coords) & J.coordinates(coords).isNull()))
-        out.append((GEO_POINT, f, J.present(loc) & ~_geo_ok(loc)))
+                    x.is_object(f) & x.present(f"{f}.coordinates") & coords.isNull()))
+        ok = F.coalesce(x.is_object(f) & (x.string(f"{f}.type") == "Point") & coords.isNotNull()
+                        & lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0), F.lit(False))
+        out.append((GEO_POINT, f, x.present(f) & ~ok))
     return out
 
 
@@ -112,23 +183,27 @@ def violations(parsed: DataFrame, rules: tuple[str, ...] = VALIDATION_RULES) ->
 
     Only the ``rules`` asked for are built into the projection.
     """
-    v = F.col("v")
-    is_obj = F.col("is_object")
-    hits = []
+    frames = []
     if TYPES in rules:
-        hits.append(F.when(~is_obj, F.struct(F.lit(TYPES).alias("rule"), F.lit("$").alias("path"))))
+        frames.append(parsed.where(~F.col("is_object")).select(
+            "collection", F.lit(TYPES).alias("rule"), "doc_seq", F.lit("$").alias("path")))
     for name, spec in COLLECTIONS.items():
-        guard = (F.col("collection") == name) & is_obj
-        for rule, path, bad in collection_rules(spec, v):
-            if rule not in rules:
-                continue
-            hits.append(F.when(guard & F.coalesce(bad, F.lit(False)),
-                               F.struct(F.lit(rule).alias("rule"), F.lit(path).alias("path"))))
-    found = F.array_compact(F.array(*hits))
-    return (parsed.select("doc_seq", "collection", found.alias("h"))
-            .where(F.size("h") > 0)
-            .select("collection", F.explode("h").alias("x"), "doc_seq")
-            .select("collection", "x.rule", "doc_seq", "x.path"))
+        hits = [F.when(F.coalesce(bad, F.lit(False)),
+                       F.struct(F.lit(rule).alias("rule"), F.lit(path).alias("path")))
+                for rule, path, bad in collection_rules(spec) if rule in rules]
+        if not hits:
+            continue
+        # Each collection is filtered before its fields are extracted, so a
+        # document is only examined for the paths its own collection declares.
+        docs = parsed.where((F.col("collection") == name) & F.col("is_object"))
+        found = F.array_compact(F.array(*hits))
+        frames.append(extract_fields(docs, spec)
+                      .select("collection", F.explode(found).alias("x"), "doc_seq")
+                      .select("collection", "x.rule", "doc_seq", "x.path"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def content_digest() -> Column:

@@ -280,5 +280,4 @@ def load_estate_documents(spark: SparkSession, tables_dir: str,
 
 def with_parsed(verdicts: DataFrame) -> DataFrame:
     """Stored verdicts with their bodies parsed again for the typed writes."""
-    return D.parsed_documents(verdicts).join(
-        verdicts.select("doc_seq", "_id", "accepted", "rules"), "doc_seq")
+    return verdicts.select("*", J.parse("body").alias("v"))
