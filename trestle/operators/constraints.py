@@ -109,7 +109,10 @@ def repeated_key_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def primary_key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Ids held by two or more distinct rows (identical repeats are fine)."""
     pk = spec.primary_key
-    dup = repeated_key_rows(df.distinct(), [pk]).select(pk).distinct()
+    # Hash-partitioning on the id once serves the row dedup and the per-id
+    # count: both need rows of one id together, so no second shuffle runs.
+    distinct = df.where(F.col(pk).isNotNull()).repartition(pk).distinct()
+    dup = distinct.groupBy(pk).agg(F.count("*").alias("n")).where("n > 1").select(pk)
     return dup.select(F.lit(spec.name).alias("table"), F.lit(PRIMARY_KEY).alias("rule"),
                       F.col(pk).cast("long").alias("row_key"), F.lit(pk).alias("column"))
 
@@ -159,10 +162,12 @@ def with_verdicts(rows: DataFrame, spec: TableSpec, row_rules: Sequence[tuple[st
       (one column ``key``); a non-null reference without a parent fails.
     """
     pk = spec.primary_key
-    out = rows.distinct().withColumn("__rules", rule_flags(rows, row_rules))
+    # One shuffle on the id: the row dedup, the per-id count and the join of
+    # that count back to the rows all reuse the same hash partitioning.
+    out = rows.repartition(pk).distinct().withColumn("__rules", rule_flags(rows, row_rules))
     if check_primary_key:
-        dup_ids = repeated_key_rows(out.drop("__rules").distinct(), [pk]).select(pk).distinct() \
-            .withColumn("__pk_dup", F.lit(True))
+        dup_ids = (out.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count("*").alias("__n"))
+                   .where("__n > 1").select(pk).withColumn("__pk_dup", F.lit(True)))
         out = (out.join(dup_ids, pk, "left")
                .withColumn("__rules", F.array_append("__rules", F.when(
                    F.col("__pk_dup"), F.lit(PRIMARY_KEY)))).drop("__pk_dup"))

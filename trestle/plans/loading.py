@@ -67,28 +67,34 @@ def _normalize_restaurant(df: DataFrame, name: str) -> DataFrame:
 
 def _load_table(spark: SparkSession, rows: DataFrame, name: str, path: str,
                 rules, keep_first=(), parents=None) -> DataFrame:
-    """Evaluate, write accepted rows and the quarantine; return accepted keys."""
+    """Evaluate the rules and write the table and its quarantine in one pass.
+
+    Rows are written partitioned by ``outcome``: ``{path}/{name}/outcome=accepted``
+    is the loaded table, ``outcome=rejected`` the quarantine, each rejected
+    row with the names of the rules it breaks; ``{path}/rejected_rules/{name}``
+    lists (table, rule, row_key) per broken rule.  Returns the accepted keys.
+    """
     spec = TABLES[name]
     verdicts = C.with_verdicts(rows, spec, rules, keep_first_unique=keep_first, parents=parents)
-    verdicts.write.mode("errorifexists").parquet(f"{path}/{name}/verdicts")
-    stored = spark.read.parquet(f"{path}/{name}/verdicts")
-    accepted = stored.where("accepted").drop("accepted", "rules")
-    accepted.write.mode("errorifexists").parquet(f"{path}/{name}/table")
-    (stored.where(~F.col("accepted"))
-     .select(F.lit(name).alias("table"), F.explode("rules").alias("rule"),
-             F.col(spec.primary_key).cast("long").alias("row_key"))
-     .write.mode("errorifexists").parquet(f"{path}/{name}/rejected"))
-    return spark.read.parquet(f"{path}/{name}/table").select(F.col(spec.primary_key).alias("key"))
+    (verdicts.withColumn("outcome", F.when(F.col("accepted"), "accepted").otherwise("rejected"))
+     .drop("accepted")
+     .write.mode("errorifexists").partitionBy("outcome").parquet(f"{path}/{name}"))
+    rejected = spark.read.parquet(f"{path}/{name}/outcome=rejected")
+    (rejected.select(F.lit(name).alias("table"), F.explode("rules").alias("rule"),
+                     F.col(spec.primary_key).cast("long").alias("row_key"))
+     .write.mode("errorifexists").parquet(f"{path}/rejected_rules/{name}"))
+    accepted = spark.read.parquet(f"{path}/{name}/outcome=accepted")
+    return accepted.select(F.col(spec.primary_key).alias("key"))
 
 
 def _summary(spark: SparkSession, path: str, names) -> DataFrame:
     frames = []
     for name in names:
-        stored = spark.read.parquet(f"{path}/{name}/verdicts")
+        stored = spark.read.parquet(f"{path}/{name}")
         frames.append(stored.agg(
             F.lit(name).alias("table"),
-            F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
-            F.count(F.when(~F.col("accepted"), 1)).alias("rejected")))
+            F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"),
+            F.count(F.when(F.col("outcome") == "rejected", 1)).alias("rejected")))
     return C.union_all(frames)
 
 

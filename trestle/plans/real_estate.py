@@ -85,6 +85,20 @@ def nearby_from_index(spark: SparkSession, index_path: str, lon: float, lat: flo
             .orderBy("distance_m", "_id"))
 
 
+def nearby_from_cell_index(spark: SparkSession, tables_dir: str, lon: float = -0.21,
+                           lat: float = 5.58, max_m: float = 5000.0, cell_deg: float = 1.0,
+                           index_dir: str | None = None) -> DataFrame:
+    """Build the cell index of current listings, then answer a radius search from it.
+
+    The search lists and reads only the latitude bands the circle touches
+    and skips row groups outside its cell range; it returns exactly what
+    ``nearby_properties`` returns.
+    """
+    path = index_dir or new_work_dir(spark, "nearby_from_cell_index")
+    geo_cell_index(spark, tables_dir, cell_deg, out_dir=path)
+    return nearby_from_index(spark, path, lon, lat, max_m, cell_deg)
+
+
 def text_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the term postings of current listings, ordered by term.
 
