@@ -99,51 +99,75 @@ def nearby_from_cell_index(spark: SparkSession, tables_dir: str, lon: float = -0
     return nearby_from_index(spark, path, lon, lat, max_m, cell_deg)
 
 
-def text_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and write the term postings of current listings, ordered by term.
+def _write_postings(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
+    """Write term postings ordered by term; returns the stored table.
 
-    The postings are range-partitioned on (term, _id) so a very common term
-    spreads over several files, and sorted by term within each file, giving
-    tight per-file term ranges for lookups.
+    Range partitioning on (term, _id) spreads a very common term over
+    several files, and sorting by term within each file gives tight
+    per-file term ranges, so a lookup of a few terms skips most files.
     """
-    listings = current_listings(spark, tables_dir, ["title", "description"])
     post = postings(listings, "_id", ["title", "description"])
-    path = out_dir or new_work_dir(spark, "text_postings")
     n = max(1, spark.sparkContext.defaultParallelism)
     (post.repartitionByRange(n, "term", "_id").sortWithinPartitions("term", "_id")
      .write.mode("errorifexists").parquet(path))
     return spark.read.parquet(path)
 
 
-def search_properties(spark: SparkSession, tables_dir: str,
-                      query: str = "garden modern") -> DataFrame:
-    """Listings sharing a term with ``query``, most relevant (BM25) first."""
-    listings = current_listings(spark, tables_dir, ["title", "description", "status"])
-    post = postings(listings, "_id", ["title", "description"])
+def text_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the term postings of current listings' titles and descriptions."""
+    listings = current_listings(spark, tables_dir, ["title", "description"])
+    return _write_postings(spark, listings, out_dir or new_work_dir(spark, "text_postings"))
+
+
+def search_postings(spark: SparkSession, post: DataFrame, listings: DataFrame,
+                    query: str) -> DataFrame:
+    """Rank listings by BM25 from a postings table; listings supply title and status."""
     scores = bm25_scores(post, query_terms(spark, query), "_id")
     return (scores.join(listings.select("_id", "title", "status"), "_id")
             .select("_id", "title", "status", "score")
             .orderBy(F.desc("score"), "_id"))
 
 
-def porter_stem_search(spark: SparkSession, tables_dir: str,
-                       query: str = "garden modern") -> DataFrame:
+def search_properties(spark: SparkSession, tables_dir: str, query: str = "garden modern",
+                      work_dir: str | None = None) -> DataFrame:
+    """Listings sharing a term with ``query``, most relevant (BM25) first.
+
+    The postings are written once and read back, so the collection
+    statistics and the term lookups read the stored postings instead of
+    re-analysing every listing for each of them.
+    """
+    path = work_dir or new_work_dir(spark, "search_properties")
+    listings = current_listings(spark, tables_dir, ["title", "description", "status"])
+    listings.write.mode("errorifexists").parquet(f"{path}/listings")
+    stored = spark.read.parquet(f"{path}/listings")
+    post = _write_postings(spark, stored, f"{path}/postings")
+    return search_postings(spark, post, stored, query)
+
+
+def porter_stem_search(spark: SparkSession, tables_dir: str, query: str = "garden modern",
+                       work_dir: str | None = None) -> DataFrame:
     """Text search with full Porter stemming and a document-store style score.
 
     Title and description are indexed as separate fields with weight 1; each
     matching (field, term) contributes a score that decays with repeats and
     with field length, summed over query terms and fields.  Stop words are
-    the standard English list.
+    the standard English list.  The stemmed terms are written once and read
+    back for the counts and the field lengths.
     """
+    path = work_dir or new_work_dir(spark, "porter_stem_search")
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     listings = current_listings(spark, tables_dir, ["title", "description", "status"])
-    terms = porter_field_terms(listings, "_id", "title", stop_words).unionByName(
-        porter_field_terms(listings, "_id", "description", stop_words))
+    listings.write.mode("errorifexists").parquet(f"{path}/listings")
+    stored = spark.read.parquet(f"{path}/listings")
+    terms = porter_field_terms(stored, "_id", "title", stop_words).unionByName(
+        porter_field_terms(stored, "_id", "description", stop_words))
+    terms.write.mode("errorifexists").parquet(f"{path}/terms")
+    terms = spark.read.parquet(f"{path}/terms")
     q = spark.createDataFrame([(query,)], "q string").withColumn("_id", F.lit("query"))
     wanted = porter_field_terms(q, "_id", "q", stop_words).select("term").distinct()
     scored = field_text_scores(terms, "_id", wanted)
     per_doc = scored.groupBy("_id").agg(F.sum("term_score").alias("score"))
-    return (per_doc.join(listings.select("_id", "title", "status"), "_id")
+    return (per_doc.join(stored.select("_id", "title", "status"), "_id")
             .select("_id", "title", "status", "score")
             .orderBy(F.desc("score"), "_id"))
 
