@@ -48,9 +48,8 @@ def write_cell_index(df: DataFrame, path: str, cell_deg: float) -> None:
     spread over several tasks and files instead of one; sorting keeps each
     file's ``cell_lon`` and ``lon`` ranges tight for Parquet statistics.
     """
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
     (cell_columns(df, cell_deg)
-     .repartitionByRange(n, "cell_lat", "cell_lon", "_id")
+     .repartitionByRange("cell_lat", "cell_lon", "_id")
      .sortWithinPartitions("cell_lat", "cell_lon", "_id")
      .write.mode("errorifexists").partitionBy("cell_lat").parquet(path))
 

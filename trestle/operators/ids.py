@@ -20,12 +20,13 @@ def assign_ids(batch: DataFrame, order_by: Sequence[str], start: int, work_path:
     sorted within partitions, each row records (partition, position) and
     the result is written to ``work_path`` so both passes see the same
     rows.  Then per-partition counts (one row per partition) give each
-    partition's offset.  Equal order keys are tied on the remaining
+    partition's offset; the offsets table has one row per shuffle
+    partition, so its broadcast is bounded by configuration, not data.
+    Equal order keys are tied on the remaining
     columns; rows equal in every column are interchangeable.
     """
     order = list(order_by) + [c for c in batch.columns if c not in order_by]
-    n = max(1, batch.sparkSession.sparkContext.defaultParallelism)
-    placed = (batch.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed = (batch.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("__part", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))

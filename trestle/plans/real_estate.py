@@ -107,8 +107,7 @@ def _write_postings(spark: SparkSession, listings: DataFrame, path: str) -> Data
     per-file term ranges, so a lookup of a few terms skips most files.
     """
     post = postings(listings, "_id", ["title", "description"])
-    n = max(1, spark.sparkContext.defaultParallelism)
-    (post.repartitionByRange(n, "term", "_id").sortWithinPartitions("term", "_id")
+    (post.repartitionByRange("term", "_id").sortWithinPartitions("term", "_id")
      .write.mode("errorifexists").parquet(path))
     return spark.read.parquet(path)
 

@@ -37,9 +37,11 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], tie_breaker:
     Parquet footer records min/max per column, so an equality or range
     filter on the keys reads only the files (and row groups) that can match.
     The tie-breaker column lets a very frequent key spread over several
-    files instead of forcing one task to write all of its rows.
+    files instead of forcing one task to write all of its rows.  Without an
+    explicit ``partitions`` the session's shuffle partition count applies and
+    adaptive execution coalesces small ranges, so file sizes follow the data.
     """
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     order = [*keys, tie_breaker] if tie_breaker and tie_breaker not in keys else list(keys)
-    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    (ranged.sortWithinPartitions(*order)
      .write.mode("errorifexists").parquet(path))
