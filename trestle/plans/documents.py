@@ -281,3 +281,47 @@ def load_estate_documents(spark: SparkSession, tables_dir: str,
 def with_parsed(verdicts: DataFrame) -> DataFrame:
     """Stored verdicts with their bodies parsed again for the typed writes."""
     return verdicts.select("*", J.parse("body").alias("v"))
+
+
+# ----------------------------------------------------------- incremental
+def _state(spark: SparkSession, path: str, schema: str, part: int) -> DataFrame:
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=-1")
+    return spark.read.parquet(path).where(F.col("batch") < part).drop("batch")
+
+
+def append_documents(spark: SparkSession, batch: DataFrame, out_dir: str, part: int) -> DataFrame:
+    """Validate one batch of raw documents against what earlier batches loaded.
+
+    What earlier batches accepted is kept below ``out_dir`` as tables
+    partitioned by batch number: content digests of loaded documents (so a
+    later resent copy is skipped) and emails of accepted users (so a later
+    user with the same email is rejected).  Batch ``part`` reads only the
+    state of smaller batch numbers and overwrites its own folders, so
+    re-running it gives the same rows.  Returns the batch's verdicts with
+    the ids child documents refer to.
+    """
+    seen = _state(spark, f"{out_dir}/digests", "digest string", part)
+    held = _state(spark, f"{out_dir}/emails", "doc_seq bigint, email string", part)
+    verdicts = document_verdicts(D.parsed_documents(batch), seen, held)
+    folder = f"batch={part}"
+    (verdicts.select("doc_seq", "collection", "body", "digest", "_id", "accepted", "rules")
+     .write.mode("overwrite").parquet(f"{out_dir}/verdicts/{folder}"))
+    stored = spark.read.parquet(f"{out_dir}/verdicts/{folder}")
+    (stored.where(F.col("rules").isNotNull()).select("digest")
+     .write.mode("overwrite").parquet(f"{out_dir}/digests/{folder}"))
+    accepted_users = D.user_emails(D.parsed_documents(
+        stored.where("accepted").select("doc_seq", "collection", "body")))
+    accepted_users.write.mode("overwrite").parquet(f"{out_dir}/emails/{folder}")
+    write_document_load(with_parsed(stored.drop("digest")), f"{out_dir}/loaded/{folder}",
+                        mode="overwrite")
+    return stored.select("doc_seq", "collection", "_id", "accepted", "rules")
+
+
+def insert_documents(spark: SparkSession, docs: DataFrame, store_dir: str, part: int) -> DataFrame:
+    """Insert a batch of raw documents (doc_seq, collection, body) into a document store.
+
+    Accepted documents are appended to their typed collections with
+    content-derived ids; the returned (doc_seq, collection, _id, accepted,
+    rules) rows give child documents the ids to refer to.
+    """
+    return append_documents(spark, docs.select("doc_seq", "collection", "body"), store_dir, part)

@@ -1,50 +1,26 @@
 """Estate documents validated and loaded continuously as they arrive.
 
-Each micro-batch is validated exactly like the batch load.  What earlier
-batches accepted is kept as tables below the output folder -- content
-digests of loaded documents (so later resent copies are skipped) and the
-emails of accepted users (so a later user with the same email is
-rejected) -- partitioned by batch id.  A batch reads only the state of
-batches before it, so a replayed batch sees the same state and overwrites
-its own folders with the same rows.
+Each micro-batch is handed to ``append_documents``, the same incremental
+load used for document inserts: it reads only the state of the batches
+before it and overwrites its own folders, so a replayed batch writes the
+same rows again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trestle.operators import documents as D
-from trestle.plans.documents import document_verdicts, with_parsed, write_document_load
+from trestle.plans.documents import append_documents
 from trestle.sources.catalog import SCHEMAS
 
 
-def _state(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=-1")
-    return spark.read.parquet(path).where(F.col("batch") < batch_id).drop("batch")
-
-
 def start_document_stream(spark: SparkSession, source_dir: str, out_dir: str,
                           checkpoint_dir: str, max_files_per_trigger: int = 1,
                           available_now: bool = True) -> StreamingQuery:
     """Start validating and loading documents landed as Parquet files in ``source_dir``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        seen = _state(session, f"{out_dir}/digests", "digest string", batch_id)
-        held = _state(session, f"{out_dir}/emails", "doc_seq bigint, email string", batch_id)
-        verdicts = document_verdicts(D.parsed_documents(batch), seen, held)
-        part = f"batch={batch_id}"
-        (verdicts.select("doc_seq", "collection", "body", "digest", "_id", "accepted", "rules")
-         .write.mode("overwrite").parquet(f"{out_dir}/verdicts/{part}"))
-        stored = session.read.parquet(f"{out_dir}/verdicts/{part}")
-        (stored.where(F.col("rules").isNotNull()).select("digest")
-         .write.mode("overwrite").parquet(f"{out_dir}/digests/{part}"))
-        accepted_users = D.user_emails(D.parsed_documents(
-            stored.where("accepted").select("doc_seq", "collection", "body")))
-        accepted_users.write.mode("overwrite").parquet(f"{out_dir}/emails/{part}")
-        write_document_load(with_parsed(stored.drop("digest")), f"{out_dir}/loaded/{part}",
-                            mode="overwrite")
+        append_documents(batch.sparkSession, batch, out_dir, batch_id)
 
     stream = (spark.readStream.schema(SCHEMAS["estate_docs"])
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
