@@ -66,7 +66,7 @@ def _normalize_restaurant(df: DataFrame, name: str) -> DataFrame:
 
 
 def _load_table(spark: SparkSession, rows: DataFrame, name: str, path: str,
-                rules, keep_first=(), parents=None) -> DataFrame:
+                rules, keep_first=(), parents=None, schemas: dict | None = None) -> DataFrame:
     """Evaluate the rules and write the table and its quarantine in one pass.
 
     Rows are written partitioned by ``outcome``: ``{path}/{name}/outcome=accepted``
@@ -76,21 +76,30 @@ def _load_table(spark: SparkSession, rows: DataFrame, name: str, path: str,
     """
     spec = TABLES[name]
     verdicts = C.with_verdicts(rows, spec, rules, keep_first_unique=keep_first, parents=parents)
-    (verdicts.withColumn("outcome", F.when(F.col("accepted"), "accepted").otherwise("rejected"))
-     .drop("accepted")
-     .write.mode("errorifexists").partitionBy("outcome").parquet(f"{path}/{name}"))
-    rejected = spark.read.parquet(f"{path}/{name}/outcome=rejected")
-    (rejected.select(F.lit(name).alias("table"), F.explode("rules").alias("rule"),
-                     F.col(spec.primary_key).cast("long").alias("row_key"))
+    marked = (verdicts.withColumn("outcome", F.when(F.col("accepted"), "accepted")
+                                  .otherwise("rejected")).drop("accepted"))
+    marked.write.mode("errorifexists").partitionBy("outcome").parquet(f"{path}/{name}")
+    if schemas is not None:
+        schemas[name] = marked.schema
+    stored = _read_outcomes(spark, f"{path}/{name}", marked.schema)
+    (stored.where(F.col("outcome") == "rejected")
+     .select(F.lit(name).alias("table"), F.explode("rules").alias("rule"),
+             F.col(spec.primary_key).cast("long").alias("row_key"))
      .write.mode("errorifexists").parquet(f"{path}/rejected_rules/{name}"))
-    accepted = spark.read.parquet(f"{path}/{name}/outcome=accepted")
+    accepted = stored.where(F.col("outcome") == "accepted")
     return accepted.select(F.col(spec.primary_key).alias("key"))
 
 
-def _summary(spark: SparkSession, path: str, names) -> DataFrame:
+def _read_outcomes(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table written partitioned by outcome, read with its known schema
+    (an outcome with no rows has no folder)."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def _summary(spark: SparkSession, path: str, schemas: dict) -> DataFrame:
     frames = []
-    for name in names:
-        stored = spark.read.parquet(f"{path}/{name}")
+    for name, schema in schemas.items():
+        stored = _read_outcomes(spark, f"{path}/{name}", schema)
         frames.append(stored.agg(
             F.lit(name).alias("table"),
             F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"),
@@ -118,18 +127,20 @@ def load_restaurant_tables(spark: SparkSession, tables_dir: str,
     def rows(name):
         return _normalize_restaurant(read_table(spark, tables_dir, name), name)
 
-    customers = _load_table(spark, rows("customers"), "customers", path, row_rules("customers"))
-    menu = _load_table(spark, rows("menu_items"), "menu_items", path, row_rules("menu_items"))
+    schemas: dict = {}
+    customers = _load_table(spark, rows("customers"), "customers", path, row_rules("customers"),
+                            schemas=schemas)
+    menu = _load_table(spark, rows("menu_items"), "menu_items", path, row_rules("menu_items"),
+                       schemas=schemas)
     _load_table(spark, rows("reservations"), "reservations", path, row_rules("reservations"),
-                parents={"customer_id": customers})
+                parents={"customer_id": customers}, schemas=schemas)
     orders = _load_table(spark, rows("dine_orders"), "dine_orders", path, row_rules("dine_orders"),
-                         parents={"customer_id": customers})
+                         parents={"customer_id": customers}, schemas=schemas)
     _load_table(spark, rows("order_items"), "order_items", path,
                 row_rules("order_items") + C.line_amount_rule(),
                 keep_first=TABLES["order_items"].unique,
-                parents={"order_id": orders, "menu_item_id": menu})
-    return _summary(spark, path, ("customers", "menu_items", "reservations", "dine_orders",
-                                  "order_items"))
+                parents={"order_id": orders, "menu_item_id": menu}, schemas=schemas)
+    return _summary(spark, path, schemas)
 
 
 def load_student_portal_tables(spark: SparkSession, tables_dir: str,
@@ -142,15 +153,17 @@ def load_student_portal_tables(spark: SparkSession, tables_dir: str,
     """
     path = out_dir or new_work_dir(spark, "load_student_portal_tables")
 
+    schemas: dict = {}
+
     def load(name, parents=None):
         spec = TABLES[name]
         rules = C.not_null_rules(spec) + C.predicate_rules(spec)
         return _load_table(spark, read_table(spark, tables_dir, name), name, path, rules,
-                           keep_first=spec.unique, parents=parents)
+                           keep_first=spec.unique, parents=parents, schemas=schemas)
 
     terms = load("terms")
     courses = load("courses")
     students = load("students")
     sections = load("sections", {"course_id": courses, "term_id": terms})
     load("enrollments", {"student_id": students, "section_id": sections})
-    return _summary(spark, path, ("terms", "courses", "students", "sections", "enrollments"))
+    return _summary(spark, path, schemas)
