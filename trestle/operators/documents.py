@@ -219,7 +219,7 @@ def first_copies(parsed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     ``seen`` holds digests (column ``digest``) of documents loaded earlier,
     whose later copies are therefore not first copies either.
     """
-    keyed = parsed.withColumn("digest", content_digest())
+    keyed = parsed if "digest" in parsed.columns else parsed.withColumn("digest", content_digest())
     first = keyed.groupBy("digest").agg(F.min("doc_seq").alias("doc_seq"))
     if seen is not None:
         first = first.join(seen.select("digest"), "digest", "left_anti")

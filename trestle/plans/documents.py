@@ -157,23 +157,27 @@ def agent_schedule(spark: SparkSession, tables_dir: str, key_field: str = "agent
 # ----------------------------------------------------------------- loading
 def document_verdicts(parsed: DataFrame, seen: DataFrame | None = None,
                       held: DataFrame | None = None) -> DataFrame:
-    """One row per doc_seq: doc_seq, collection, _id, accepted, rules (plus the
-    parsed body and its digest, for writing).
+    """One row per doc_seq: doc_seq, collection, digest, _id, accepted, rules.
 
     Resent copies are skipped (accepted false, _id and rules null).  A first
     copy is accepted when no validation rule reports it and, for users, no
     accepted user with a smaller doc_seq holds the same email.  ``seen``
     (digests) and ``held`` (doc_seq, email of accepted users) carry what
     earlier loads already accepted, for incremental loading.
+
+    Bodies never cross a shuffle: each document is reduced in one narrow
+    projection to its key, digest, candidate id, failing rules and (for
+    users) email, and only those small columns are grouped and joined.
     """
-    firsts = D.first_copies(parsed, seen).select("doc_seq", "digest")
-    marked = parsed.join(firsts.withColumn("__first", F.lit(True)), "doc_seq", "left")
+    base = parsed.select(
+        "doc_seq", "collection", D.content_digest().alias("digest"),
+        J.document_id("collection", "body").alias("__doc_id"))
+    firsts = D.first_copies(base, seen).select("doc_seq", F.lit(True).alias("__first"))
     failing = (D.violations(parsed).groupBy("doc_seq")
                .agg(F.collect_set("rule").alias("__failed")))
-    docs = marked.join(failing, "doc_seq", "left")
-    valid_users = D.user_emails(
-        docs.where(F.col("__first") & F.col("__failed").isNull())
-        .select("doc_seq", "collection", "v", "is_object"))
+    docs = base.join(firsts, "doc_seq", "left").join(failing, "doc_seq", "left")
+    valid = docs.where(F.col("__first") & F.col("__failed").isNull()).select("doc_seq")
+    valid_users = D.user_emails(parsed).join(valid, "doc_seq", "left_semi")
     dup = D.repeated_emails(valid_users, held).select("doc_seq", F.lit(True).alias("__dup_email"))
     docs = docs.join(dup, "doc_seq", "left")
     rules = F.array_sort(F.array_compact(F.array_union(
@@ -182,8 +186,8 @@ def document_verdicts(parsed: DataFrame, seen: DataFrame | None = None,
     first = F.coalesce(F.col("__first"), F.lit(False))
     accepted = first & (F.size(rules) == 0)
     return docs.select(
-        "doc_seq", "collection", "body", "v", "is_object", "digest",
-        F.when(accepted, J.document_id("collection", "body")).alias("_id"),
+        "doc_seq", "collection", "digest",
+        F.when(accepted, F.col("__doc_id")).alias("_id"),
         accepted.alias("accepted"),
         F.when(first, rules).alias("rules"))
 
@@ -251,12 +255,18 @@ def typed_collection(accepted: DataFrame, name: str) -> DataFrame:
     return accepted.where(F.col("collection") == name).select(*cols)
 
 
-def write_document_load(verdicts: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write accepted documents per collection and the quarantine of rejected ones."""
-    accepted = verdicts.where("accepted")
+def write_document_load(parsed: DataFrame, verdicts: DataFrame, path: str,
+                        mode: str = "errorifexists") -> None:
+    """Write accepted documents per collection and the quarantine of rejected ones.
+
+    The documents are joined to their (small) verdicts once, on doc_seq, for
+    both outputs; the typed projection happens after the join.
+    """
+    docs = parsed.join(verdicts.select("doc_seq", "_id", "accepted", "rules"), "doc_seq")
+    accepted = docs.where("accepted")
     for name in TYPED_FIELDS:
         typed_collection(accepted, name).write.mode(mode).parquet(f"{path}/{name}")
-    (verdicts.where(~F.col("accepted") & F.col("rules").isNotNull())
+    (docs.where(~F.col("accepted") & F.col("rules").isNotNull())
      .select("doc_seq", "collection", "body", "rules")
      .write.mode(mode).parquet(f"{path}/rejected"))
 
@@ -270,19 +280,13 @@ def load_estate_documents(spark: SparkSession, tables_dir: str,
     documents are quarantined with their rules.
     """
     path = out_dir or new_work_dir(spark, "load_estate_documents")
-    verdicts = document_verdicts(_parsed(spark, tables_dir))
-    (verdicts.select("doc_seq", "collection", "body", "_id", "accepted", "rules")
-     .write.mode("errorifexists").parquet(f"{path}/verdicts"))
+    parsed = _parsed(spark, tables_dir)
+    document_verdicts(parsed).write.mode("errorifexists").parquet(f"{path}/verdicts")
     stored = spark.read.parquet(f"{path}/verdicts")
-    write_document_load(with_parsed(stored), path)
+    write_document_load(parsed, stored, path)
     return stored.select("doc_seq", "collection", "_id", "accepted", "rules")
 
 
-def with_parsed(verdicts: DataFrame) -> DataFrame:
-    """Stored verdicts with their bodies parsed again for the typed writes."""
-    return verdicts.select("*", J.parse("body").alias("v"))
-
-
 # ----------------------------------------------------------- incremental
 def _state(spark: SparkSession, path: str, schema: str, part: int) -> DataFrame:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=-1")
@@ -302,18 +306,16 @@ def append_documents(spark: SparkSession, batch: DataFrame, out_dir: str, part:
     """
     seen = _state(spark, f"{out_dir}/digests", "digest string", part)
     held = _state(spark, f"{out_dir}/emails", "doc_seq bigint, email string", part)
-    verdicts = document_verdicts(D.parsed_documents(batch), seen, held)
+    parsed = D.parsed_documents(batch)
+    verdicts = document_verdicts(parsed, seen, held)
     folder = f"batch={part}"
-    (verdicts.select("doc_seq", "collection", "body", "digest", "_id", "accepted", "rules")
-     .write.mode("overwrite").parquet(f"{out_dir}/verdicts/{folder}"))
+    verdicts.write.mode("overwrite").parquet(f"{out_dir}/verdicts/{folder}")
     stored = spark.read.parquet(f"{out_dir}/verdicts/{folder}")
     (stored.where(F.col("rules").isNotNull()).select("digest")
      .write.mode("overwrite").parquet(f"{out_dir}/digests/{folder}"))
-    accepted_users = D.user_emails(D.parsed_documents(
-        stored.where("accepted").select("doc_seq", "collection", "body")))
+    accepted_users = D.user_emails(parsed).join(stored.where("accepted"), "doc_seq", "left_semi")
     accepted_users.write.mode("overwrite").parquet(f"{out_dir}/emails/{folder}")
-    write_document_load(with_parsed(stored.drop("digest")), f"{out_dir}/loaded/{folder}",
-                        mode="overwrite")
+    write_document_load(parsed, stored, f"{out_dir}/loaded/{folder}", mode="overwrite")
     return stored.select("doc_seq", "collection", "_id", "accepted", "rules")
 
 
