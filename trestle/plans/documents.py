@@ -255,14 +255,17 @@ def typed_collection(accepted: DataFrame, name: str) -> DataFrame:
     return accepted.where(F.col("collection") == name).select(*cols)
 
 
-def write_document_load(parsed: DataFrame, verdicts: DataFrame, path: str,
+def write_document_load(raw: DataFrame, verdicts: DataFrame, path: str,
                         mode: str = "errorifexists") -> None:
     """Write accepted documents per collection and the quarantine of rejected ones.
 
-    The documents are joined to their (small) verdicts once, on doc_seq, for
-    both outputs; the typed projection happens after the join.
+    The raw documents (doc_seq, collection, body) are joined to their small
+    verdicts on doc_seq; bodies are parsed after the join so only the text
+    crosses the shuffle.
     """
-    docs = parsed.join(verdicts.select("doc_seq", "_id", "accepted", "rules"), "doc_seq")
+    docs = (raw.select("doc_seq", "collection", "body")
+            .join(verdicts.select("doc_seq", "_id", "accepted", "rules"), "doc_seq")
+            .withColumn("v", J.parse("body")))
     accepted = docs.where("accepted")
     for name in TYPED_FIELDS:
         typed_collection(accepted, name).write.mode(mode).parquet(f"{path}/{name}")
@@ -280,10 +283,10 @@ def load_estate_documents(spark: SparkSession, tables_dir: str,
     documents are quarantined with their rules.
     """
     path = out_dir or new_work_dir(spark, "load_estate_documents")
-    parsed = _parsed(spark, tables_dir)
-    document_verdicts(parsed).write.mode("errorifexists").parquet(f"{path}/verdicts")
+    raw = read_table(spark, tables_dir, "estate_docs")
+    document_verdicts(D.parsed_documents(raw)).write.mode("errorifexists").parquet(f"{path}/verdicts")
     stored = spark.read.parquet(f"{path}/verdicts")
-    write_document_load(parsed, stored, path)
+    write_document_load(raw, stored, path)
     return stored.select("doc_seq", "collection", "_id", "accepted", "rules")
 
 
@@ -315,7 +318,7 @@ def append_documents(spark: SparkSession, batch: DataFrame, out_dir: str, part:
      .write.mode("overwrite").parquet(f"{out_dir}/digests/{folder}"))
     accepted_users = D.user_emails(parsed).join(stored.where("accepted"), "doc_seq", "left_semi")
     accepted_users.write.mode("overwrite").parquet(f"{out_dir}/emails/{folder}")
-    write_document_load(parsed, stored, f"{out_dir}/loaded/{folder}", mode="overwrite")
+    write_document_load(batch, stored, f"{out_dir}/loaded/{folder}", mode="overwrite")
     return stored.select("doc_seq", "collection", "_id", "accepted", "rules")
 
 
