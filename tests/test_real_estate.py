@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck_rows
 from trestle.functions.geo import EARTH_RADIUS_M

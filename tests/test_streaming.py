@@ -1,6 +1,5 @@
 """Streams over landed files equal the batch jobs, including across a restart."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from trestle.plans import documents as P

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.feature import StopWordsRemover
 
-from trestle.functions.geo import EARTH_RADIUS_M
 from trestle.operators.dedup import latest_versions
 from trestle.operators.geo import (
     cell_radius_search, geo_distance as add_distance, radius_search, with_point, write_cell_index)
