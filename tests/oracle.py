@@ -1,4 +1,4 @@
-"""Comparing a job's rows with DuckDB's answer to the reference SQL."""
+"""Comparing a job's rows with DuckDB's answer to the SQL that states it."""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ from trestle.sources.readers import collection_scan
     (collection_scan, E.COLLECTION_SCAN_SQL, False),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql, ordered):
+def test_matches_sql_statement(spark, request, which, fn, sql, ordered):
     tables = request.getfixturevalue(which)
     assert_same_rows(fn(spark, tables), duck_rows(sql, tables), ordered=ordered)
 

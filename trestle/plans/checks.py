@@ -104,7 +104,7 @@ def check_unsigned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _row_rule_report(spark, tables_dir, RESTAURANT_TABLES, C.unsigned_rules)
 
 
-# Reference SQL (DuckDB dialect) for some of the reports.
+# SQL (DuckDB dialect) for some of the reports.
 CHECK_PREDICATE_SQL = """
 SELECT DISTINCT 'terms' AS "table", 'check_predicate' AS rule, CAST(id AS BIGINT) AS row_key,
        'start_date,end_date' AS "column" FROM terms WHERE NOT coalesce(start_date < end_date, true)

@@ -167,7 +167,7 @@ def defaults_report(batches: dict[str, DataFrame], as_of: str | dt.datetime) ->
     return C.union_all(frames)
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the raw tables.
+# SQL (DuckDB dialect) stating the same results over the raw tables.
 REFRESH_SUBTOTALS_SQL = """
 WITH lines AS (SELECT DISTINCT ON (id) * FROM order_items),
 t AS (SELECT order_id, CAST(coalesce(sum(CAST(qty AS BIGINT) * unit_price_cents), 0) AS BIGINT) AS s

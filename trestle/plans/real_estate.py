@@ -204,7 +204,7 @@ def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return read_json_lines(spark, path, rows.schema)
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the raw tables.
+# SQL (DuckDB dialect) stating the same results over the raw tables.
 _CURRENT = """
 WITH cur AS (
   SELECT * FROM properties

@@ -166,7 +166,7 @@ def menu_item_lines(spark: SparkSession, tables_dir: str,
     return distinct_by_key(lines, "id")
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the raw tables.
+# SQL (DuckDB dialect) stating the same results over the raw tables.
 REVENUE_BY_CATEGORY_SQL = """
 WITH lines AS (SELECT DISTINCT ON (id) * FROM order_items),
 menu AS (

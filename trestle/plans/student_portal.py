@@ -145,7 +145,7 @@ def section_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
         "section_id", "capacity", F.coalesce("enrolled", F.lit(0).cast("long")).alias("enrolled"))
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the raw tables.
+# SQL (DuckDB dialect) stating the same results over the raw tables.
 STUDENT_SCHEDULE_SQL = """
 WITH e AS (SELECT DISTINCT ON (id) * FROM enrollments),
 st AS (SELECT * FROM students WHERE student_no = (SELECT student_no FROM students ORDER BY id LIMIT 1))

@@ -45,5 +45,5 @@ def collection_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): every stored order line, repeats included.
+# SQL (DuckDB dialect): every stored order line, repeats included.
 TABLE_SCAN_SQL = "SELECT id, order_id, menu_item_id, qty, unit_price_cents FROM order_items"
