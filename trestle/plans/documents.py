@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from trestle.functions import documents as J
 from trestle.functions.columns import add_millis, parse_instant
 from trestle.operators import documents as D
-from trestle.session import new_work_dir
+from trestle.session import new_work_dir, run_together
 from trestle.sources.readers import read_table
 
 # A viewing is proposed exactly 72 hours after the inquiry.
@@ -267,11 +267,16 @@ def write_document_load(raw: DataFrame, verdicts: DataFrame, path: str,
             .join(verdicts.select("doc_seq", "_id", "accepted", "rules"), "doc_seq")
             .withColumn("v", J.parse("body")))
     accepted = docs.where("accepted")
-    for name in TYPED_FIELDS:
-        typed_collection(accepted, name).write.mode(mode).parquet(f"{path}/{name}")
-    (docs.where(~F.col("accepted") & F.col("rules").isNotNull())
-     .select("doc_seq", "collection", "body", "rules")
-     .write.mode(mode).parquet(f"{path}/rejected"))
+
+    def write_collection(name):
+        return lambda: typed_collection(accepted, name).write.mode(mode).parquet(f"{path}/{name}")
+
+    def write_rejected():
+        (docs.where(~F.col("accepted") & F.col("rules").isNotNull())
+         .select("doc_seq", "collection", "body", "rules")
+         .write.mode(mode).parquet(f"{path}/rejected"))
+
+    run_together(*[write_collection(name) for name in TYPED_FIELDS], write_rejected)
 
 
 def load_estate_documents(spark: SparkSession, tables_dir: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trestle.functions.columns import enum_label
 from trestle.operators import constraints as C
-from trestle.session import new_work_dir
+from trestle.session import new_work_dir, run_together
 from trestle.sources.catalog import TABLES
 from trestle.sources.readers import read_table
 
@@ -98,7 +98,7 @@ def _read_outcomes(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def _summary(spark: SparkSession, path: str, schemas: dict) -> DataFrame:
     frames = []
-    for name, schema in schemas.items():
+    for name, schema in sorted(schemas.items()):
         stored = _read_outcomes(spark, f"{path}/{name}", schema)
         frames.append(stored.agg(
             F.lit(name).alias("table"),
@@ -128,18 +128,17 @@ def load_restaurant_tables(spark: SparkSession, tables_dir: str,
         return _normalize_restaurant(read_table(spark, tables_dir, name), name)
 
     schemas: dict = {}
-    customers = _load_table(spark, rows("customers"), "customers", path, row_rules("customers"),
-                            schemas=schemas)
-    menu = _load_table(spark, rows("menu_items"), "menu_items", path, row_rules("menu_items"),
-                       schemas=schemas)
-    _load_table(spark, rows("reservations"), "reservations", path, row_rules("reservations"),
-                parents={"customer_id": customers}, schemas=schemas)
-    orders = _load_table(spark, rows("dine_orders"), "dine_orders", path, row_rules("dine_orders"),
-                         parents={"customer_id": customers}, schemas=schemas)
-    _load_table(spark, rows("order_items"), "order_items", path,
-                row_rules("order_items") + C.line_amount_rule(),
-                keep_first=TABLES["order_items"].unique,
-                parents={"order_id": orders, "menu_item_id": menu}, schemas=schemas)
+
+    def load(name, extra_rules=(), keep_first=(), parents=None):
+        return lambda: _load_table(spark, rows(name), name, path, row_rules(name) + list(extra_rules),
+                                   keep_first=keep_first, parents=parents, schemas=schemas)
+
+    # Parents first; tables at the same level load side by side.
+    customers, menu = run_together(load("customers"), load("menu_items"))
+    _, orders = run_together(load("reservations", parents={"customer_id": customers}),
+                             load("dine_orders", parents={"customer_id": customers}))
+    load("order_items", C.line_amount_rule(), keep_first=TABLES["order_items"].unique,
+         parents={"order_id": orders, "menu_item_id": menu})()
     return _summary(spark, path, schemas)
 
 
@@ -161,9 +160,8 @@ def load_student_portal_tables(spark: SparkSession, tables_dir: str,
         return _load_table(spark, read_table(spark, tables_dir, name), name, path, rules,
                            keep_first=spec.unique, parents=parents, schemas=schemas)
 
-    terms = load("terms")
-    courses = load("courses")
-    students = load("students")
+    terms, courses, students = run_together(
+        lambda: load("terms"), lambda: load("courses"), lambda: load("students"))
     sections = load("sections", {"course_id": courses, "term_id": terms})
     load("enrollments", {"student_id": students, "section_id": sections})
     return _summary(spark, path, schemas)

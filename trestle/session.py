@@ -60,3 +60,20 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/trestle/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(*jobs):
+    """Run independent Spark actions from separate threads and return their results.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    loads of unrelated tables (or writes of unrelated outputs) share the
+    cluster instead of queueing behind each other.  The first failure is
+    raised after all jobs have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) == 1:
+        return [jobs[0]()]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
