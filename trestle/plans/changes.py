@@ -132,3 +132,45 @@ def update_cascade_customer_keys(spark: SparkSession, tables_dir: str,
         moved = remap(referencing_rows(rows, "customer_id", old), "customer_id", m)
         changed = changed.unionByName(moved.select(F.lit(child).alias("table"), "id", "customer_id"))
     return _persist(changed.distinct(), f"{path}/changed")
+
+
+# SQL (DuckDB dialect) stating the default runs' results over the raw tables.
+DELETE_RESTRICT_CUSTOMERS_SQL = """
+SELECT DISTINCT customer_id, 'reservations' AS child_table, id AS child_id FROM reservations
+WHERE customer_id IN (1)
+UNION
+SELECT DISTINCT customer_id, 'dine_orders', id FROM dine_orders WHERE customer_id IN (1)
+"""
+
+DELETE_CASCADE_ORDERS_SQL = """
+SELECT DISTINCT 'dine_orders' AS "table", id FROM dine_orders WHERE id IN (1, 2, 3)
+UNION SELECT DISTINCT 'order_items', id FROM order_items WHERE order_id IN (1, 2, 3)
+"""
+
+DELETE_CASCADE_STUDENTS_SQL = """
+SELECT DISTINCT 'students' AS "table", id FROM students WHERE id IN (1, 2, 3)
+UNION SELECT DISTINCT 'enrollments', id FROM enrollments WHERE student_id IN (1, 2, 3)
+"""
+
+DELETE_SET_NULL_INSTRUCTORS_SQL = """
+SELECT id, course_id, term_id, section_code,
+       CASE WHEN instructor_id IN (1, 2) THEN NULL ELSE instructor_id END AS instructor_id,
+       capacity, schedule, room
+FROM sections
+"""
+
+DELETE_DEPARTMENTS_SQL = """
+SELECT DISTINCT department_id, id AS course_id FROM courses WHERE department_id IN (1)
+"""
+
+UPDATE_CASCADE_CUSTOMER_KEYS_SQL = """
+WITH m AS (SELECT 1::BIGINT AS old, 9000000000001::BIGINT AS new),
+clash AS (SELECT count(*) AS n FROM customers c WHERE c.id IN (SELECT new FROM m)
+          AND c.id NOT IN (SELECT old FROM m))
+SELECT * FROM (
+  SELECT DISTINCT 'customers' AS "table", m.new AS id, m.new AS customer_id
+  FROM customers c JOIN m ON c.id = m.old
+  UNION SELECT DISTINCT 'reservations', r.id, m.new FROM reservations r JOIN m ON r.customer_id = m.old
+  UNION SELECT DISTINCT 'dine_orders', o.id, m.new FROM dine_orders o JOIN m ON o.customer_id = m.old)
+WHERE (SELECT n FROM clash) = 0
+"""

@@ -174,3 +174,50 @@ SELECT DISTINCT * FROM (
   WHERE (student_id, section_id) IN (SELECT (student_id, section_id) FROM e
         WHERE student_id IS NOT NULL AND section_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1))
 """
+
+CHECK_UNSIGNED_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'customers' AS "table", 'check_unsigned' AS rule, id AS row_key, 'id' AS "column" FROM customers WHERE id < 0
+  UNION ALL SELECT 'menu_items', 'check_unsigned', id, 'id' FROM menu_items WHERE id < 0
+  UNION ALL SELECT 'menu_items', 'check_unsigned', id, 'price_cents' FROM menu_items
+    WHERE price_cents < 0 OR price_cents > 4294967295
+  UNION ALL SELECT 'reservations', 'check_unsigned', id, 'id' FROM reservations WHERE id < 0
+  UNION ALL SELECT 'reservations', 'check_unsigned', id, 'customer_id' FROM reservations WHERE customer_id < 0
+  UNION ALL SELECT 'dine_orders', 'check_unsigned', id, 'id' FROM dine_orders WHERE id < 0
+  UNION ALL SELECT 'dine_orders', 'check_unsigned', id, 'customer_id' FROM dine_orders WHERE customer_id < 0
+  UNION ALL SELECT 'dine_orders', 'check_unsigned', id, 'subtotal_cents' FROM dine_orders
+    WHERE subtotal_cents < 0 OR subtotal_cents > 4294967295
+  UNION ALL SELECT 'order_items', 'check_unsigned', id, 'id' FROM order_items WHERE id < 0
+  UNION ALL SELECT 'order_items', 'check_unsigned', id, 'order_id' FROM order_items WHERE order_id < 0
+  UNION ALL SELECT 'order_items', 'check_unsigned', id, 'menu_item_id' FROM order_items WHERE menu_item_id < 0
+  UNION ALL SELECT 'order_items', 'check_unsigned', id, 'unit_price_cents' FROM order_items
+    WHERE unit_price_cents < 0 OR unit_price_cents > 4294967295)
+"""
+
+CHECK_ENUM_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'menu_items' AS "table", 'check_enum' AS rule, id AS row_key, 'category' AS "column" FROM menu_items
+  WHERE category IS NOT NULL
+    AND upper(strip_accents(category)) NOT IN ('APPETIZER', 'MAIN', 'DESSERT', 'DRINK')
+  UNION ALL SELECT 'reservations', 'check_enum', id, 'status' FROM reservations
+  WHERE status IS NOT NULL
+    AND upper(strip_accents(status)) NOT IN ('BOOKED', 'SEATED', 'CANCELLED', 'COMPLETED')
+  UNION ALL SELECT 'dine_orders', 'check_enum', id, 'status' FROM dine_orders
+  WHERE status IS NOT NULL AND upper(strip_accents(status)) NOT IN ('OPEN', 'PAID', 'CANCELLED'))
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+WITH rows AS (
+  SELECT 'customers' AS t, id, md5(CAST(c AS VARCHAR)) AS h FROM customers c
+  UNION ALL SELECT 'menu_items', id, md5(CAST(m AS VARCHAR)) FROM menu_items m
+  UNION ALL SELECT 'reservations', id, md5(CAST(r AS VARCHAR)) FROM reservations r
+  UNION ALL SELECT 'dine_orders', id, md5(CAST(o AS VARCHAR)) FROM dine_orders o
+  UNION ALL SELECT 'order_items', id, md5(CAST(i AS VARCHAR)) FROM order_items i
+  UNION ALL SELECT 'students', id, md5(CAST(s AS VARCHAR)) FROM students s
+  UNION ALL SELECT 'terms', id, md5(CAST(t2 AS VARCHAR)) FROM terms t2
+  UNION ALL SELECT 'courses', id, md5(CAST(c2 AS VARCHAR)) FROM courses c2
+  UNION ALL SELECT 'sections', id, md5(CAST(s2 AS VARCHAR)) FROM sections s2
+  UNION ALL SELECT 'enrollments', id, md5(CAST(e AS VARCHAR)) FROM enrollments e)
+SELECT t AS "table", 'check_primary_key' AS rule, CAST(id AS BIGINT) AS row_key, 'id' AS "column"
+FROM rows WHERE id IS NOT NULL GROUP BY t, id HAVING count(DISTINCT h) > 1
+"""

@@ -335,3 +335,9 @@ def insert_documents(spark: SparkSession, docs: DataFrame, store_dir: str, part:
     rules) rows give child documents the ids to refer to.
     """
     return append_documents(spark, docs.select("doc_seq", "collection", "body"), store_dir, part)
+
+
+# SQL (DuckDB dialect) stating results over the raw documents.
+ASSIGN_DOCUMENT_IDS_SQL = """
+SELECT doc_seq, substr(sha256(collection || ':' || body), 1, 24) AS _id FROM estate_docs
+"""
