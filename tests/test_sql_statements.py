@@ -25,6 +25,10 @@ from trestle.plans import maintenance as M
     (CH.delete_departments, CH.DELETE_DEPARTMENTS_SQL),
     (CH.update_cascade_customer_keys, CH.UPDATE_CASCADE_CUSTOMER_KEYS_SQL),
     (P.assign_document_ids, P.ASSIGN_DOCUMENT_IDS_SQL),
+    (P.validate_pattern, P.VALIDATE_PATTERN_SQL),
+    (P.validate_min_length, P.VALIDATE_MIN_LENGTH_SQL),
+    (P.validate_enum, P.VALIDATE_ENUM_SQL),
+    (P.validate_minimum, P.VALIDATE_MINIMUM_SQL),
     (M.refresh_subtotals, M.REFRESH_SUBTOTALS_SQL),
     (M.distinct_order_lines, M.DISTINCT_ORDER_LINES_SQL),
 ])

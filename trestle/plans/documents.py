@@ -341,3 +341,47 @@ def insert_documents(spark: SparkSession, docs: DataFrame, store_dir: str, part:
 ASSIGN_DOCUMENT_IDS_SQL = """
 SELECT doc_seq, substr(sha256(collection || ':' || body), 1, 24) AS _id FROM estate_docs
 """
+
+_OBJECTS = """
+WITH docs AS (SELECT doc_seq, collection, body FROM estate_docs
+              WHERE json_valid(body) AND json_type(body) = 'OBJECT')
+"""
+
+VALIDATE_PATTERN_SQL = _OBJECTS + r"""
+SELECT collection, 'validate_pattern' AS rule, doc_seq, 'email' AS path FROM docs
+WHERE collection IN ('users', 'inquiries') AND json_type(body, '$.email') = 'VARCHAR'
+  AND NOT regexp_matches(json_extract_string(body, '$.email'), '^.+@.+\..+$')
+"""
+
+VALIDATE_MIN_LENGTH_SQL = _OBJECTS + """
+SELECT collection, 'validate_min_length' AS rule, doc_seq, 'full_name' AS path FROM docs
+WHERE collection = 'users' AND json_type(body, '$.full_name') = 'VARCHAR'
+  AND length(json_extract_string(body, '$.full_name')) < 1
+"""
+
+VALIDATE_ENUM_SQL = _OBJECTS + """
+, fields AS (
+  SELECT doc_seq, collection, 'role' AS path, body -> '$.role' AS v FROM docs WHERE collection = 'users'
+  UNION ALL SELECT doc_seq, collection, 'type', body -> '$.type' FROM docs WHERE collection = 'properties'
+  UNION ALL SELECT doc_seq, collection, 'status', body -> '$.status' FROM docs WHERE collection = 'properties'
+  UNION ALL SELECT doc_seq, collection, 'location.type', body -> '$.location.type' FROM docs
+    WHERE collection = 'properties' AND json_type(body, '$.location') = 'OBJECT'
+  UNION ALL SELECT doc_seq, collection, 'status', body -> '$.status' FROM docs WHERE collection = 'inquiries')
+SELECT collection, 'validate_enum' AS rule, doc_seq, path FROM fields
+WHERE v IS NOT NULL AND NOT coalesce(json_type(v) = 'VARCHAR' AND (
+  (path = 'role' AND v ->> '$' IN ('AGENT', 'CLIENT', 'ADMIN'))
+  OR (path = 'type' AND v ->> '$' IN ('HOUSE', 'APARTMENT', 'LAND', 'COMMERCIAL'))
+  OR (path = 'status' AND collection = 'properties' AND v ->> '$' IN ('FOR_SALE', 'SOLD', 'FOR_RENT', 'RENTED'))
+  OR (path = 'location.type' AND v ->> '$' = 'Point')
+  OR (path = 'status' AND collection = 'inquiries' AND v ->> '$' IN ('NEW', 'CONTACTED', 'CLOSED'))), false)
+"""
+
+VALIDATE_MINIMUM_SQL = _OBJECTS + """
+, fields AS (
+  SELECT doc_seq, collection, f AS path, json_type(body, '$.' || f) AS t,
+         TRY_CAST(json_extract_string(body, '$.' || f) AS DOUBLE) AS x
+  FROM docs, (VALUES ('bedrooms'), ('bathrooms'), ('area_sqft'), ('price')) AS p(f)
+  WHERE collection = 'properties')
+SELECT collection, 'validate_minimum' AS rule, doc_seq, path FROM fields
+WHERE t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AND (x < 0 OR isnan(x))
+"""
