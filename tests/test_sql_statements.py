@@ -29,6 +29,12 @@ from trestle.plans import maintenance as M
     (P.validate_min_length, P.VALIDATE_MIN_LENGTH_SQL),
     (P.validate_enum, P.VALIDATE_ENUM_SQL),
     (P.validate_minimum, P.VALIDATE_MINIMUM_SQL),
+    (P.validate_required, P.VALIDATE_REQUIRED_SQL),
+    (P.validate_nested, P.VALIDATE_NESTED_SQL),
+    (P.validate_geo_point, P.VALIDATE_GEO_POINT_SQL),
+    (P.check_user_email, P.CHECK_USER_EMAIL_SQL),
+    (P.parse_document_times, P.PARSE_DOCUMENT_TIMES_SQL),
+    (P.viewing_offsets, P.VIEWING_OFFSETS_SQL),
     (M.refresh_subtotals, M.REFRESH_SUBTOTALS_SQL),
     (M.distinct_order_lines, M.DISTINCT_ORDER_LINES_SQL),
 ])

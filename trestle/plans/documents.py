@@ -385,3 +385,88 @@ VALIDATE_MINIMUM_SQL = _OBJECTS + """
 SELECT collection, 'validate_minimum' AS rule, doc_seq, path FROM fields
 WHERE t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AND (x < 0 OR isnan(x))
 """
+
+CHECK_USER_EMAIL_SQL = _OBJECTS + """
+, firsts AS (SELECT min(doc_seq) AS doc_seq FROM docs GROUP BY collection, body),
+users AS (SELECT d.doc_seq, json_extract_string(d.body, '$.email') AS email FROM docs d
+          JOIN firsts f ON f.doc_seq = d.doc_seq
+          WHERE d.collection = 'users' AND json_type(d.body, '$.email') = 'VARCHAR'),
+held AS (SELECT email, min(doc_seq) AS first_doc_seq FROM users GROUP BY email)
+SELECT u.doc_seq, u.email, h.first_doc_seq FROM users u JOIN held h USING (email)
+WHERE u.doc_seq > h.first_doc_seq
+"""
+
+_INSTANT = r"""CASE WHEN json_type(body, '$.{f}') = 'VARCHAR' AND regexp_matches(
+    json_extract_string(body, '$.{f}'),
+    '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d{{1,9}})?)?(Z|[+-]\d{{2}}(:?\d{{2}})?)$')
+  THEN TRY_CAST(json_extract_string(body, '$.{f}') AS TIMESTAMPTZ) END"""
+
+PARSE_DOCUMENT_TIMES_SQL = _OBJECTS + f"""
+SELECT doc_seq, {_INSTANT.format(f='created_at')} AS created_at,
+       {_INSTANT.format(f='scheduled_at')} AS scheduled_at
+FROM docs
+"""
+
+VIEWING_OFFSETS_SQL = _OBJECTS + f"""
+, q AS (SELECT doc_seq, json_extract_string(body, '$.property_id') AS property_id,
+               {_INSTANT.format(f='created_at')} AS created_at
+        FROM docs WHERE collection = 'inquiries' AND json_type(body, '$.property_id') = 'VARCHAR')
+SELECT doc_seq, property_id, created_at, created_at + INTERVAL 72 HOUR AS proposed_at
+FROM q WHERE created_at IS NOT NULL
+"""
+
+VALIDATE_REQUIRED_SQL = _OBJECTS + """
+, required AS (
+  SELECT * FROM (VALUES
+    ('users', 'full_name'), ('users', 'email'), ('users', 'role'), ('users', 'created_at'),
+    ('properties', 'title'), ('properties', 'type'), ('properties', 'status'), ('properties', 'price'),
+    ('properties', 'location'), ('properties', 'address'), ('properties', 'agent_id'),
+    ('properties', 'created_at'),
+    ('inquiries', 'property_id'), ('inquiries', 'name'), ('inquiries', 'email'),
+    ('inquiries', 'message'), ('inquiries', 'created_at'), ('inquiries', 'status'),
+    ('appointments', 'property_id'), ('appointments', 'agent_id'), ('appointments', 'scheduled_at'),
+    ('appointments', 'attendee_name'), ('appointments', 'created_at')) AS r(collection, path)),
+nested AS (
+  SELECT * FROM (VALUES ('address', 'street'), ('address', 'city'), ('address', 'state'),
+    ('address', 'country'), ('location', 'type'), ('location', 'coordinates')) AS n(parent, field))
+SELECT d.collection, 'validate_required' AS rule, d.doc_seq, r.path FROM docs d
+JOIN required r USING (collection) WHERE json_type(d.body, '$.' || r.path) IS NULL
+UNION ALL
+SELECT d.collection, 'validate_required', d.doc_seq, n.parent || '.' || n.field FROM docs d, nested n
+WHERE d.collection = 'properties' AND json_type(d.body, '$.' || n.parent) = 'OBJECT'
+  AND json_type(d.body, '$.' || n.parent || '.' || n.field) IS NULL
+"""
+
+VALIDATE_NESTED_SQL = _OBJECTS + """
+, fields AS (
+  SELECT * FROM (VALUES ('address', 'street', 'string'), ('address', 'city', 'string'),
+    ('address', 'state', 'string'), ('address', 'country', 'string'),
+    ('address', 'postal_code', 'string|null'), ('location', 'type', 'present'),
+    ('location', 'coordinates', 'present')) AS f(parent, field, kind))
+SELECT d.collection, 'validate_nested' AS rule, d.doc_seq, f.parent || '.' || f.field AS path
+FROM docs d, fields f
+WHERE d.collection = 'properties' AND json_type(d.body, '$.' || f.parent) = 'OBJECT'
+  AND CASE f.kind
+        WHEN 'string' THEN coalesce(json_type(d.body, '$.' || f.parent || '.' || f.field) <> 'VARCHAR', true)
+        WHEN 'string|null' THEN json_type(d.body, '$.' || f.parent || '.' || f.field) NOT IN ('VARCHAR', 'NULL')
+        ELSE json_type(d.body, '$.' || f.parent || '.' || f.field) IS NULL END
+"""
+
+VALIDATE_GEO_POINT_SQL = _OBJECTS + """
+, loc AS (
+  SELECT doc_seq, collection, json_type(body, '$.location') AS t,
+         json_extract_string(body, '$.location.type') AS ptype,
+         json_type(body, '$.location.type') AS ptype_t,
+         json_type(body, '$.location.coordinates') AS ct,
+         json_array_length(body, '$.location.coordinates') AS n,
+         json_type(body, '$.location.coordinates[0]') AS t0,
+         json_type(body, '$.location.coordinates[1]') AS t1,
+         TRY_CAST(json_extract_string(body, '$.location.coordinates[0]') AS DOUBLE) AS lon,
+         TRY_CAST(json_extract_string(body, '$.location.coordinates[1]') AS DOUBLE) AS lat
+  FROM docs WHERE collection = 'properties')
+SELECT collection, 'validate_geo_point' AS rule, doc_seq, 'location' AS path FROM loc
+WHERE t IS NOT NULL AND NOT coalesce(
+  t = 'OBJECT' AND ptype_t = 'VARCHAR' AND ptype = 'Point' AND ct = 'ARRAY' AND n = 2
+  AND t0 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AND t1 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+  AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90, false)
+"""
