@@ -30,6 +30,8 @@ from trestle.plans import maintenance as M
     (P.validate_enum, P.VALIDATE_ENUM_SQL),
     (P.validate_minimum, P.VALIDATE_MINIMUM_SQL),
     (P.validate_required, P.VALIDATE_REQUIRED_SQL),
+    (P.validate_types, P.VALIDATE_TYPES_SQL),
+    (P.validate_array, P.VALIDATE_ARRAY_SQL),
     (P.validate_nested, P.VALIDATE_NESTED_SQL),
     (P.validate_geo_point, P.VALIDATE_GEO_POINT_SQL),
     (P.check_user_email, P.CHECK_USER_EMAIL_SQL),

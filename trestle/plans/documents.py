@@ -470,3 +470,81 @@ WHERE t IS NOT NULL AND NOT coalesce(
   AND t0 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AND t1 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
   AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90, false)
 """
+
+VALIDATE_TYPES_SQL = r"""
+WITH raw0 AS (SELECT doc_seq, collection, body,
+                     CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj
+              FROM estate_docs),
+raw AS (SELECT doc_seq, collection, is_obj, CASE WHEN is_obj THEN body END AS body FROM raw0),
+fields AS (
+  SELECT * FROM (VALUES
+    ('users', 'full_name', 'string'), ('users', 'email', 'string'), ('users', 'phone', 'string'),
+    ('users', 'created_at', 'date'),
+    ('properties', 'title', 'string'), ('properties', 'description', 'string'),
+    ('properties', 'bedrooms', 'int|null'), ('properties', 'bathrooms', 'int|null'),
+    ('properties', 'area_sqft', 'int|null'), ('properties', 'price', 'number'),
+    ('properties', 'address', 'object'), ('properties', 'location', 'object'),
+    ('properties', 'agent_id', 'objectId'), ('properties', 'created_at', 'date'),
+    ('properties', 'updated_at', 'date|null'),
+    ('properties', 'address.street', 'string'), ('properties', 'address.city', 'string'),
+    ('properties', 'address.state', 'string'), ('properties', 'address.country', 'string'),
+    ('properties', 'address.postal_code', 'string|null'),
+    ('inquiries', 'property_id', 'objectId'), ('inquiries', 'name', 'string'),
+    ('inquiries', 'email', 'string'), ('inquiries', 'phone', 'string|null'),
+    ('inquiries', 'message', 'string'), ('inquiries', 'created_at', 'date'),
+    ('appointments', 'property_id', 'objectId'), ('appointments', 'agent_id', 'objectId'),
+    ('appointments', 'scheduled_at', 'date'), ('appointments', 'attendee_name', 'string'),
+    ('appointments', 'attendee_phone', 'string|null'),
+    ('appointments', 'attendee_email', 'string|null'), ('appointments', 'created_at', 'date'))
+    AS f(collection, path, kind)),
+vals AS (
+  SELECT r.doc_seq, r.collection, f.path, f.kind, json_type(r.body, '$.' || f.path) AS t,
+         json_extract_string(r.body, '$.' || f.path) AS s,
+         CASE WHEN strpos(f.path, '.') > 0
+              THEN json_type(r.body, '$.' || split_part(f.path, '.', 1)) = 'OBJECT' ELSE true END AS parent_ok
+  FROM raw r JOIN fields f USING (collection) WHERE r.is_obj),
+bad AS (
+  SELECT * FROM vals WHERE parent_ok AND t IS NOT NULL AND NOT (
+    (kind LIKE '%|null' AND t = 'NULL')
+    OR (kind LIKE 'string%' AND t = 'VARCHAR')
+    OR (kind LIKE 'int%' AND t IN ('BIGINT', 'UBIGINT') AND TRY_CAST(s AS BIGINT) BETWEEN -2147483648 AND 2147483647)
+    OR (kind = 'number' AND t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))
+    OR (kind = 'object' AND t = 'OBJECT')
+    OR (kind = 'objectId' AND t = 'VARCHAR' AND regexp_full_match(s, '[0-9a-fA-F]{24}'))
+    OR (kind LIKE 'date%' AND t = 'VARCHAR'
+        AND regexp_matches(s, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+        AND TRY_CAST(s AS TIMESTAMPTZ) IS NOT NULL)))
+SELECT collection, 'validate_types' AS rule, doc_seq, '$' AS path FROM raw WHERE NOT coalesce(is_obj, false)
+UNION ALL
+SELECT collection, 'validate_types', doc_seq, path FROM bad
+"""
+
+VALIDATE_ARRAY_SQL = _OBJECTS + """
+, props AS (SELECT doc_seq, collection, body FROM docs WHERE collection = 'properties'),
+arrays AS (
+  SELECT doc_seq, collection, 'amenities' AS path, json_type(body, '$.amenities') AS t,
+         CASE WHEN json_type(body, '$.amenities') = 'ARRAY'
+              THEN list_bool_and(list_transform(json_extract(body, '$.amenities[*]'),
+                                                lambda x: coalesce(json_type(x) = 'VARCHAR', false)))
+         END AS all_strings
+  FROM props
+  UNION ALL
+  SELECT doc_seq, collection, 'images', json_type(body, '$.images'),
+         CASE WHEN json_type(body, '$.images') = 'ARRAY'
+              THEN list_bool_and(list_transform(json_extract(body, '$.images[*]'),
+                                                lambda x: coalesce(json_type(x) = 'VARCHAR', false)))
+         END
+  FROM props),
+coords AS (
+  SELECT doc_seq, collection, json_type(body, '$.location.coordinates') AS t,
+         json_array_length(body, '$.location.coordinates') AS n,
+         json_type(body, '$.location.coordinates[0]') AS t0,
+         json_type(body, '$.location.coordinates[1]') AS t1
+  FROM props WHERE json_type(body, '$.location') = 'OBJECT')
+SELECT collection, 'validate_array' AS rule, doc_seq, path FROM arrays
+WHERE t IS NOT NULL AND t <> 'NULL' AND NOT coalesce(t = 'ARRAY' AND coalesce(all_strings, true), false)
+UNION ALL
+SELECT collection, 'validate_array', doc_seq, 'location.coordinates' FROM coords
+WHERE t IS NOT NULL AND NOT coalesce(t = 'ARRAY' AND n = 2
+  AND t0 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AND t1 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), false)
+"""
