@@ -6,6 +6,7 @@ from tests.oracle import assert_same_rows, duck_rows
 from trestle.plans import changes as CH
 from trestle.plans import checks as K
 from trestle.plans import documents as P
+from trestle.plans import loading as L
 from trestle.plans import maintenance as M
 
 
@@ -38,6 +39,7 @@ from trestle.plans import maintenance as M
     (P.parse_document_times, P.PARSE_DOCUMENT_TIMES_SQL),
     (P.viewing_offsets, P.VIEWING_OFFSETS_SQL),
     (M.refresh_subtotals, M.REFRESH_SUBTOTALS_SQL),
+    (L.quarantine_order_lines, L.QUARANTINE_ORDER_LINES_SQL),
     (M.distinct_order_lines, M.DISTINCT_ORDER_LINES_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])

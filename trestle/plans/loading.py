@@ -165,3 +165,25 @@ def load_student_portal_tables(spark: SparkSession, tables_dir: str,
     sections = load("sections", {"course_id": courses, "term_id": terms})
     load("enrollments", {"student_id": students, "section_id": sections})
     return _summary(spark, path, schemas)
+
+
+# SQL (DuckDB dialect) stating the quarantine verdicts over the raw tables.
+QUARANTINE_ORDER_LINES_SQL = """
+WITH l AS (SELECT DISTINCT ON (id) * FROM order_items),
+firsts AS (SELECT order_id, menu_item_id, min(id) AS first_id FROM l
+           WHERE order_id IS NOT NULL AND menu_item_id IS NOT NULL GROUP BY order_id, menu_item_id),
+r AS (
+  SELECT l.id, list_sort(list_distinct(list_filter([
+    CASE WHEN l.id IS NULL OR l.order_id IS NULL OR l.menu_item_id IS NULL OR l.qty IS NULL
+              OR l.unit_price_cents IS NULL THEN 'check_not_null' END,
+    CASE WHEN l.id < 0 OR l.order_id < 0 OR l.menu_item_id < 0 OR l.unit_price_cents < 0
+              OR l.unit_price_cents > 4294967295 THEN 'check_unsigned' END,
+    CASE WHEN (l.order_id IS NOT NULL AND l.order_id NOT IN (SELECT id FROM dine_orders WHERE id IS NOT NULL))
+              OR (l.menu_item_id IS NOT NULL
+                  AND l.menu_item_id NOT IN (SELECT id FROM menu_items WHERE id IS NOT NULL))
+         THEN 'check_foreign_key' END,
+    CASE WHEN CAST(l.qty AS BIGINT) * l.unit_price_cents < 0 THEN 'check_line_amount' END,
+    CASE WHEN l.id > f.first_id THEN 'check_unique_composite' END], lambda x: x IS NOT NULL))) AS rules
+  FROM l LEFT JOIN firsts f ON f.order_id = l.order_id AND f.menu_item_id = l.menu_item_id)
+SELECT id, len(rules) = 0 AS accepted, rules FROM r
+"""
