@@ -8,6 +8,7 @@ from trestle.plans import checks as K
 from trestle.plans import documents as P
 from trestle.plans import loading as L
 from trestle.plans import maintenance as M
+from trestle.plans import real_estate as E
 
 
 @pytest.mark.parametrize("fn,sql", [
@@ -40,9 +41,22 @@ from trestle.plans import maintenance as M
     (P.viewing_offsets, P.VIEWING_OFFSETS_SQL),
     (M.refresh_subtotals, M.REFRESH_SUBTOTALS_SQL),
     (L.quarantine_order_lines, L.QUARANTINE_ORDER_LINES_SQL),
+    (K.check_not_null, K.CHECK_NOT_NULL_SQL),
+    (M.ingest_order_lines, M.INGEST_ORDER_LINES_SQL),
+    (E.text_postings, E.TEXT_POSTINGS_SQL),
     (M.distinct_order_lines, M.DISTINCT_ORDER_LINES_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_sql_statement(spark, request, which, fn, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(fn(spark, tables), duck_rows(sql, tables))
+
+
+@pytest.mark.parametrize("fn,sql", [
+    (P.property_inquiry_timeline, P.PROPERTY_INQUIRY_TIMELINE_SQL),
+    (P.agent_schedule, P.AGENT_SCHEDULE_SQL),
+])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_ordered_timelines_match_sql(spark, request, which, fn, sql):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(fn(spark, tables), duck_rows(sql, tables), ordered=True)

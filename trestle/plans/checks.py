@@ -221,3 +221,49 @@ WITH rows AS (
 SELECT t AS "table", 'check_primary_key' AS rule, CAST(id AS BIGINT) AS row_key, 'id' AS "column"
 FROM rows WHERE id IS NOT NULL GROUP BY t, id HAVING count(DISTINCT h) > 1
 """
+
+CHECK_NOT_NULL_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'customers' AS "table", 'check_not_null' AS rule, id AS row_key, c AS "column"
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN name IS NULL THEN 'name' END,
+               CASE WHEN phone IS NULL THEN 'phone' END, CASE WHEN created_at IS NULL THEN 'created_at' END]) AS c
+        FROM customers)
+  UNION ALL SELECT 'menu_items', 'check_not_null', id, c
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN name IS NULL THEN 'name' END,
+               CASE WHEN category IS NULL THEN 'category' END, CASE WHEN price_cents IS NULL THEN 'price_cents' END,
+               CASE WHEN available IS NULL THEN 'available' END,
+               CASE WHEN created_at IS NULL THEN 'created_at' END]) AS c FROM menu_items)
+  UNION ALL SELECT 'reservations', 'check_not_null', id, c
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+               CASE WHEN reserved_at IS NULL THEN 'reserved_at' END, CASE WHEN party_size IS NULL THEN 'party_size' END,
+               CASE WHEN created_at IS NULL THEN 'created_at' END]) AS c FROM reservations)
+  UNION ALL SELECT 'dine_orders', 'check_not_null', id, c
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+               CASE WHEN status IS NULL THEN 'status' END, CASE WHEN subtotal_cents IS NULL THEN 'subtotal_cents' END,
+               CASE WHEN created_at IS NULL THEN 'created_at' END]) AS c FROM dine_orders)
+  UNION ALL SELECT 'order_items', 'check_not_null', id, c
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN order_id IS NULL THEN 'order_id' END,
+               CASE WHEN menu_item_id IS NULL THEN 'menu_item_id' END, CASE WHEN qty IS NULL THEN 'qty' END,
+               CASE WHEN unit_price_cents IS NULL THEN 'unit_price_cents' END]) AS c FROM order_items)
+  UNION ALL SELECT 'students', 'check_not_null', id, c
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN student_no IS NULL THEN 'student_no' END,
+               CASE WHEN full_name IS NULL THEN 'full_name' END,
+               CASE WHEN enrolled_at IS NULL THEN 'enrolled_at' END]) AS c FROM students)
+  UNION ALL SELECT 'terms', 'check_not_null', id, c
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN name IS NULL THEN 'name' END,
+               CASE WHEN start_date IS NULL THEN 'start_date' END,
+               CASE WHEN end_date IS NULL THEN 'end_date' END]) AS c FROM terms)
+  UNION ALL SELECT 'courses', 'check_not_null', id, c
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN department_id IS NULL THEN 'department_id' END,
+               CASE WHEN code IS NULL THEN 'code' END, CASE WHEN title IS NULL THEN 'title' END,
+               CASE WHEN credit_hours IS NULL THEN 'credit_hours' END]) AS c FROM courses)
+  UNION ALL SELECT 'sections', 'check_not_null', id, c
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN course_id IS NULL THEN 'course_id' END,
+               CASE WHEN term_id IS NULL THEN 'term_id' END, CASE WHEN section_code IS NULL THEN 'section_code' END,
+               CASE WHEN capacity IS NULL THEN 'capacity' END]) AS c FROM sections)
+  UNION ALL SELECT 'enrollments', 'check_not_null', id, c
+  FROM (SELECT id, unnest([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN student_id IS NULL THEN 'student_id' END,
+               CASE WHEN section_id IS NULL THEN 'section_id' END,
+               CASE WHEN enrolled_on IS NULL THEN 'enrolled_on' END]) AS c FROM enrollments))
+WHERE "column" IS NOT NULL
+"""

@@ -548,3 +548,31 @@ SELECT collection, 'validate_array', doc_seq, 'location.coordinates' FROM coords
 WHERE t IS NOT NULL AND NOT coalesce(t = 'ARRAY' AND n = 2
   AND t0 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AND t1 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), false)
 """
+
+PROPERTY_INQUIRY_TIMELINE_SQL = _OBJECTS + f"""
+, firsts AS (SELECT min(doc_seq) AS doc_seq FROM docs GROUP BY collection, body),
+q AS (SELECT d.doc_seq, json_extract_string(d.body, '$.property_id') AS property_id,
+             {_INSTANT.format(f='created_at')} AS created_at,
+             json_extract_string(d.body, '$.status') AS status,
+             json_extract_string(d.body, '$.email') AS email
+      FROM docs d JOIN firsts f ON f.doc_seq = d.doc_seq
+      WHERE d.collection = 'inquiries' AND json_type(d.body, '$.property_id') = 'VARCHAR'),
+counted AS (SELECT * FROM q WHERE created_at IS NOT NULL)
+SELECT * FROM counted
+WHERE property_id = (SELECT property_id FROM counted ORDER BY doc_seq LIMIT 1)
+ORDER BY property_id, created_at DESC, doc_seq
+"""
+
+AGENT_SCHEDULE_SQL = _OBJECTS + f"""
+, firsts AS (SELECT min(doc_seq) AS doc_seq FROM docs GROUP BY collection, body),
+a AS (SELECT d.doc_seq, json_extract_string(d.body, '$.property_id') AS property_id,
+             json_extract_string(d.body, '$.agent_id') AS agent_id,
+             {_INSTANT.format(f='scheduled_at')} AS scheduled_at,
+             json_extract_string(d.body, '$.attendee_name') AS attendee_name
+      FROM docs d JOIN firsts f ON f.doc_seq = d.doc_seq
+      WHERE d.collection = 'appointments' AND json_type(d.body, '$.agent_id') = 'VARCHAR'),
+counted AS (SELECT * FROM a WHERE scheduled_at IS NOT NULL)
+SELECT * FROM counted
+WHERE agent_id = (SELECT agent_id FROM counted ORDER BY doc_seq LIMIT 1)
+ORDER BY agent_id, scheduled_at DESC, doc_seq
+"""

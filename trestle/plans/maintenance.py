@@ -178,3 +178,17 @@ FROM dine_orders o LEFT JOIN t ON t.order_id = o.id
 """
 
 DISTINCT_ORDER_LINES_SQL = "SELECT DISTINCT ON (id) * FROM order_items"
+
+INGEST_ORDER_LINES_SQL = """
+WITH l AS (SELECT DISTINCT ON (id) * FROM order_items),
+firsts AS (SELECT order_id, menu_item_id, min(id) AS first_id FROM l
+           WHERE order_id IS NOT NULL AND menu_item_id IS NOT NULL GROUP BY order_id, menu_item_id),
+ok AS (
+  SELECT l.* FROM l LEFT JOIN firsts f ON f.order_id = l.order_id AND f.menu_item_id = l.menu_item_id
+  WHERE l.id IS NOT NULL AND l.order_id IS NOT NULL AND l.menu_item_id IS NOT NULL AND l.qty IS NOT NULL
+    AND l.unit_price_cents IS NOT NULL AND CAST(l.qty AS BIGINT) * l.unit_price_cents >= 0
+    AND l.order_id IN (SELECT id FROM dine_orders) AND l.menu_item_id IN (SELECT id FROM menu_items)
+    AND l.id <= f.first_id),
+t AS (SELECT order_id, CAST(sum(CAST(qty AS BIGINT) * unit_price_cents) AS BIGINT) AS s FROM ok GROUP BY order_id)
+SELECT o.id, coalesce(t.s, o.subtotal_cents) AS subtotal_cents FROM dine_orders o LEFT JOIN t ON t.order_id = o.id
+"""

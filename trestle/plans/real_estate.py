@@ -262,3 +262,27 @@ EXPORT_JSON_SQL = NEARBY_PROPERTIES_SQL
 PROPERTY_CARDS_SQL = _CURRENT + """
 SELECT _id, title, price, {'city': address.city} AS address FROM cur
 """
+
+TEXT_POSTINGS_SQL = _CURRENT + r""",
+toks AS (
+  SELECT _id, unnest(regexp_extract_all(
+           strip_accents(lower(coalesce(title, '') || ' ' || coalesce(description, ''))),
+           '[\p{L}\p{N}]+')) AS w
+  FROM cur),
+kept AS (
+  SELECT _id, w FROM toks WHERE w NOT IN ('a', 'an', 'and', 'are', 'as', 'at', 'be', 'but', 'by',
+    'for', 'if', 'in', 'into', 'is', 'it', 'no', 'not', 'of', 'on', 'or', 'such', 'that', 'the',
+    'their', 'then', 'there', 'these', 'they', 'this', 'to', 'was', 'will', 'with')),
+stemmed AS (
+  SELECT _id, CASE
+    WHEN suffix(w, 'ies') AND NOT suffix(w, 'eies') AND NOT suffix(w, 'aies') THEN w[1:-4] || 'y'
+    WHEN suffix(w, 'es') AND NOT suffix(w, 'aes') AND NOT suffix(w, 'ees') AND NOT suffix(w, 'oes')
+      THEN w[1:-2]
+    WHEN suffix(w, 's') AND NOT suffix(w, 'us') AND NOT suffix(w, 'ss') THEN w[1:-2]
+    ELSE w END AS term
+  FROM kept),
+terms AS (SELECT * FROM stemmed WHERE length(term) > 0),
+lens AS (SELECT _id, count(*) AS doc_len FROM terms GROUP BY _id)
+SELECT t._id, t.term, CAST(count(*) AS INTEGER) AS tf, CAST(any_value(l.doc_len) AS INTEGER) AS doc_len
+FROM terms t JOIN lens l USING (_id) GROUP BY t._id, t.term
+"""
