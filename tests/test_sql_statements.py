@@ -9,6 +9,7 @@ from trestle.plans import documents as P
 from trestle.plans import loading as L
 from trestle.plans import maintenance as M
 from trestle.plans import real_estate as E
+from trestle.plans import restaurant as R
 
 
 @pytest.mark.parametrize("fn,sql", [
@@ -44,6 +45,10 @@ from trestle.plans import real_estate as E
     (K.check_not_null, K.CHECK_NOT_NULL_SQL),
     (M.ingest_order_lines, M.INGEST_ORDER_LINES_SQL),
     (E.text_postings, E.TEXT_POSTINGS_SQL),
+    (E.search_properties, E.SEARCH_PROPERTIES_SQL),
+    (M.typed_load, M.TYPED_LOAD_SQL),
+    (M.clustered_write, M.CLUSTERED_WRITE_SQL),
+    (R.collated_customer_lookup, R.COLLATED_CUSTOMER_LOOKUP_SQL),
     (M.distinct_order_lines, M.DISTINCT_ORDER_LINES_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])

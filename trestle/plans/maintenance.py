@@ -192,3 +192,14 @@ ok AS (
 t AS (SELECT order_id, CAST(sum(CAST(qty AS BIGINT) * unit_price_cents) AS BIGINT) AS s FROM ok GROUP BY order_id)
 SELECT o.id, coalesce(t.s, o.subtotal_cents) AS subtotal_cents FROM dine_orders o LEFT JOIN t ON t.order_id = o.id
 """
+
+TYPED_LOAD_SQL = """
+SELECT id, customer_id, reserved_at, party_size, status, created_at FROM reservations
+"""
+
+CLUSTERED_WRITE_SQL = """
+SELECT 'order_items' AS "table", count(*) AS rows FROM order_items
+UNION ALL SELECT 'reservations', count(*) FROM reservations
+UNION ALL SELECT 'enrollments_by_student', count(*) FROM enrollments
+UNION ALL SELECT 'enrollments_by_section', count(*) FROM enrollments
+"""

@@ -286,3 +286,21 @@ lens AS (SELECT _id, count(*) AS doc_len FROM terms GROUP BY _id)
 SELECT t._id, t.term, CAST(count(*) AS INTEGER) AS tf, CAST(any_value(l.doc_len) AS INTEGER) AS doc_len
 FROM terms t JOIN lens l USING (_id) GROUP BY t._id, t.term
 """
+
+SEARCH_PROPERTIES_SQL = TEXT_POSTINGS_SQL.replace(
+    "SELECT t._id, t.term, CAST(count(*) AS INTEGER) AS tf, CAST(any_value(l.doc_len) AS INTEGER) AS doc_len\n"
+    "FROM terms t JOIN lens l USING (_id) GROUP BY t._id, t.term\n",
+    """, post AS (
+  SELECT t._id, t.term, count(*) AS tf, any_value(l.doc_len) AS doc_len
+  FROM terms t JOIN lens l USING (_id) GROUP BY t._id, t.term),
+stats AS (SELECT count(*)::DOUBLE AS n, avg(doc_len) AS avg_len FROM lens),
+q AS (SELECT DISTINCT unnest(['garden', 'modern']) AS term),
+hits AS (SELECT p.* FROM post p JOIN q USING (term)),
+dfs AS (SELECT term, count(*) AS df FROM hits GROUP BY term),
+scores AS (
+  SELECT h._id, sum(ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5))
+                    * h.tf * 2.2 / (h.tf + 1.2 * (0.25 + 0.75 * h.doc_len / s.avg_len))) AS score
+  FROM hits h JOIN dfs d USING (term), stats s GROUP BY h._id)
+SELECT c._id, c.title, c.status, s.score FROM scores s JOIN cur c USING (_id)
+ORDER BY s.score DESC, c._id
+""")

@@ -224,3 +224,9 @@ SELECT * FROM u ORDER BY "at", kind, id
 MENU_ITEM_LINES_SQL = """
 SELECT DISTINCT ON (id) * FROM order_items WHERE menu_item_id IN (1, 2, 3)
 """
+
+# Ignoring case and Latin accents, as the restaurant collation does for these names.
+COLLATED_CUSTOMER_LOOKUP_SQL = """
+SELECT id, name, phone, email FROM customers
+WHERE lower(strip_accents(name)) = lower(strip_accents('Renee Kalo'))
+"""
