@@ -42,6 +42,8 @@ from trestle.plans import restaurant as R
     (P.viewing_offsets, P.VIEWING_OFFSETS_SQL),
     (M.refresh_subtotals, M.REFRESH_SUBTOTALS_SQL),
     (L.quarantine_order_lines, L.QUARANTINE_ORDER_LINES_SQL),
+    (L.load_restaurant_tables, L.LOAD_RESTAURANT_TABLES_SQL),
+    (L.load_student_portal_tables, L.LOAD_STUDENT_PORTAL_TABLES_SQL),
     (K.check_not_null, K.CHECK_NOT_NULL_SQL),
     (M.ingest_order_lines, M.INGEST_ORDER_LINES_SQL),
     (E.text_postings, E.TEXT_POSTINGS_SQL),

@@ -187,3 +187,113 @@ r AS (
   FROM l LEFT JOIN firsts f ON f.order_id = l.order_id AND f.menu_item_id = l.menu_item_id)
 SELECT id, len(rules) = 0 AS accepted, rules FROM r
 """
+
+# SQL (DuckDB dialect) stating the restaurant load's counts over the raw tables.
+LOAD_RESTAURANT_TABLES_SQL = """
+WITH
+c AS (SELECT DISTINCT * FROM customers),
+c_ok AS (SELECT * FROM c WHERE id IS NOT NULL AND name IS NOT NULL AND phone IS NOT NULL
+           AND created_at IS NOT NULL AND id >= 0 AND length(name) <= 200 AND length(phone) <= 20
+           AND coalesce(length(email) <= 255, true)
+           AND id NOT IN (SELECT id FROM c WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)),
+m0 AS (SELECT id, name,
+              CASE WHEN upper(strip_accents(category)) IN ('APPETIZER', 'MAIN', 'DESSERT', 'DRINK')
+                   THEN upper(strip_accents(category)) ELSE category END AS category,
+              price_cents, available, created_at FROM menu_items),
+m AS (SELECT DISTINCT * FROM m0),
+m_ok AS (SELECT * FROM m WHERE id IS NOT NULL AND name IS NOT NULL AND category IS NOT NULL
+           AND price_cents IS NOT NULL AND available IS NOT NULL AND created_at IS NOT NULL
+           AND id >= 0 AND price_cents BETWEEN 0 AND 4294967295 AND length(name) <= 255
+           AND category IN ('APPETIZER', 'MAIN', 'DESSERT', 'DRINK')
+           AND id NOT IN (SELECT id FROM m WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)),
+r0 AS (SELECT id, customer_id, reserved_at, party_size,
+              CASE WHEN status IS NULL THEN 'BOOKED'
+                   WHEN upper(strip_accents(status)) IN ('BOOKED', 'SEATED', 'CANCELLED', 'COMPLETED')
+                   THEN upper(strip_accents(status)) ELSE status END AS status, created_at
+       FROM reservations),
+r AS (SELECT DISTINCT * FROM r0),
+r_ok AS (SELECT * FROM r WHERE id IS NOT NULL AND customer_id IS NOT NULL AND reserved_at IS NOT NULL
+           AND party_size IS NOT NULL AND created_at IS NOT NULL AND id >= 0 AND customer_id >= 0
+           AND status IN ('BOOKED', 'SEATED', 'CANCELLED', 'COMPLETED')
+           AND customer_id IN (SELECT id FROM c_ok)
+           AND id NOT IN (SELECT id FROM r WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)),
+o0 AS (SELECT id, customer_id, table_number,
+              CASE WHEN status IS NULL THEN 'OPEN'
+                   WHEN upper(strip_accents(status)) IN ('OPEN', 'PAID', 'CANCELLED')
+                   THEN upper(strip_accents(status)) ELSE status END AS status,
+              subtotal_cents, created_at FROM dine_orders),
+o AS (SELECT DISTINCT * FROM o0),
+o_ok AS (SELECT * FROM o WHERE id IS NOT NULL AND customer_id IS NOT NULL AND status IS NOT NULL
+           AND subtotal_cents IS NOT NULL AND created_at IS NOT NULL AND id >= 0 AND customer_id >= 0
+           AND subtotal_cents BETWEEN 0 AND 4294967295 AND status IN ('OPEN', 'PAID', 'CANCELLED')
+           AND customer_id IN (SELECT id FROM c_ok)
+           AND id NOT IN (SELECT id FROM o WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)),
+i AS (SELECT DISTINCT * FROM order_items),
+firsts AS (SELECT order_id, menu_item_id, min(id) AS first_id FROM i
+           WHERE order_id IS NOT NULL AND menu_item_id IS NOT NULL GROUP BY order_id, menu_item_id),
+i_ok AS (SELECT i.* FROM i LEFT JOIN firsts f ON f.order_id = i.order_id AND f.menu_item_id = i.menu_item_id
+         WHERE i.id IS NOT NULL AND i.order_id IS NOT NULL AND i.menu_item_id IS NOT NULL
+           AND i.qty IS NOT NULL AND i.unit_price_cents IS NOT NULL AND i.id >= 0 AND i.order_id >= 0
+           AND i.menu_item_id >= 0 AND i.unit_price_cents BETWEEN 0 AND 4294967295
+           AND CAST(i.qty AS BIGINT) * i.unit_price_cents >= 0 AND i.id <= f.first_id
+           AND i.order_id IN (SELECT id FROM o_ok) AND i.menu_item_id IN (SELECT id FROM m_ok)
+           AND i.id NOT IN (SELECT id FROM i WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+SELECT 'customers' AS "table", (SELECT count(*) FROM c_ok) AS accepted,
+       (SELECT count(*) FROM c) - (SELECT count(*) FROM c_ok) AS rejected
+UNION ALL SELECT 'menu_items', (SELECT count(*) FROM m_ok), (SELECT count(*) FROM m) - (SELECT count(*) FROM m_ok)
+UNION ALL SELECT 'reservations', (SELECT count(*) FROM r_ok), (SELECT count(*) FROM r) - (SELECT count(*) FROM r_ok)
+UNION ALL SELECT 'dine_orders', (SELECT count(*) FROM o_ok), (SELECT count(*) FROM o) - (SELECT count(*) FROM o_ok)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM i_ok), (SELECT count(*) FROM i) - (SELECT count(*) FROM i_ok)
+"""
+
+# SQL (DuckDB dialect) stating the student-portal load's counts over the raw tables.
+LOAD_STUDENT_PORTAL_TABLES_SQL = """
+WITH
+t AS (SELECT DISTINCT * FROM terms),
+t_first AS (SELECT name, min(id) AS first_id FROM t WHERE name IS NOT NULL GROUP BY name),
+t_ok AS (SELECT t.* FROM t LEFT JOIN t_first f USING (name)
+         WHERE t.id IS NOT NULL AND t.name IS NOT NULL AND t.start_date IS NOT NULL
+           AND t.end_date IS NOT NULL AND coalesce(t.start_date < t.end_date, true)
+           AND t.id <= f.first_id
+           AND t.id NOT IN (SELECT id FROM t WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)),
+c AS (SELECT DISTINCT * FROM courses),
+c_first AS (SELECT department_id, code, min(id) AS first_id FROM c
+            WHERE department_id IS NOT NULL AND code IS NOT NULL GROUP BY department_id, code),
+c_ok AS (SELECT c.* FROM c LEFT JOIN c_first f ON f.department_id = c.department_id AND f.code = c.code
+         WHERE c.id IS NOT NULL AND c.department_id IS NOT NULL AND c.code IS NOT NULL
+           AND c.title IS NOT NULL AND c.credit_hours IS NOT NULL
+           AND coalesce(c.credit_hours BETWEEN 1 AND 6, true) AND c.id <= f.first_id
+           AND c.id NOT IN (SELECT id FROM c WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)),
+s AS (SELECT DISTINCT * FROM students),
+s_no AS (SELECT student_no, min(id) AS first_id FROM s WHERE student_no IS NOT NULL GROUP BY student_no),
+s_em AS (SELECT email, min(id) AS first_id FROM s WHERE email IS NOT NULL GROUP BY email),
+s_ok AS (SELECT s.* FROM s LEFT JOIN s_no n USING (student_no) LEFT JOIN s_em e USING (email)
+         WHERE s.id IS NOT NULL AND s.student_no IS NOT NULL AND s.full_name IS NOT NULL
+           AND s.enrolled_at IS NOT NULL AND s.id <= n.first_id AND (s.email IS NULL OR s.id <= e.first_id)
+           AND s.id NOT IN (SELECT id FROM s WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)),
+se AS (SELECT DISTINCT * FROM sections),
+se_first AS (SELECT course_id, term_id, section_code, min(id) AS first_id FROM se
+             WHERE course_id IS NOT NULL AND term_id IS NOT NULL AND section_code IS NOT NULL
+             GROUP BY course_id, term_id, section_code),
+se_ok AS (SELECT se.* FROM se LEFT JOIN se_first f ON f.course_id = se.course_id
+            AND f.term_id = se.term_id AND f.section_code = se.section_code
+          WHERE se.id IS NOT NULL AND se.course_id IS NOT NULL AND se.term_id IS NOT NULL
+            AND se.section_code IS NOT NULL AND se.capacity IS NOT NULL
+            AND coalesce(se.capacity > 0, true) AND se.id <= f.first_id
+            AND se.course_id IN (SELECT id FROM c_ok) AND se.term_id IN (SELECT id FROM t_ok)
+            AND se.id NOT IN (SELECT id FROM se WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)),
+e AS (SELECT DISTINCT * FROM enrollments),
+e_first AS (SELECT student_id, section_id, min(id) AS first_id FROM e
+            WHERE student_id IS NOT NULL AND section_id IS NOT NULL GROUP BY student_id, section_id),
+e_ok AS (SELECT e.* FROM e LEFT JOIN e_first f ON f.student_id = e.student_id AND f.section_id = e.section_id
+         WHERE e.id IS NOT NULL AND e.student_id IS NOT NULL AND e.section_id IS NOT NULL
+           AND e.enrolled_on IS NOT NULL AND e.id <= f.first_id
+           AND e.student_id IN (SELECT id FROM s_ok) AND e.section_id IN (SELECT id FROM se_ok)
+           AND e.id NOT IN (SELECT id FROM e WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+SELECT 'terms' AS "table", (SELECT count(*) FROM t_ok) AS accepted,
+       (SELECT count(*) FROM t) - (SELECT count(*) FROM t_ok) AS rejected
+UNION ALL SELECT 'courses', (SELECT count(*) FROM c_ok), (SELECT count(*) FROM c) - (SELECT count(*) FROM c_ok)
+UNION ALL SELECT 'students', (SELECT count(*) FROM s_ok), (SELECT count(*) FROM s) - (SELECT count(*) FROM s_ok)
+UNION ALL SELECT 'sections', (SELECT count(*) FROM se_ok), (SELECT count(*) FROM se) - (SELECT count(*) FROM se_ok)
+UNION ALL SELECT 'enrollments', (SELECT count(*) FROM e_ok), (SELECT count(*) FROM e) - (SELECT count(*) FROM e_ok)
+"""
