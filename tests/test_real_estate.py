@@ -154,3 +154,19 @@ def test_latest_listing_merge_is_order_free(spark, sf):
     once = latest_versions(props, "_id", cols)
     merged = E.merge_listing_versions(latest_versions(first, "_id", cols), second)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_stored_listings_merge_later_batch(spark, sf, tmp_path):
+    from pyspark.sql import functions as F
+    from trestle.sources.readers import read_table
+    props = read_table(spark, sf, "properties").select("_id", "title", "status", "price",
+                                                      "updated_at", "created_at", "type")
+    cut = F.coalesce(F.col("updated_at"), F.col("created_at")) < F.lit("2025-01-01").cast("timestamp")
+    early, late = props.where(cut), props.where(~cut)
+    first = str(tmp_path / "v1")
+    from trestle.operators.dedup import latest_versions
+    cols = ["title", "status", "price", "updated_at", "created_at", "type"]
+    latest_versions(early, "_id", cols).write.parquet(first)
+    merged = E.merge_into_listings(spark, first, late, str(tmp_path / "v2"))
+    once = latest_versions(props, "_id", cols)
+    assert sorted(map(tuple, merged.select("_id", *cols).collect())) == sorted(map(tuple, once.collect()))

@@ -37,6 +37,19 @@ def merge_listing_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
                            [c for c in current.columns if c != "_id"])
 
 
+def merge_into_listings(spark: SparkSession, listings_path: str, batch: DataFrame,
+                        out_path: str) -> DataFrame:
+    """Upsert a later batch of listing versions into a stored merged listings table.
+
+    The merged result is written to ``out_path`` (a new location; the stored
+    table is still being read) and returned read back.
+    """
+    stored = spark.read.parquet(listings_path)
+    merged = merge_listing_versions(stored, batch.select(*stored.columns))
+    merged.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def latest_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all listing versions into one row per ``_id`` and write the table.
 
