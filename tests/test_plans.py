@@ -54,3 +54,33 @@ def test_lookup_filters_reach_scan(spark, sf):
 def test_projection_is_pruned(spark, sf):
     plan = plan_of(E.geo_distance(spark, sf, 0.0, 0.0))
     assert "description" not in plan and "amenities" not in plan
+
+
+def _skewed_lines(spark, root):
+    """Order lines where one menu item carries a third of all lines (made up for the test)."""
+    from pyspark.sql import functions as F
+    from trestle.sources.catalog import SCHEMAS
+    lines = spark.range(0, 30000).select(
+        F.col("id"), (F.col("id") % 5000).alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 97 + 2).alias("menu_item_id"),
+        F.lit(1).cast("int").alias("qty"), F.lit(100).cast("long").alias("unit_price_cents"))
+    lines.write.parquet(f"{root}/order_items.parquet")
+    menu = [(i, f"item {i}", "MAIN", 100, True, None) for i in range(1, 100)]
+    spark.createDataFrame(menu, SCHEMAS["menu_items"]).write.parquet(f"{root}/menu_items.parquet")
+
+
+def test_hot_menu_item_is_pre_aggregated(spark, tmp_tables):
+    _skewed_lines(spark, tmp_tables)
+    df = R.menu_item_sales(spark, tmp_tables)
+    plan = plan_of(df)
+    # the per-item sums are computed partially inside each task before the shuffle
+    assert "partial_sum" in plan and "partial_count" in plan
+    rows = {r.menu_item_id: r.lines for r in df.collect()}
+    assert rows[1] == 10000 and sum(rows.values()) == 30000
+
+
+def test_repeated_emails_use_grouping_not_windows(spark, sf):
+    plan = plan_of(P.check_user_email(spark, sf))
+    assert "Window" not in plan and "HashAggregate" in plan
+    plan = plan_of(K.check_unique(spark, sf))
+    assert "Window" not in plan
