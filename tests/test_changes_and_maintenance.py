@@ -173,3 +173,11 @@ def test_distinct_order_lines_and_quarantine(spark, sf):
     distinct = duck_rows("SELECT count(DISTINCT id) FROM order_items", sf)[0][0]
     assert q.count() == distinct
     assert q.where("accepted AND size(rules) > 0").count() == 0
+
+
+def test_customer_ids_save_high_water_mark(spark, sf, tmp_path):
+    from trestle.sources.readers import read_table
+    state = str(tmp_path / "state")
+    batch = read_table(spark, sf, "customers").drop("id")
+    n = M.assign_customer_ids(spark, batch, start=41, state_dir=state).count()
+    assert M.read_high_water_mark(spark, state) == 40 + n

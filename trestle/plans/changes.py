@@ -105,8 +105,12 @@ def delete_departments(spark: SparkSession, tables_dir: str,
     return _persist(blockers, f"{path}/blockers")
 
 
+# Example key change: customer 1 moves to a new, unused id.
+DEFAULT_KEY_CHANGE = {1: 9000000000001}
+
+
 def update_cascade_customer_keys(spark: SparkSession, tables_dir: str,
-                                 mapping: Mapping[int, int] | DataFrame = {1: 9000000000001},
+                                 mapping: Mapping[int, int] | DataFrame | None = None,
                                  out_dir: str | None = None) -> DataFrame:
     """Change customer ids and carry them to reservations and orders.
 
@@ -115,7 +119,7 @@ def update_cascade_customer_keys(spark: SparkSession, tables_dir: str,
     (table, id, customer_id) for every changed row.
     """
     path = out_dir or new_work_dir(spark, "update_cascade_customer_keys")
-    m = mapping_frame(spark, mapping)
+    m = mapping_frame(spark, mapping if mapping is not None else DEFAULT_KEY_CHANGE)
     customers = remap(read_table(spark, tables_dir, "customers"), "id", m)
     clash = repeated_key_rows(customers.distinct(), ["id"])
     empty = spark.createDataFrame([], "table string, id bigint, customer_id bigint")
