@@ -37,3 +37,14 @@ def test_collated_lookup_ignores_case_and_accents(spark, tmp_tables):
     assert got == [1, 2]
     got2 = sorted(r.id for r in R.collated_customer_lookup(spark, tmp_tables, "RENÉE KALO").collect())
     assert got2 == got
+
+
+def test_wall_clock_jobs_ignore_session_time_zone(spark, sf):
+    utc = sorted(map(tuple, R.todays_reservations(spark, sf).collect()))
+    hist = [tuple(r) for r in R.customer_history(spark, sf).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert sorted(map(tuple, R.todays_reservations(spark, sf).collect())) == utc
+        assert [tuple(r) for r in R.customer_history(spark, sf).collect()] == hist
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

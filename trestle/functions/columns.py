@@ -42,10 +42,15 @@ def enum_label(c: str | Column, labels: tuple[str, ...]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text, so no time zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def utc_wall_clock(instant: str | Column) -> Column:
     """An instant as UTC wall-clock time (``timestamp_ntz``), whatever the session zone."""
     c = F.col(instant) if isinstance(instant, str) else instant
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = wall_clock_literal(dt.datetime(1970, 1, 1))
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.functions.columns import (
-    as_date, as_wall_clock, collated_equals, enum_label, line_amount, utc_wall_clock)
+    as_date, as_wall_clock, collated_equals, enum_label, line_amount, utc_wall_clock,
+    wall_clock_literal)
 from trestle.operators.dedup import distinct_by_key
 from trestle.sources.catalog import MENU_CATEGORIES
 from trestle.sources.readers import read_table
@@ -66,8 +67,8 @@ def todays_reservations(spark: SparkSession, tables_dir: str,
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     res = read_table(spark, tables_dir, "reservations").where(
-        (F.col("reserved_at") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("reserved_at") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("reserved_at") >= wall_clock_literal(start))
+        & (F.col("reserved_at") < wall_clock_literal(end))
     ).select("id", "customer_id", "reserved_at", "party_size", "status")
     res = distinct_by_key(res, "id")
     customers = read_table(spark, tables_dir, "customers").select(
@@ -132,8 +133,8 @@ def customer_history(spark: SparkSession, tables_dir: str, customer_id: int = 1,
     lo, hi = as_wall_clock(start), as_wall_clock(end)
     res = read_table(spark, tables_dir, "reservations").where(
         (F.col("customer_id") == customer_id)
-        & (F.col("reserved_at") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("reserved_at") < F.lit(hi).cast("timestamp_ntz"))
+        & (F.col("reserved_at") >= wall_clock_literal(lo))
+        & (F.col("reserved_at") < wall_clock_literal(hi))
     ).select(F.lit("reservation").alias("kind"), "id", F.col("reserved_at").alias("at"), "status")
     lo_utc = lo.replace(tzinfo=dt.timezone.utc)
     hi_utc = hi.replace(tzinfo=dt.timezone.utc)
