@@ -84,3 +84,12 @@ def test_repeated_emails_use_grouping_not_windows(spark, sf):
     assert "Window" not in plan and "HashAggregate" in plan
     plan = plan_of(K.check_unique(spark, sf))
     assert "Window" not in plan
+
+
+def test_search_reads_postings_by_pushed_term_filter(spark, sf, tmp_path):
+    from trestle.operators.text import analysed_query, bm25_scores
+    post_path = str(tmp_path / "post")
+    post = E.text_postings(spark, sf, post_path)
+    stats = spark.read.parquet(post_path + "_stats")
+    scores = bm25_scores(post, analysed_query(spark, "garden modern"), "_id", stats=stats)
+    assert "In(term, [garden,modern])" in plan_of(scores)

@@ -16,7 +16,8 @@ from trestle.operators.dedup import latest_versions
 from trestle.operators.geo import (
     cell_radius_search, geo_distance as add_distance, radius_search, with_point, write_cell_index)
 from trestle.operators.text import (
-    bm25_scores, field_text_scores, porter_field_terms, postings, query_terms)
+    analysed_query, bm25_scores, collection_stats, field_text_scores, porter_field_terms,
+    postings)
 from trestle.session import new_work_dir
 from trestle.sources.readers import read_table
 from trestle.sources.writers import write_json_lines, read_json_lines
@@ -112,16 +113,20 @@ def nearby_from_cell_index(spark: SparkSession, tables_dir: str, lon: float = -0
 
 
 def _write_postings(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
-    """Write term postings ordered by term; returns the stored table.
+    """Write term postings ordered by term, and their collection statistics.
 
     Range partitioning on (term, _id) spreads a very common term over
     several files, and sorting by term within each file gives tight
-    per-file term ranges, so a lookup of a few terms skips most files.
+    per-file and per-row-group term ranges, so a lookup of a few terms
+    skips most of the data.  ``{path}_stats`` holds the one-row document
+    count and mean length that ranking needs.
     """
     post = postings(listings, "_id", ["title", "description"])
     (post.repartitionByRange("term", "_id").sortWithinPartitions("term", "_id")
      .write.mode("errorifexists").parquet(path))
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    collection_stats(stored, "_id").write.mode("errorifexists").parquet(f"{path}_stats")
+    return stored
 
 
 def text_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,9 +136,9 @@ def text_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def search_postings(spark: SparkSession, post: DataFrame, listings: DataFrame,
-                    query: str) -> DataFrame:
+                    query: str, stats: DataFrame | None = None) -> DataFrame:
     """Rank listings by BM25 from a postings table; listings supply title and status."""
-    scores = bm25_scores(post, query_terms(spark, query), "_id")
+    scores = bm25_scores(post, analysed_query(spark, query), "_id", stats=stats)
     return (scores.join(listings.select("_id", "title", "status"), "_id")
             .select("_id", "title", "status", "score")
             .orderBy(F.desc("score"), "_id"))
@@ -152,7 +157,8 @@ def search_properties(spark: SparkSession, tables_dir: str, query: str = "garden
     listings.write.mode("errorifexists").parquet(f"{path}/listings")
     stored = spark.read.parquet(f"{path}/listings")
     post = _write_postings(spark, stored, f"{path}/postings")
-    return search_postings(spark, post, stored, query)
+    stats = spark.read.parquet(f"{path}/postings_stats")
+    return search_postings(spark, post, stored, query, stats)
 
 
 def porter_stem_search(spark: SparkSession, tables_dir: str, query: str = "garden modern",
