@@ -35,6 +35,7 @@ from trestle.plans import restaurant as R
     (P.validate_required, P.VALIDATE_REQUIRED_SQL),
     (P.validate_types, P.VALIDATE_TYPES_SQL),
     (P.validate_array, P.VALIDATE_ARRAY_SQL),
+    (P.load_estate_documents, P.LOAD_ESTATE_DOCUMENTS_SQL),
     (P.validate_nested, P.VALIDATE_NESTED_SQL),
     (P.validate_geo_point, P.VALIDATE_GEO_POINT_SQL),
     (P.check_user_email, P.CHECK_USER_EMAIL_SQL),

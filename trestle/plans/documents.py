@@ -576,3 +576,38 @@ SELECT * FROM counted
 WHERE agent_id = (SELECT agent_id FROM counted ORDER BY doc_seq LIMIT 1)
 ORDER BY agent_id, scheduled_at DESC, doc_seq
 """
+
+_VALIDATOR_SQL = (VALIDATE_REQUIRED_SQL, VALIDATE_TYPES_SQL, VALIDATE_ENUM_SQL, VALIDATE_PATTERN_SQL,
+                  VALIDATE_MIN_LENGTH_SQL, VALIDATE_MINIMUM_SQL, VALIDATE_ARRAY_SQL,
+                  VALIDATE_GEO_POINT_SQL, VALIDATE_NESTED_SQL)
+
+LOAD_ESTATE_DOCUMENTS_SQL = """
+WITH failing AS (
+  SELECT doc_seq, list_sort(list_distinct(list(rule))) AS rules FROM (
+""" + "\n    UNION ALL\n".join(f"    SELECT doc_seq, rule FROM ({q})" for q in _VALIDATOR_SQL) + """
+  ) GROUP BY doc_seq),
+firsts AS (SELECT min(doc_seq) AS doc_seq FROM estate_docs GROUP BY collection, body),
+base AS (
+  SELECT e.doc_seq, e.collection, e.body, f.doc_seq IS NOT NULL AS is_first,
+         coalesce(x.rules, []::VARCHAR[]) AS rules
+  FROM estate_docs e LEFT JOIN firsts f ON f.doc_seq = e.doc_seq
+  LEFT JOIN failing x ON x.doc_seq = e.doc_seq),
+valid_users AS (
+  SELECT doc_seq, json_extract_string(body, '$.email') AS email FROM base
+  WHERE is_first AND len(rules) = 0 AND collection = 'users'
+    AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.email') = 'VARCHAR'),
+dup AS (
+  SELECT u.doc_seq FROM valid_users u
+  JOIN (SELECT email, min(doc_seq) AS first_seq FROM valid_users GROUP BY email) h USING (email)
+  WHERE u.doc_seq > h.first_seq),
+verdicts AS (
+  SELECT b.doc_seq, b.collection, b.body, b.is_first,
+         CASE WHEN d.doc_seq IS NOT NULL THEN list_sort(list_append(b.rules, 'check_user_email'))
+              ELSE b.rules END AS rules
+  FROM base b LEFT JOIN dup d ON d.doc_seq = b.doc_seq)
+SELECT doc_seq, collection,
+       CASE WHEN is_first AND len(rules) = 0 THEN substr(sha256(collection || ':' || body), 1, 24) END AS _id,
+       is_first AND len(rules) = 0 AS accepted,
+       CASE WHEN is_first THEN rules END AS rules
+FROM verdicts
+"""
