@@ -9,6 +9,7 @@ temporary folder on their own.
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if master.startswith("local"):
+        # Python workers import this package from where the session's own process did.
+        builder = builder.config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not shared_dir(spark, required=False):
