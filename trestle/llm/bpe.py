@@ -21,6 +21,7 @@ as added tokens (``<|endoftext|>``) become their own id wherever they occur.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trestle.llm.batches import keyed_texts, slices
@@ -194,8 +196,19 @@ class OffsetDecoder:
         return self.buffer[index].tobytes()[1:]
 
 
-encoder_of = lru_cache(maxsize=2)(PairEncoder)
-decoder_of = lru_cache(maxsize=2)(OffsetDecoder)
+@lru_cache(maxsize=2)
+def encoder_of(spec: str) -> PairEncoder:
+    """A worker keeps its encoder, and the words it has met, from task to task."""
+    return PairEncoder(spec)
+
+
+@lru_cache(maxsize=2)
+def decoder_of(spec: str) -> OffsetDecoder:
+    return OffsetDecoder(spec)
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def tokenizer_spec(path: str) -> str:
@@ -238,3 +251,14 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
                 [*part.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*part.schema.names, "decoded"])
 
     return encoded.select("doc_id", "n_tokens", "token_ids").mapInArrow(decode, DECODED)
+
+
+def encoded_documents(spark, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Digests of the ids and of the decoded text of every row of ``documents``.
+
+    The tokenizer defaults to ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
+    """
+    path = tokenizer_path or default_tokenizer()
+    found = decode_ids(encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), path), path)
+    return found.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trestle.llm.batches import keyed_texts, slices
+from trestle.llm.batches import keep_rows, keyed_texts, slices
 
 UNKNOWN = "und"
 BLOCK_CHARS, NGRAM_CHARS, BUCKET_BITS = 1024, 4, 12
@@ -120,6 +120,22 @@ def labelled_blocks(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     return found.block.tolist(), found.lang.tolist()
 
 
+def fit_classifier(labelled: DataFrame) -> KernelClassifier | None:
+    """A classifier learned from ``doc_id, text, lang``; ``None`` when nothing is labelled."""
+    blocks, languages = labelled_blocks(labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL"))
+    return KernelClassifier(blocks, languages) if blocks else None
+
+
+def predictions(model: KernelClassifier | None, texts: list[str]) -> tuple[list[str], list[float]]:
+    """Language and score of each text; ``und`` and 0 where it has no letter or there is no classifier."""
+    found, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+    if model:
+        for k, row in enumerate(model.text_scores(texts)):
+            if LETTER.search(texts[k]):
+                found[k], scores[k] = model.languages[row.argmax()], float(row.max())
+    return found, scores
+
+
 def predict_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` for every row, learned from ``labelled`` (``doc_id, text, lang``).
@@ -128,25 +144,29 @@ def predict_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id
     the language ``und`` and score 0, as does every text when nothing is
     labelled.  Only texts are looked at; equal texts get equal results.
     """
-    blocks, languages = labelled_blocks(labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL"))
-    classifier = KernelClassifier(blocks, languages) if blocks else None
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_classifier(labelled))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for part in slices(batches, "text"):
-            texts = part.column("text").to_pylist()
-            found, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-            if model:
-                for k, row in enumerate(model.text_scores(texts)):
-                    if LETTER.search(texts[k]):
-                        found[k], scores[k] = model.languages[row.argmax()], float(row.max())
+            found, scores = predictions(shared.value, part.column("text").to_pylist())
             yield pa.record_batch({"doc_id": part.column("doc_id").cast(pa.int64()),
                                    "lang_pred": pa.array(found, pa.string()), "score": pa.array(scores, pa.float64())})
 
     return keyed_texts(docs, id_col, text_col).mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
+def drop_unknown_language(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents whose text is in some language, with all their columns.
+
+    Without labelled rows there is no language to recognise, and only texts
+    without letters go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit_classifier(labelled))
+    return keep_rows(docs, text_col, lambda texts: [
+        language != UNKNOWN for language in predictions(shared.value, texts)[0]] if shared.value
+        else [bool(LETTER.search(text)) for text in texts])
+
+
 def held_out(id_col: str = "doc_id"):
     """Whether a document belongs to the third that is never learned from."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1

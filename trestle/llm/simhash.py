@@ -172,6 +172,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
+def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of every near-duplicate group, the one with the smallest id, with all its columns.
+
+    Of rows that repeat this id one stays.  Rows without an id cannot be told
+    apart and are kept.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
+    dropped = groups.filter("doc_id > component_id").select(F.col("doc_id").alias("_dropped")).distinct()
+    kept = docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    repeated = (groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_repeated")).count()
+                .filter("count > 1").select("_repeated"))
+    if repeated.isEmpty():
+        return kept
+    again = kept[id_col] == F.col("_repeated")
+    return kept.join(repeated, again, "left_anti").unionByName(
+        kept.join(repeated, again, "left_semi").dropDuplicates([id_col]))
+
+
 def document_groups(spark, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table: ``doc_id, fingerprint (hex), component_id``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
