@@ -50,6 +50,25 @@ ENCODED = "doc_id bigint, n_tokens bigint, token_ids binary"
 DECODED = "doc_id bigint, n_tokens bigint, token_ids binary, decoded string"
 
 
+class RecentWords(dict):
+    """Ids of words met lately: when the table is full it becomes the older one, and words still in use return."""
+
+    def __init__(self, limit: int = KEPT_WORDS):
+        super().__init__()
+        self.limit, self.older = limit, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.older[word]
+        return ids
+
+    def unknown(self, words: list[str]) -> list[str]:
+        """Distinct words in neither table; call before :meth:`__getitem__`."""
+        if len(self) >= self.limit:
+            self.older = self.copy()
+            self.clear()
+        return [w for w in dict.fromkeys(words) if w not in self and w not in self.older]
+
+
 class PairEncoder:
     """Backtracking encoder for one tokenizer file, given as its JSON text."""
 
@@ -86,7 +105,7 @@ class PairEncoder:
                         for i, text in self.texts.items()}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = RecentWords()
 
     def merged(self, text: str) -> list[int]:
         """The ids of a word by its definition: the best-ranked pair merges first, leftmost on ties."""
@@ -155,14 +174,13 @@ class PairEncoder:
     def encode_plain(self, text: str) -> bytes:
         """Ids of a text without control strings, as little-endian unsigned 32-bit integers."""
         words = WHITE_SPACE.sub(" ", text).split(" ")
-        if new := [w for w in dict.fromkeys(words) if w not in self.words]:
+        if new := self.words.unknown(words):
             self.learn_words(new)
         return b"".join(map(self.words.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; words met before come from the worker's table."""
-        if max(len(self.words), len(self.pieces)) >= KEPT_WORDS:
-            self.words.clear()
+        if len(self.pieces) >= KEPT_WORDS:
             self.pieces.clear()
         if not self.added_pattern.search(text):
             return self.encode_plain(text)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trestle.llm.batches import keyed_texts, slices
-from trestle.llm.bpe import KEPT_WORDS, default_tokenizer, tokenizer_spec
+from trestle.llm.bpe import RecentWords, default_tokenizer, tokenizer_spec
 from trestle.llm.files import commit, new_file, read_manifest, stored_file
 from trestle.session import new_work_dir
 
@@ -42,13 +42,11 @@ class WordTable:
         self.library = Tokenizer.from_str(spec)
         self.library.no_truncation()
         self.library.no_padding()
-        self.words: dict[str, bytes] = {}
+        self.words = RecentWords()
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if len(self.words) >= KEPT_WORDS:
-            self.words.clear()
-        if new := [w for w in dict.fromkeys(words) if w not in self.words]:
+        if new := self.words.unknown(words):
             found = self.library.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             edges = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new) + 1)).tolist()
