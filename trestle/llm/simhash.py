@@ -109,10 +109,10 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS, dense: int = DENSE) -> Dat
                .select("fp").distinct())
     reach = [F.lit(0), *[F.shiftleft(F.lit(1).cast("long"), k) for k in range(64)]][:65 if max_bits else 1]
     around = crowded.select("fp", F.explode(F.array(*[F.col("fp").bitwiseXOR(bit) for bit in reach])).alias("point"))
-    stars = (around.groupBy("point").agg(F.collect_set("fp").alias("fps")).filter(F.size("fps") > 1)
-             .select(F.array_min("fps").alias("a"), F.explode("fps").alias("b")).filter("a < b"))
-    if max_bits == 1:
-        stars = stars.filter(_distance(F.col("a"), F.col("b")) <= 1)
+    near_point = around.groupBy("point").agg(F.collect_set("fp").alias("fps")).filter(F.size("fps") > 1)
+    # At one bit a link needs the point itself among the fingerprints, at two any of them will do.
+    centre = F.array_min("fps") if max_bits == 2 else F.when(F.array_contains("fps", F.col("point")), F.col("point"))
+    stars = near_point.select(centre.alias("a"), F.explode("fps").alias("b")).filter("a <> b")
     found = sparse_links.unionByName(stars).distinct()
     path = new_work_dir(spark, "simhash-links")
     found.write.parquet(path)
