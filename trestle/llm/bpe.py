@@ -38,7 +38,7 @@ from tokenizers import Tokenizer
 from trestle.llm.batches import keyed_texts, slices
 
 #: Entries kept by a worker for words and token pairs seen before; a full table starts anew.
-KEPT_WORDS, KEPT_PAIRS = 400_000, 1_000_000
+KEPT_WORDS, KEPT_PAIRS = 250_000, 500_000
 
 #: The last symbol of a word is another symbol than the same character inside it.
 WORD_END_SHIFT = 0xE000

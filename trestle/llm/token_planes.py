@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trestle.llm.batches import keyed_texts, slices
-from trestle.llm.bpe import RecentWords, default_tokenizer, tokenizer_spec
+from trestle.llm.bpe import KEPT_WORDS, RecentWords, default_tokenizer, tokenizer_spec
 from trestle.llm.files import commit, new_file, read_manifest, stored_file
 from trestle.session import new_work_dir
 
@@ -42,7 +42,7 @@ class WordTable:
         self.library = Tokenizer.from_str(spec)
         self.library.no_truncation()
         self.library.no_padding()
-        self.words = RecentWords()
+        self.words = RecentWords(2 * KEPT_WORDS)
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
