@@ -181,3 +181,31 @@ def test_customer_ids_save_high_water_mark(spark, sf, tmp_path):
     batch = read_table(spark, sf, "customers").drop("id")
     n = M.assign_customer_ids(spark, batch, start=41, state_dir=state).count()
     assert M.read_high_water_mark(spark, state) == 40 + n
+
+
+def test_key_change_of_like_rows_and_absent_ids(spark, tmp_tables, tmp_path):
+    write(spark, tmp_tables, "customers", [(1, "Al", "1", None, T), (2, "Al", "1", None, T)])
+    write(spark, tmp_tables, "reservations", [])
+    write(spark, tmp_tables, "dine_orders", [])
+    clash = CH.update_cascade_customer_keys(spark, tmp_tables, {1: 2}, out_dir=str(tmp_path / "a"))
+    assert clash.count() == 0 and not (tmp_path / "a" / "customers").exists()
+    absent = CH.update_cascade_customer_keys(spark, tmp_tables, {77: 3}, out_dir=str(tmp_path / "b"))
+    assert absent.count() == 0
+
+
+def test_line_repeating_a_pair_of_an_earlier_batch_is_rejected(spark, tmp_tables, tmp_path):
+    write(spark, tmp_tables, "dine_orders", [(1, 1, 1, "OPEN", 0, T)])
+    write(spark, tmp_tables, "menu_items", [(1, "Salad", "APPETIZER", 100, True, T)])
+    first, again = [spark.createDataFrame([(k, 1, 1, k, 100)], SCHEMAS["order_items"]) for k in (1, 5)]
+    for batch in (first, again, first):
+        totals = M.ingest_order_lines(spark, tmp_tables, str(tmp_path / "store"), batch).collect()
+        assert [tuple(r) for r in totals] == [(1, 100)]
+
+
+def test_typed_load_leaves_an_existing_table_untouched(spark, tmp_path):
+    for name, ids in (("one", range(3)), ("two", range(10, 15))):
+        rows = spark.range(min(ids), max(ids) + 1).selectExpr("id", "id AS customer_id")
+        rows.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS reserved_at", "1 AS party_size", "'BOOKED' AS status",
+                        "now() AS created_at").write.parquet(str(tmp_path / name / "reservations.parquet"))
+        loaded = M.typed_load(spark, str(tmp_path / name), str(tmp_path / "stored"))
+        assert sorted(r.id for r in loaded.collect()) == [0, 1, 2]

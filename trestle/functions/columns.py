@@ -62,7 +62,7 @@ def add_millis(instant: str | Column, millis: int) -> Column:
 
 # ISO-8601 instants must carry an offset or 'Z'.
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 )
 
 

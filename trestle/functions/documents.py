@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trestle.functions.columns import parse_instant
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
-OBJECT_ID_PATTERN = r"^[0-9a-fA-F]{24}$"
+OBJECT_ID_PATTERN = r"^[0-9a-fA-F]{24}\z"
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,\d+\)|FLOAT|DOUBLE)$"
 

@@ -16,12 +16,11 @@ _VOWELS = set("aeiou")
 
 
 def _is_cons(w: str, i: int) -> bool:
-    c = w[i]
-    if c in _VOWELS:
-        return False
-    if c == "y":
-        return i == 0 or not _is_cons(w, i - 1)
-    return True
+    """Whether letter ``i`` is a consonant; a ``y`` is one unless it follows one."""
+    first = i
+    while first and w[first] == "y":
+        first -= 1
+    return (w[first] not in _VOWELS) == ((i - first) % 2 == 0)
 
 
 def _measure(stem: str) -> int:

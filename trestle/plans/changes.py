@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from trestle.operators.changes import (
     key_frame, mapping_frame, referencing_rows, remap, set_null_where, without_keys)
-from trestle.operators.constraints import repeated_key_rows
 from trestle.session import new_work_dir
 from trestle.sources.readers import read_table
 
@@ -120,15 +119,16 @@ def update_cascade_customer_keys(spark: SparkSession, tables_dir: str,
     """
     path = out_dir or new_work_dir(spark, "update_cascade_customer_keys")
     m = mapping_frame(spark, mapping if mapping is not None else DEFAULT_KEY_CHANGE)
-    customers = remap(read_table(spark, tables_dir, "customers"), "id", m)
-    clash = repeated_key_rows(customers.distinct(), ["id"])
+    stored = read_table(spark, tables_dir, "customers")
+    customers = remap(stored, "id", m)
+    clash = (remap(stored.select("id", F.col("id").alias("was")), "id", m)
+             .groupBy("id").agg(F.count_distinct("was").alias("n")).where("n > 1"))
     empty = spark.createDataFrame([], "table string, id bigint, customer_id bigint")
     if not clash.isEmpty():
         return empty
     old = m.select(F.col("old").alias("key"))
-    new = m.select(F.col("new").alias("key"))
     customers.write.mode("errorifexists").parquet(f"{path}/customers")
-    changed = referencing_rows(spark.read.parquet(f"{path}/customers"), "id", new).select(
+    changed = remap(referencing_rows(stored, "id", old), "id", m).select(
         F.lit("customers").alias("table"), "id", F.col("id").alias("customer_id"))
     for child in ("reservations", "dine_orders"):
         rows = read_table(spark, tables_dir, child)

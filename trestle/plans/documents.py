@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,10 +229,20 @@ NESTED_FIELDS = {
 }
 
 
+def _undeclared(v: Column, declared: list[str], parent: str = "") -> Column:
+    """Undeclared fields of the document or of its object ``parent``, as JSON text; none if that is no object."""
+    path, prefix = (f"$.{parent}", f"{parent}.") if parent else ("$", "")
+    fields = F.coalesce(F.try_variant_get(v, path, "map<string,variant>"), F.expr("CAST(map() AS map<string,variant>)"))
+    others = F.map_filter(fields, lambda k, _: ~k.isin(declared))
+    return F.transform_keys(F.transform_values(others, lambda _, value: F.to_json(value)),
+                            lambda k, _: F.concat(F.lit(prefix), k))
+
+
 def typed_collection(accepted: DataFrame, name: str) -> DataFrame:
     """Accepted documents of one collection as typed columns, nested fields kept.
 
-    Undeclared fields are kept in ``extra`` (field name to JSON text).
+    Undeclared fields are kept in ``extra``, field name to JSON text, so that ``12``
+    stays apart from ``"12"``; those inside nested objects under ``parent.field``.
     """
     v = F.col("v")
     cols = [F.col("_id"), F.col("doc_seq")]
@@ -249,8 +259,11 @@ def typed_collection(accepted: DataFrame, name: str) -> DataFrame:
         cols.append(F.struct(J.as_string(J.get(loc, "type")).alias("type"),
                              J.coordinates(J.get(loc, "coordinates")).alias("coordinates"))
                     .alias("location"))
-    all_fields = F.from_json(F.to_json(v), T.MapType(T.StringType(), T.StringType()))
-    extra = F.map_filter(all_fields, lambda k, _: ~k.isin(declared))
+    nested = dict(NESTED_FIELDS.get(name, {}))
+    if name == "properties":
+        nested["location"] = ["type", "coordinates"]
+    extra = F.map_concat(_undeclared(v, declared),
+                         *[_undeclared(v, fields, parent) for parent, fields in nested.items()])
     cols.append(extra.alias("extra"))
     return accepted.where(F.col("collection") == name).select(*cols)
 

@@ -94,7 +94,9 @@ def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame
      .write.mode("errorifexists").parquet(f"{store_dir}/_rejected/{name}/run={run}"))
     accepted = checked.where("accepted").select(*spec.column_names)
     accepted.write.mode("append").parquet(f"{store_dir}/{name}")
-    if "id" not in batch.columns:
-        (checked.agg(F.max("id").alias("high_water_mark")).where(F.col("high_water_mark").isNotNull())
+    generated = "id" not in batch.columns
+    if generated or spec.collated:
+        # The restaurant's generators also continue above ids that a row brought along.
+        (checked.where(F.lit(generated) | F.col("accepted")).agg(F.max("id").alias("high_water_mark")).where(F.col("high_water_mark").isNotNull())
          .write.mode("errorifexists").json(f"{store_dir}/_ids/{name}/run={run}"))
     return checked.select("id", "accepted", "rules")

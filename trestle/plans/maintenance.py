@@ -59,7 +59,7 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines = batch if batch is not None else read_table(spark, tables_dir, "order_items")
     orders = read_table(spark, tables_dir, "dine_orders")
     menu = read_table(spark, tables_dir, "menu_items")
-    verdicts = ingest_verdicts(lines, orders, menu)
+    verdicts = _reject_held_pairs(ingest_verdicts(lines, orders, menu), f"{path}/verdicts")
     verdicts.write.mode("errorifexists").parquet(f"{path}/verdicts/run={run}")
     checked = spark.read.parquet(f"{path}/verdicts/run={run}")
     (checked.where("NOT accepted").select(*LINE_COLUMNS, "rules")
@@ -74,6 +74,19 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{path}/orders/run={run}").select("id", "subtotal_cents")
 
 
+def _reject_held_pairs(verdicts: DataFrame, seen_path: str) -> DataFrame:
+    """Also reject new lines whose (order, menu item) pair an earlier batch brought, accepted or not."""
+    verdicts.where("false").write.mode("ignore").parquet(f"{seen_path}/run=initial")
+    seen = verdicts.sparkSession.read.schema(verdicts.schema).parquet(seen_path)
+    held = (verdicts.join(seen.select("id"), "id", "left_anti")
+            .join(seen.select("order_id", "menu_item_id"), ["order_id", "menu_item_id"], "left_semi")
+            .select("id", F.lit(True).alias("__held")))
+    rules = F.when(F.col("__held"), F.array_sort(F.array_distinct(
+        F.array_append("rules", F.lit(C.UNIQUE_COMPOSITE))))).otherwise(F.col("rules"))
+    return (verdicts.join(held, "id", "left").withColumn("rules", rules)
+            .withColumn("accepted", F.size("rules") == 0).drop("__held"))
+
+
 def _line_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored lines; an empty store is created on first use."""
     empty = spark.createDataFrame([], SCHEMAS["order_items"])

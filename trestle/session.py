@@ -14,14 +14,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
                   app_name: str = "trestle") -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     Time zone is pinned to UTC so instants and wall-clock times convert the
     same everywhere; adaptive execution re-plans joins and splits skewed
-    partitions at run time.  ``checkpoint_dir`` is only applied when the
+    partitions at run time; the number of shuffle partitions is Spark's own unless
+    given, since streams keep the number they first start with.  ``checkpoint_dir`` is only applied when the
     session does not already name one.
     """
     builder = (
@@ -29,7 +30,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -38,6 +38,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master.startswith("local"):
         # Python workers import this package from where the session's own process did.
         builder = builder.config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))

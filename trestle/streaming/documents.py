@@ -16,7 +16,7 @@ from trestle.sources.catalog import SCHEMAS
 
 
 def start_document_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                          checkpoint_dir: str, max_files_per_trigger: int = 1,
+                          checkpoint_dir: str, max_files_per_trigger: int = 1000,
                           available_now: bool = True) -> StreamingQuery:
     """Start validating and loading documents landed as Parquet files in ``source_dir``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -25,7 +25,7 @@ def category_menu(menu_items: DataFrame) -> DataFrame:
 
 
 def start_revenue_stream(spark: SparkSession, source_dir: str, menu_items: DataFrame,
-                         out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
+                         out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1000,
                          available_now: bool = True) -> StreamingQuery:
     lines = line_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["id"])
     totals = (lines.join(category_menu(menu_items), "menu_item_id")

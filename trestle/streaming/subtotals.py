@@ -18,7 +18,7 @@ from trestle.functions.columns import line_amount
 from trestle.sources.catalog import SCHEMAS
 
 
-def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     return (spark.readStream.schema(SCHEMAS["order_items"])
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
@@ -30,7 +30,7 @@ def running_totals(lines: DataFrame) -> DataFrame:
 
 
 def start_subtotal_stream(spark: SparkSession, source_dir: str, orders: DataFrame, out_dir: str,
-                          checkpoint_dir: str, max_files_per_trigger: int = 1,
+                          checkpoint_dir: str, max_files_per_trigger: int = 1000,
                           available_now: bool = True) -> StreamingQuery:
     """Start the stream; ``orders`` is the starting state of the orders table."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -41,6 +41,8 @@ def start_subtotal_stream(spark: SparkSession, source_dir: str, orders: DataFram
          .withColumn("subtotal_cents", F.col("total_cents")).select(*orders.columns)
          .write.mode("overwrite").parquet(f"{out_dir}/orders/batch={batch_id}"))
 
+    # Readers of the updates find an empty table until the first batch is written.
+    spark.createDataFrame([], "id bigint, total_cents bigint").write.mode("ignore").parquet(f"{out_dir}/updates/batch=-1")
     writer = (running_totals(line_stream(spark, source_dir, max_files_per_trigger))
               .writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
