@@ -2,10 +2,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from trestle.llm import bpe, token_planes
+from trestle.llm.words import RecentWords
 from trestle.session import new_work_dir
 
 PIECES = ["a", "the", "ing", "'s", "'S", "<|endoftext|>", "<|end", " ", "\n", "\t", "　", "\x85", "\x1c",
@@ -26,16 +28,16 @@ def texts():
 def test_backtracking_equals_the_library(library):
     encoder = bpe.PairEncoder(bpe.tokenizer_spec(bpe.default_tokenizer()))
     decoder = bpe.OffsetDecoder(bpe.tokenizer_spec(bpe.default_tokenizer()))
-    for text, wanted in zip(texts(), library.encode_batch(texts(), add_special_tokens=False)):
-        ids = encoder.encode(text)
+    found = encoder.encode(pa.array(texts())).to_pylist()
+    for text, ids, wanted in zip(texts(), found, library.encode_batch(texts(), add_special_tokens=False), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == wanted.ids, text
         assert decoder.decode(ids).decode() == library.decode(wanted.ids, skip_special_tokens=False)
 
 
 def test_recent_words_return_from_the_older_table():
-    words = bpe.RecentWords(limit=2)
+    words = RecentWords(limit=2)
     words.update(a=b"1", b=b"2")
-    assert words.unknown(["a", "c", "c"]) == ["c"] and not dict(words)
+    assert words.unknown(["a", "c"]) == ["c"] and not dict(words)
     assert words["a"] == b"1" and dict(words) == {"a": b"1"}
 
 

@@ -31,11 +31,13 @@ from struct import pack
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trestle.llm.batches import keyed_texts, slices
+from trestle.llm.words import RecentWords, encode_by_words
 
 #: Entries kept by a worker for words and token pairs seen before; a full table starts anew.
 KEPT_WORDS, KEPT_PAIRS = 250_000, 500_000
@@ -43,32 +45,13 @@ KEPT_WORDS, KEPT_PAIRS = 250_000, 500_000
 #: The last symbol of a word is another symbol than the same character inside it.
 WORD_END_SHIFT = 0xE000
 
-#: The characters with the Unicode property White_Space.
-WHITE_SPACE = re.compile("[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: The characters with the Unicode property White_Space, in the notation of Arrow's expressions.
+WHITE_SPACE = r"[\t-\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 ENCODED = "doc_id bigint, n_tokens bigint, token_ids binary"
 DECODED = "doc_id bigint, n_tokens bigint, token_ids binary, decoded string"
 
 
-class RecentWords(dict):
-    """Ids of words met lately: when the table is full it becomes the older one, and words still in use return."""
-
-    def __init__(self, limit: int = KEPT_WORDS):
-        super().__init__()
-        self.limit, self.older = limit, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.older[word]
-        return ids
-
-    def unknown(self, words: list[str]) -> list[str]:
-        """Distinct words in neither table; call before :meth:`__getitem__`."""
-        if len(self) >= self.limit:
-            self.older = self.copy()
-            self.clear()
-        return [w for w in dict.fromkeys(words) if w not in self and w not in self.older]
-
-
 class PairEncoder:
     """Backtracking encoder for one tokenizer file, given as its JSON text."""
 
@@ -81,6 +64,8 @@ class PairEncoder:
         library = Tokenizer.from_str(spec)
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         self.added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        if any(part.isspace() for text in self.added for part in text):
+            raise ValueError("control strings with white space are not supported")
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, self.added)) or '(?!)'})")
 
         def symbols(token: str) -> str:
@@ -105,7 +90,7 @@ class PairEncoder:
                         for i, text in self.texts.items()}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
-        self.words = RecentWords()
+        self.words = RecentWords(KEPT_WORDS)
 
     def merged(self, text: str) -> list[int]:
         """The ids of a word by its definition: the best-ranked pair merges first, leftmost on ties."""
@@ -154,8 +139,10 @@ class PairEncoder:
                 at, last, token = at - lengths[token], taken[-1], shorter[token]
         return pack(f"<{len(taken) - 1}I", *taken[1:])
 
-    def learn_words(self, words: list[str]) -> None:
-        """Put the ids of words without white space into the table, splitting them all at once."""
+    def encode_plain(self, words: list[str]) -> list[bytes]:
+        """Ids of words without white space and control strings, none of them empty, splitting them all at once."""
+        if not words:
+            return []
         plain = self.normalizer.normalize_str(" ".join(words))
         ends = list(accumulate(len(w) + 1 for w in plain.split(" ")))
         if len(ends) != len(words):
@@ -169,23 +156,20 @@ class PairEncoder:
             if ids is None:
                 ids = self.pieces[piece] = self.encode_piece(piece)
             found[at].append(ids)
-        self.words.update(zip(words, map(b"".join, found)))
-
-    def encode_plain(self, text: str) -> bytes:
-        """Ids of a text without control strings, as little-endian unsigned 32-bit integers."""
-        words = WHITE_SPACE.sub(" ", text).split(" ")
-        if new := self.words.unknown(words):
-            self.learn_words(new)
-        return b"".join(map(self.words.__getitem__, words))
+        return list(map(b"".join, found))
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text; words met before come from the worker's table."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words without white space; control strings in them become their own ids."""
         if len(self.pieces) >= KEPT_WORDS:
             self.pieces.clear()
-        if not self.added_pattern.search(text):
-            return self.encode_plain(text)
-        return b"".join(pack("<I", self.added[part]) if part in self.added else self.encode_plain(part)
-                        for part in self.added_pattern.split(text))
+        parts = [[part for part in self.added_pattern.split(word) if part] for word in words]
+        plain = iter(self.encode_plain([part for word in parts for part in word if part not in self.added]))
+        return [b"".join(pack("<I", self.added[part]) if part in self.added else next(plain) for part in word)
+                for word in parts]
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of whole texts, as little-endian unsigned 32-bit integers."""
+        return encode_by_words(texts, WHITE_SPACE, self.words, self.encode_words)
 
 
 class OffsetDecoder:
@@ -248,11 +232,11 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
         for part in slices(batches, "text"):
-            ids = [encoder.encode(text) for text in part.column("text").to_pylist()]
+            ids = encoder.encode(part.column("text"))
             yield pa.record_batch({
                 "doc_id": part.column("doc_id").cast(pa.int64()),
-                "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                "token_ids": pa.array(ids, pa.binary())})
+                "n_tokens": pc.divide(pc.binary_length(ids), 4).cast(pa.int64()),
+                "token_ids": ids})
 
     return keyed_texts(docs, id_col, text_col).mapInArrow(encode, ENCODED)
 

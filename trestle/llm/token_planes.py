@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trestle.llm.batches import keyed_texts, slices
-from trestle.llm.bpe import KEPT_WORDS, RecentWords, default_tokenizer, tokenizer_spec
+from trestle.llm.bpe import KEPT_WORDS, default_tokenizer, tokenizer_spec
 from trestle.llm.files import commit, new_file, read_manifest, stored_file
+from trestle.llm.words import RecentWords, encode_by_words
 from trestle.session import new_work_dir
 
 MAGIC, BLOCK_IDS, FILE_IDS, LEVEL = b"TOKPLANE", 1 << 16, 1 << 27, 3
@@ -44,15 +45,15 @@ class WordTable:
         self.library.no_padding()
         self.words = RecentWords(2 * KEPT_WORDS)
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if new := self.words.unknown(words):
-            found = self.library.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            edges = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new) + 1)).tolist()
-            data = ids.tobytes()
-            self.words.update((w, data[4 * a:4 * b]) for w, a, b in zip(new, edges, edges[1:]))
-        return b"".join(map(self.words.__getitem__, words))
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        found = self.library.encode(words, is_pretokenized=True, add_special_tokens=False)
+        data = np.array(found.ids, "<u4").tobytes()
+        edges = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)).tolist()
+        return [data[4 * a:4 * b] for a, b in zip(edges, edges[1:])]
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of whole texts, as little-endian unsigned 32-bit integers."""
+        return encode_by_words(texts, "\n", self.words, self.encode_words)
 
 
 @lru_cache(maxsize=2)
@@ -147,14 +148,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, partition, number = table_of(shared.value), TaskContext.get().partitionId(), 0
         rows = (row for part in slices(batches, "text")
-                for row in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()))
+                for row in zip(part.column("doc_id").to_pylist(), table.encode(part.column("text")).to_pylist()))
         more = next(rows, None)
         while more:
             name = f"part-{partition:06d}-{number:04d}.tokens"
             with new_file(folder, name) as out:
                 writer = PlaneWriter(out, bits)
                 while more and writer.tokens < file_ids:
-                    writer.add(more[0], table.encode(more[1]) + end)
+                    writer.add(more[0], more[1] + end)
                     more = next(rows, None)
                 writer.close()
             number += 1
