@@ -34,6 +34,13 @@ def test_backtracking_equals_the_library(library):
         assert decoder.decode(ids).decode() == library.decode(wanted.ids, skip_special_tokens=False)
 
 
+def test_word_table_equals_the_library(library):
+    odd = [*texts(), "a|b |", "||", "word, word. Word;word", "x.<|endoftext|>,y", "a.\u0301 é, e\u0301!"]
+    found = token_planes.table_of(bpe.tokenizer_spec(bpe.default_tokenizer())).encode(pa.array(odd)).to_pylist()
+    for text, ids, wanted in zip(odd, found, library.encode_batch(odd, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == wanted.ids, text
+
+
 def test_recent_words_return_from_the_older_table():
     words = RecentWords(limit=2)
     words.update(a=b"1", b=b"2")

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trestle.llm.batches import keyed_texts, slices
-from trestle.llm.words import RecentWords, encode_by_words
+from trestle.llm.words import RecentWords, encode_by_words, keeps_marks_apart
 
 #: Entries kept by a worker for words and token pairs seen before; a full table starts anew.
 KEPT_WORDS, KEPT_PAIRS = 250_000, 500_000
@@ -63,6 +63,7 @@ class PairEncoder:
         suffix = model["end_of_word_suffix"]
         library = Tokenizer.from_str(spec)
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self.marks_apart = keeps_marks_apart(library)
         self.added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         if any(part.isspace() for text in self.added for part in text):
             raise ValueError("control strings with white space are not supported")
@@ -169,7 +170,7 @@ class PairEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of whole texts, as little-endian unsigned 32-bit integers."""
-        return encode_by_words(texts, WHITE_SPACE, self.words, self.encode_words)
+        return encode_by_words(texts, WHITE_SPACE, self.marks_apart, self.words, self.encode_words)
 
 
 class OffsetDecoder:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,12 @@ from tokenizers import Tokenizer
 from trestle.llm.batches import keyed_texts, slices
 from trestle.llm.bpe import KEPT_WORDS, default_tokenizer, tokenizer_spec
 from trestle.llm.files import commit, new_file, read_manifest, stored_file
-from trestle.llm.words import RecentWords, encode_by_words
+from trestle.llm.words import RecentWords, encode_by_words, keeps_marks_apart
 from trestle.session import new_work_dir
 
+#: Stands between words that are encoded together.
+BAR = "|"
+
 MAGIC, BLOCK_IDS, FILE_IDS, LEVEL = b"TOKPLANE", 1 << 16, 1 << 27, 3
 
 MANIFEST = "file string, documents bigint, tokens bigint, bytes bigint"
@@ -44,16 +48,33 @@ class WordTable:
         self.library.no_truncation()
         self.library.no_padding()
         self.words = RecentWords(2 * KEPT_WORDS)
+        self.marks_apart = keeps_marks_apart(self.library)
+        bar = self.library.encode(BAR, add_special_tokens=False).ids
+        self.bar = bar[0] if self.marks_apart and len(bar) == 1 else None
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_apart(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, told apart by the library's own account of its words."""
         found = self.library.encode(words, is_pretokenized=True, add_special_tokens=False)
         data = np.array(found.ids, "<u4").tobytes()
         edges = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)).tolist()
         return [data[4 * a:4 * b] for a, b in zip(edges, edges[1:])]
 
+    def encode_joined(self, words: list[str]) -> list[bytes]:
+        """Ids of each word from one text with bars between them, for which the library keeps no account."""
+        found, = self.library.encode_batch_fast([f" {BAR} ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        data, bars = ids.tobytes(), np.flatnonzero(ids == self.bar).tolist()
+        return [data[4 * a + 4:4 * b] for a, b in zip([-1, *bars], [*bars, len(ids)])]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        apart = [self.bar is None or BAR in word for word in words]
+        slow = iter(self.encode_apart(list(compress(words, apart))))
+        fast = iter(self.encode_joined([word for word, alone in zip(words, apart) if not alone]))
+        return [next(slow if alone else fast) for alone in apart]
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of whole texts, as little-endian unsigned 32-bit integers."""
-        return encode_by_words(texts, "\n", self.words, self.encode_words)
+        return encode_by_words(texts, "\n", self.marks_apart, self.words, self.encode_words)
 
 
 @lru_cache(maxsize=2)

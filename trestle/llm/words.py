@@ -7,11 +7,24 @@ that the worker keeps, and the ids of the texts are gathered by offsets.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+
+#: A mark behind a letter starts a piece of its own in tokenizers that keep letters and marks apart.
+MARK = r"([A-Za-zà-öø-ÿ])([.,;:!?])"
+
+
+def keeps_marks_apart(tokenizer: Tokenizer) -> bool:
+    """Whether a space between a letter and the mark behind it changes no ids."""
+    controls = "\n".join(t.content for t in tokenizer.get_added_tokens_decoder().values())
+    return (not re.search(MARK, controls) and tokenizer.pre_tokenizer is not None
+            and [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a, a")] == ["a", ",", "a"])
 
 
 class RecentWords(dict):
@@ -33,14 +46,19 @@ class RecentWords(dict):
         return [w for w in words if w not in self and w not in self.older]
 
 
-def encode_by_words(texts: pa.Array, white_space: str, table: RecentWords,
+def encode_by_words(texts: pa.Array, white_space: str, marks_apart: bool, table: RecentWords,
                     learn: Callable[[list[str]], list[bytes]]) -> pa.Array:
     """Ids of every text as little-endian unsigned 32-bit integers, one binary value for each text.
 
     ``white_space`` is a regular expression for characters that separate words
-    and have no ids themselves; ``learn`` gives the ids of words not met before.
+    and have no ids themselves; ``marks_apart`` makes words of the marks behind
+    letters too, which leaves fewer distinct words; ``learn`` gives the ids of
+    words not met before.
     """
-    words = pc.split_pattern(pc.replace_substring_regex(texts, white_space, " "), " ")
+    spaced = pc.replace_substring_regex(texts, white_space, " ")
+    if marks_apart:
+        spaced = pc.replace_substring_regex(spaced, MARK, r"\1 \2")
+    words = pc.split_pattern(spaced, " ")
     numbered = words.flatten().dictionary_encode()
     distinct = numbered.dictionary.to_pylist()
     if new := table.unknown(distinct):
