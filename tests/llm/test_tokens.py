@@ -44,8 +44,9 @@ def test_word_table_equals_the_library(library):
 def test_recent_words_return_from_the_older_table():
     words = RecentWords(limit=2)
     words.update(a=b"1", b=b"2")
-    assert words.unknown(["a", "c"]) == ["c"] and not dict(words)
-    assert words["a"] == b"1" and dict(words) == {"a": b"1"}
+    asked = []
+    assert words.recall(["a", "c"], lambda new: asked.extend(new) or [b"3"]) == [b"1", b"3"]
+    assert asked == ["c"] and dict(words) == {"a": b"1", "c": b"3"}
 
 
 def test_encode_and_decode_odd_rows(odd_docs, no_docs, library):

@@ -34,16 +34,21 @@ class RecentWords(dict):
         super().__init__()
         self.limit, self.older = limit, {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.older[word]
-        return ids
-
-    def unknown(self, words: list[str]) -> list[str]:
-        """Those of the distinct ``words`` in neither table; call before :meth:`__getitem__`."""
+    def recall(self, words: list[str], learn: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """Ids of distinct words; ``learn`` gives those of words in neither table."""
         if len(self) >= self.limit:
             self.older = self.copy()
             self.clear()
-        return [w for w in words if w not in self and w not in self.older]
+        known = list(map(self.get, words))
+        missing = [at for at, ids in enumerate(known) if ids is None]
+        if new := [words[at] for at in missing if words[at] not in self.older]:
+            self.update(zip(new, learn(new)))
+        for at in missing:
+            word = words[at]
+            if word not in self:
+                self[word] = self.older[word]
+            known[at] = self[word]
+        return known
 
 
 def encode_by_words(texts: pa.Array, white_space: str, marks_apart: bool, table: RecentWords,
@@ -60,10 +65,7 @@ def encode_by_words(texts: pa.Array, white_space: str, marks_apart: bool, table:
         spaced = pc.replace_substring_regex(spaced, MARK, r"\1 \2")
     words = pc.split_pattern(spaced, " ")
     numbered = words.flatten().dictionary_encode()
-    distinct = numbered.dictionary.to_pylist()
-    if new := table.unknown(distinct):
-        table.update(zip(new, learn(new)))
-    known = [table[word] for word in distinct]
+    known = table.recall(numbered.dictionary.to_pylist(), learn)
     ids = np.frombuffer(b"".join(known), "<u4")
     sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
     places = np.cumsum(sizes) - sizes
