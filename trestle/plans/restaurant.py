@@ -17,6 +17,7 @@ from trestle.functions.columns import (
     as_date, as_wall_clock, collated_equals, enum_label, line_amount, utc_wall_clock,
     wall_clock_literal)
 from trestle.operators.dedup import distinct_by_key
+from trestle.session import new_work_dir
 from trestle.sources.catalog import MENU_CATEGORIES
 from trestle.sources.readers import read_table
 
@@ -167,6 +168,37 @@ def menu_item_lines(spark: SparkSession, tables_dir: str,
     return distinct_by_key(lines, "id")
 
 
+def items_ordered_together(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many orders hold both of two menu items, and how far that exceeds chance (``lift``).
+
+    Lines count when their order and item exist; repeated lines add nothing.  An
+    order's distinct items are at most the menu, whose size is fixed, so its
+    pairs are counted inside its row and summed before they are shuffled.
+    """
+    path = out_dir or new_work_dir(spark, "items_ordered_together")
+    orders = read_table(spark, tables_dir, "dine_orders").select(F.col("id").alias("order_id"))
+    menu = read_table(spark, tables_dir, "menu_items").select(F.col("id").alias("menu_item_id"))
+    held = (read_table(spark, tables_dir, "order_items").select("order_id", "menu_item_id")
+            .join(menu, "menu_item_id", "left_semi")
+            .groupBy("order_id").agg(F.array_sort(F.collect_set("menu_item_id")).alias("items"))
+            .join(orders, "order_id", "left_semi"))
+    # An item paired with itself counts its orders; the pair of nulls counts all orders.
+    pairs = (held.select("items", F.posexplode(F.concat(F.array(F.lit(None).cast("bigint")), "items")).alias("at", "item_a"))
+             .select("item_a", F.explode(F.when(F.col("at") == 0, F.array(F.lit(None).cast("bigint")))
+                                         .otherwise(F.slice("items", F.greatest("at", F.lit(1)), F.size("items"))))
+                     .alias("item_b")))
+    pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("orders")).write.mode("errorifexists").parquet(path)
+    counted = spark.read.parquet(path)
+    single = counted.where("item_a = item_b")
+    return (counted.where("item_a < item_b")
+            .join(single.select("item_a", F.col("orders").alias("a")), "item_a")
+            .join(single.select("item_b", F.col("orders").alias("b")), "item_b")
+            .join(F.broadcast(counted.where("item_a IS NULL").select(F.col("orders").alias("n"))), how="inner")
+            .select("item_a", "item_b", "orders",
+                    (F.col("orders").cast("double") * F.col("n") / (F.col("a").cast("double") * F.col("b")))
+                    .alias("lift")))
+
+
 # SQL (DuckDB dialect) stating the same results over the raw tables.
 REVENUE_BY_CATEGORY_SQL = """
 WITH lines AS (SELECT DISTINCT ON (id) * FROM order_items),
@@ -231,3 +263,14 @@ COLLATED_CUSTOMER_LOOKUP_SQL = """
 SELECT id, name, phone, email FROM customers
 WHERE lower(strip_accents(name)) = lower(strip_accents('Renee Kalo'))
 """
+
+ITEMS_ORDERED_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, menu_item_id AS item FROM order_items
+              WHERE order_id IN (SELECT id FROM dine_orders) AND menu_item_id IN (SELECT id FROM menu_items)),
+single AS (SELECT item, count(*) AS orders FROM held GROUP BY item),
+pairs AS (SELECT x.item AS item_a, y.item AS item_b, count(*) AS orders
+          FROM held x JOIN held y ON x.order_id = y.order_id AND x.item < y.item GROUP BY x.item, y.item)
+SELECT p.item_a, p.item_b, p.orders,
+       p.orders * (SELECT count(DISTINCT order_id) FROM held)::DOUBLE / (a.orders * b.orders) AS lift
+FROM pairs p JOIN single a ON a.item = p.item_a JOIN single b ON b.item = p.item_b
+"""

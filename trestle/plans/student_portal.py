@@ -145,6 +145,35 @@ def section_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
         "section_id", "capacity", F.coalesce("enrolled", F.lit(0).cast("long")).alias("enrolled"))
 
 
+#: Weekdays joined by slashes, one space, start and end.
+DAY = "(?:mon|tue|wed|thu|fri|sat|sun)"
+SCHEDULE = rf"(?i)^{DAY}(?:/{DAY})* (?:[01]\d|2[0-3]):[0-5]\d-(?:[01]\d|2[0-3]):[0-5]\d\z"
+
+
+def schedule_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of one student's sections that share a term and a weekday and overlap in time.
+
+    Schedules in another form than ``Mon/Wed 10:00-11:15`` never clash.  A
+    student's distinct sections are at most the fixed table of sections, and
+    only those of the same term meet in the join.
+    """
+    text = F.trim("schedule")
+    meetings = (read_table(spark, tables_dir, "sections").where(text.rlike(SCHEDULE))
+                .select(F.col("id").alias("section_id"), "term_id",
+                        F.split(F.lower(F.substring_index(text, " ", 1)), "/").alias("days"),
+                        F.substring(F.substring_index(text, " ", -1), 1, 5).alias("start"),
+                        F.substring(F.substring_index(text, " ", -1), 7, 5).alias("end"))
+                .where("start < end").distinct())
+    taken = (read_table(spark, tables_dir, "enrollments").select("student_id", "section_id").distinct()
+             .join(meetings, "section_id"))
+    a, b = taken.alias("a"), taken.alias("b")
+    return (a.join(b, (F.col("a.student_id") == F.col("b.student_id")) & (F.col("a.term_id") == F.col("b.term_id"))
+                   & (F.col("a.section_id") < F.col("b.section_id")) & F.arrays_overlap("a.days", "b.days")
+                   & (F.col("a.start") < F.col("b.end")) & (F.col("b.start") < F.col("a.end")))
+            .select("a.student_id", F.col("a.section_id").alias("section_a"),
+                    F.col("b.section_id").alias("section_b"), "a.term_id"))
+
+
 # SQL (DuckDB dialect) stating the same results over the raw tables.
 SECTIONS_BY_TERM_COURSE_SQL = """
 SELECT * FROM sections WHERE (term_id = 4 AND course_id = 1) OR (term_id = 4 AND course_id = 2)
@@ -159,3 +188,16 @@ SELECT se.id AS section_id, se.capacity, CAST(count(DISTINCT e.student_id) AS BI
 FROM sections se LEFT JOIN enrollments e ON e.section_id = se.id
 GROUP BY se.id, se.capacity
 """
+
+SCHEDULE_CLASHES_SQL = r"""
+WITH s AS (SELECT id, term_id, upper(trim(schedule, ' ')) AS t FROM sections),
+m AS (SELECT DISTINCT id, term_id, string_split(split_part(t, ' ', 1), '/') AS days,
+             t[-11:-7] AS starts, t[-5:] AS ends
+      FROM s WHERE regexp_full_match(t, '(MON|TUE|WED|THU|FRI|SAT|SUN)(/(MON|TUE|WED|THU|FRI|SAT|SUN))* '
+                                        '([01][0-9]|2[0-3]):[0-5][0-9]-([01][0-9]|2[0-3]):[0-5][0-9]')),
+e AS (SELECT DISTINCT student_id, section_id FROM enrollments)
+SELECT x.student_id, a.id AS section_a, b.id AS section_b, a.term_id
+FROM e x JOIN m a ON a.id = x.section_id JOIN e y ON y.student_id = x.student_id JOIN m b ON b.id = y.section_id
+WHERE a.id < b.id AND a.term_id = b.term_id AND a.starts < a.ends AND b.starts < b.ends
+  AND list_has_any(a.days, b.days) AND a.starts < b.ends AND b.starts < a.ends
+"""
