@@ -8,11 +8,12 @@ a grouped ``max_by`` -- a result independent of input order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import StopWordsRemover
 
-from trestle.operators.dedup import latest_versions
+from trestle.functions.geo import EARTH_RADIUS_M, haversine_m
+from trestle.operators.dedup import latest_versions, version_order
 from trestle.operators.geo import (
     cell_radius_search, geo_distance as add_distance, radius_search, with_point, write_cell_index)
 from trestle.operators.text import (
@@ -64,6 +65,78 @@ def latest_listings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(path).select("_id", "title", "status", "price", "updated_at")
 
 
+def merge_listing_batch(spark: SparkSession, tables_dir: str, since: str = "2025-07-01T00:00:00Z",
+                        out_dir: str | None = None) -> DataFrame:
+    """Upsert the listing versions from ``since`` on into the stored merge of all earlier ones.
+
+    Both the stored table and the merged one are written below ``out_dir``.
+    Returns one row per listing with ``change``: inserted, updated or kept.
+    """
+    path = out_dir or new_work_dir(spark, "merge_listing_batch")
+    versions = read_table(spark, tables_dir, "properties")
+    early = F.coalesce(F.coalesce("updated_at", "created_at") < F.lit(since).cast("timestamp"), F.lit(False))
+    latest_versions(versions.where(early)).write.mode("errorifexists").parquet(f"{path}/stored")
+    rows = (spark.read.parquet(f"{path}/stored").withColumn("late", F.lit(False))
+            .unionByName(versions.where(~early).withColumn("late", F.lit(True))))
+    columns = [c for c in versions.columns if c != "_id"]
+    best = F.max_by(F.struct(*columns, "late"), version_order(extra=("title", "status", "type"))).alias("best")
+    (rows.groupBy("_id").agg(best, F.bool_and("late").alias("new"))
+     .select("_id", *[f"best.{c}" for c in columns],
+             F.when(F.col("new"), "inserted").when(F.col("best.late"), "updated").otherwise("kept").alias("change"))
+     .write.mode("errorifexists").parquet(f"{path}/merged"))
+    return spark.read.parquet(f"{path}/merged").select("_id", "title", "status", "price", "updated_at", "change")
+
+
+#: Grids for the search of neighbours: each level halves the cells of the one before it.
+GRID_LEVELS = 14
+
+
+def _grid_cell(level: Column, max_m: float, axis: str, step: Column | int = 0) -> Column:
+    return (F.floor(F.col(axis) / (F.lit(1.001 * max_m) * F.pow(F.lit(0.5), level))) + step).alias(f"c{axis}")
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str, max_m: float = 5000.0, k: int = 5) -> DataFrame:
+    """The ``k`` nearest sold listings of the same type, at most ``max_m`` away, for every listing on sale.
+
+    Points are placed in space, where neither the poles nor the 180th meridian
+    are special, in cubic cells of several sizes.  A listing whose own cell of
+    some size holds ``k`` sold ones has its ``k`` nearest within that cell's
+    diagonal, so it meets only the cells of double size around it; in a crowded
+    city those are small.  Without such a cell it meets all within ``max_m``.
+    """
+    listings = with_point(current_listings(spark, tables_dir, ["status", "type", "price", "location"]))
+    lon, lat = F.radians("lon"), F.radians("lat")
+    placed = listings.select("_id", "type", "status", "price", "lon", "lat",
+                             (EARTH_RADIUS_M * F.cos(lat) * F.cos(lon)).alias("x"),
+                             (EARTH_RADIUS_M * F.cos(lat) * F.sin(lon)).alias("y"),
+                             (EARTH_RADIUS_M * F.sin(lat)).alias("z"))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(GRID_LEVELS))).alias("level")
+    cell = ["type", "level", "cx", "cy", "cz"]
+    # Of sold listings at one point only the k smallest ids can be among the nearest.
+    same_point = Window.partitionBy("type", "lon", "lat").orderBy("_id")
+    sold = (placed.where("status = 'SOLD'").withColumn("at", F.row_number().over(same_point)).where(F.col("at") <= k)
+            .select("*", levels)
+            .select("type", "level", *[_grid_cell(F.col("level"), max_m, axis) for axis in "xyz"],
+                    F.col("_id").alias("sold_id"), F.col("price").alias("sold_price"),
+                    F.col("lon").alias("sold_lon"), F.col("lat").alias("sold_lat")))
+    full = sold.groupBy(*cell).count().where(F.col("count") >= k).drop("count")
+    on_sale = placed.where("status = 'FOR_SALE'")
+    finest = (on_sale.select("_id", "type", "x", "y", "z", levels)
+              .select("_id", "type", "level", *[_grid_cell(F.col("level"), max_m, axis) for axis in "xyz"])
+              .join(full, cell, "left_semi").groupBy("_id").agg(F.max("level").alias("finest")))
+    around = on_sale.join(finest, "_id", "left").withColumn(
+        "level", F.greatest(F.coalesce("finest", F.lit(0)) - 1, F.lit(0)))
+    for axis in "xyz":
+        around = around.withColumn(f"d{axis}", F.explode(F.array(*map(F.lit, (-1, 0, 1)))))
+    around = around.select("_id", "type", "level", "lon", "lat",
+                           *[_grid_cell(F.col("level"), max_m, axis, F.col(f"d{axis}")) for axis in "xyz"])
+    distance = haversine_m(F.col("sold_lon"), F.col("sold_lat"), F.col("lon"), F.col("lat"))
+    nearest = Window.partitionBy("_id").orderBy("distance_m", "sold_id")
+    return (around.join(sold, cell).withColumn("distance_m", distance).where(F.col("distance_m") <= max_m)
+            .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k)
+            .select("_id", "place", "sold_id", "distance_m", "sold_price"))
+
+
 def nearby_properties(spark: SparkSession, tables_dir: str, lon: float = -0.21,
                       lat: float = 5.58, max_m: float = 5000.0) -> DataFrame:
     """Current listings within ``max_m`` metres of (lon, lat), nearest first."""
@@ -323,3 +396,23 @@ scores AS (
 SELECT c._id, c.title, c.status, s.score FROM scores s JOIN cur c USING (_id)
 ORDER BY s.score DESC, c._id
 """)
+
+MERGE_LISTING_BATCH_SQL = _CURRENT + """
+SELECT _id, title, status, price, updated_at,
+       CASE WHEN _id NOT IN (SELECT _id FROM properties
+                             WHERE coalesce(updated_at, created_at) < TIMESTAMPTZ '2025-07-01 00:00:00+00') THEN 'inserted'
+            WHEN coalesce(updated_at, created_at) >= TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 'updated'
+            ELSE 'kept' END AS change
+FROM cur
+"""
+
+COMPARABLE_SALES_SQL = _CURRENT + """
+SELECT _id, CAST(place AS INTEGER) AS place, sold_id, distance_m, sold_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY _id ORDER BY distance_m, sold_id) AS place FROM (
+    SELECT a._id, b._id AS sold_id, b.price AS sold_price, 2 * 6378100.0 * asin(sqrt(least(1.0,
+             pow(sin(radians(a.lat - b.lat) / 2), 2)
+             + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2)))) AS distance_m
+    FROM pts a JOIN pts b ON a.type = b.type AND a.status = 'FOR_SALE' AND b.status = 'SOLD')
+  WHERE distance_m <= 5000)
+WHERE place <= 5
+"""
