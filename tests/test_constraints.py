@@ -98,5 +98,5 @@ def test_restaurant_load_counts(spark, tables, tmp_path):
     assert got["dine_orders"] == (1, 1)
     # order 2 belongs to customer 2 (rejected), so all its lines go; line 2 repeats line 1's pair
     assert got["order_items"] == (1, 5)
-    res = {r.id: r.status for r in spark.read.parquet(str(tmp_path / "load/reservations/outcome=accepted")).collect()}
+    res = {r.id: r.status for r in spark.read.parquet(str(tmp_path / "load/reservations")).collect()}
     assert res == {1: "BOOKED"}

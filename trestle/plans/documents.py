@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from trestle.functions import documents as J
 from trestle.functions.columns import add_millis, parse_instant
 from trestle.operators import documents as D
+from trestle.plans.real_estate import LATEST_LISTINGS_SQL, current_listings
 from trestle.session import new_work_dir, run_together
 from trestle.sources.readers import read_table
 
@@ -308,6 +309,30 @@ def load_estate_documents(spark: SparkSession, tables_dir: str,
     return stored.select("doc_seq", "collection", "_id", "accepted", "rules")
 
 
+def listing_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Inquiries and viewings of every current listing, counted from the documents that load without fault.
+
+    Both kinds are counted per listing before they meet the listings, so neither
+    multiplies the other and a much sought listing is one row per task.
+    """
+    path = out_dir or new_work_dir(spark, "listing_leads")
+    load_estate_documents(spark, tables_dir, path)
+    no_time = F.lit(None).cast("timestamp")
+    inquiries = spark.read.parquet(f"{path}/inquiries").select(
+        F.lower("property_id").alias("key"), F.lit(1).alias("inquiry"), F.lit(0).alias("viewing"),
+        F.col("created_at").alias("inquired_at"), no_time.alias("viewed_at"))
+    viewings = spark.read.parquet(f"{path}/appointments").select(
+        F.lower("property_id").alias("key"), F.lit(0).alias("inquiry"), F.lit(1).alias("viewing"),
+        no_time.alias("inquired_at"), F.col("scheduled_at").alias("viewed_at"))
+    leads = inquiries.unionByName(viewings).groupBy("key").agg(
+        F.sum("inquiry").alias("inquiries"), F.sum("viewing").alias("viewings"),
+        F.max("inquired_at").alias("last_inquiry_at"), F.min("viewed_at").alias("first_viewing_at"))
+    listings = current_listings(spark, tables_dir, ["agent_id", "status"]).withColumn("key", F.lower("_id"))
+    return listings.join(leads, "key", "left").select(
+        "_id", "agent_id", "status", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("inquiries", "viewings")],
+        "last_inquiry_at", "first_viewing_at")
+
+
 # ----------------------------------------------------------- incremental
 def _state(spark: SparkSession, path: str, schema: str, part: int) -> DataFrame:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=-1")
@@ -624,3 +649,17 @@ SELECT doc_seq, collection,
        CASE WHEN is_first THEN rules END AS rules
 FROM verdicts
 """
+
+LISTING_LEADS_SQL = f"""
+WITH loaded AS ({LOAD_ESTATE_DOCUMENTS_SQL}),
+docs AS (SELECT d.collection, lower(d.body::JSON ->> 'property_id') AS key,
+                TRY_CAST(d.body::JSON ->> 'created_at' AS TIMESTAMPTZ) AS created,
+                TRY_CAST(d.body::JSON ->> 'scheduled_at' AS TIMESTAMPTZ) AS scheduled
+         FROM estate_docs d JOIN loaded l USING (doc_seq)
+         WHERE l.accepted AND d.collection IN ('inquiries', 'appointments')),
+listings AS ({LATEST_LISTINGS_SQL.replace("SELECT _id, title, status, price, updated_at", "SELECT _id, agent_id, status")})
+SELECT c._id, any_value(c.agent_id), any_value(c.status),
+       count(*) FILTER (d.collection = 'inquiries'), count(*) FILTER (d.collection = 'appointments'),
+       max(created) FILTER (d.collection = 'inquiries'), min(scheduled) FILTER (d.collection = 'appointments')
+FROM listings c LEFT JOIN docs d ON d.key = lower(c._id) GROUP BY c._id
+"""

@@ -10,6 +10,8 @@ its children are checked, which also cuts the lineage between steps.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,28 +67,35 @@ def _normalize_restaurant(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def _load_table(spark: SparkSession, rows: DataFrame, name: str, path: str,
+def _new_run(path: str) -> str:
+    """Where one load into ``path`` keeps its judged rows."""
+    return f"{path}/load-{uuid.uuid4().hex[:12]}"
+
+
+def _load_table(spark: SparkSession, rows: DataFrame, name: str, path: str, run: str,
                 rules, keep_first=(), parents=None, schemas: dict | None = None) -> DataFrame:
-    """Evaluate the rules and write the table and its quarantine in one pass.
+    """Judge all rows, then write the accepted ones as a table with its declared columns.
 
-    Rows are written partitioned by ``outcome``: ``{path}/{name}/outcome=accepted``
-    is the loaded table, ``outcome=rejected`` the quarantine, each rejected
-    row with the names of the rules it breaks; ``{path}/rejected_rules/{name}``
-    lists (table, rule, row_key) per broken rule.  Returns the accepted keys.
+    Judged rows are written once, to ``{run}/{name}`` by ``outcome``: those under
+    ``outcome=rejected`` are the quarantine, each with the rules it breaks, which
+    ``{run}/rejected_rules/{name}`` lists as (table, rule, row_key).  The table
+    ``{path}/{name}`` is created if absent; one that exists is left as it is.
+    Returns the accepted keys.
     """
     spec = TABLES[name]
     verdicts = C.with_verdicts(rows, spec, rules, keep_first_unique=keep_first, parents=parents)
     marked = (verdicts.withColumn("outcome", F.when(F.col("accepted"), "accepted")
                                   .otherwise("rejected")).drop("accepted"))
-    marked.write.mode("errorifexists").partitionBy("outcome").parquet(f"{path}/{name}")
+    marked.write.mode("errorifexists").partitionBy("outcome").parquet(f"{run}/{name}")
     if schemas is not None:
         schemas[name] = marked.schema
-    stored = _read_outcomes(spark, f"{path}/{name}", marked.schema)
+    stored = _read_outcomes(spark, f"{run}/{name}", marked.schema)
     (stored.where(F.col("outcome") == "rejected")
      .select(F.lit(name).alias("table"), F.explode("rules").alias("rule"),
              F.col(spec.primary_key).cast("long").alias("row_key"))
-     .write.mode("errorifexists").parquet(f"{path}/rejected_rules/{name}"))
+     .write.mode("errorifexists").parquet(f"{run}/rejected_rules/{name}"))
     accepted = stored.where(F.col("outcome") == "accepted")
+    accepted.select(*spec.schema.names).write.mode("ignore").parquet(f"{path}/{name}")
     return accepted.select(F.col(spec.primary_key).alias("key"))
 
 
@@ -127,10 +136,10 @@ def load_restaurant_tables(spark: SparkSession, tables_dir: str,
     def rows(name):
         return _normalize_restaurant(read_table(spark, tables_dir, name), name)
 
-    schemas: dict = {}
+    run, schemas = _new_run(path), {}
 
     def load(name, extra_rules=(), keep_first=(), parents=None):
-        return lambda: _load_table(spark, rows(name), name, path, row_rules(name) + list(extra_rules),
+        return lambda: _load_table(spark, rows(name), name, path, run, row_rules(name) + list(extra_rules),
                                    keep_first=keep_first, parents=parents, schemas=schemas)
 
     # Parents first; tables at the same level load side by side.
@@ -139,7 +148,7 @@ def load_restaurant_tables(spark: SparkSession, tables_dir: str,
                              load("dine_orders", parents={"customer_id": customers}))
     load("order_items", C.line_amount_rule(), keep_first=TABLES["order_items"].unique,
          parents={"order_id": orders, "menu_item_id": menu})()
-    return _summary(spark, path, schemas)
+    return _summary(spark, run, schemas)
 
 
 def load_student_portal_tables(spark: SparkSession, tables_dir: str,
@@ -152,19 +161,19 @@ def load_student_portal_tables(spark: SparkSession, tables_dir: str,
     """
     path = out_dir or new_work_dir(spark, "load_student_portal_tables")
 
-    schemas: dict = {}
+    run, schemas = _new_run(path), {}
 
     def load(name, parents=None):
         spec = TABLES[name]
         rules = C.not_null_rules(spec) + C.predicate_rules(spec)
-        return _load_table(spark, read_table(spark, tables_dir, name), name, path, rules,
+        return _load_table(spark, read_table(spark, tables_dir, name), name, path, run, rules,
                            keep_first=spec.unique, parents=parents, schemas=schemas)
 
     terms, courses, students = run_together(
         lambda: load("terms"), lambda: load("courses"), lambda: load("students"))
     sections = load("sections", {"course_id": courses, "term_id": terms})
     load("enrollments", {"student_id": students, "section_id": sections})
-    return _summary(spark, path, schemas)
+    return _summary(spark, run, schemas)
 
 
 # SQL (DuckDB dialect) stating the quarantine verdicts over the raw tables.

@@ -17,6 +17,8 @@ from trestle.functions.columns import (
     as_date, as_wall_clock, collated_equals, enum_label, line_amount, utc_wall_clock,
     wall_clock_literal)
 from trestle.operators.dedup import distinct_by_key
+from trestle.operators.subtotals import order_sums
+from trestle.plans.loading import LOAD_RESTAURANT_TABLES_SQL, load_restaurant_tables
 from trestle.session import new_work_dir
 from trestle.sources.catalog import MENU_CATEGORIES
 from trestle.sources.readers import read_table
@@ -168,6 +170,32 @@ def menu_item_lines(spark: SparkSession, tables_dir: str,
     return distinct_by_key(lines, "id")
 
 
+def restaurant_daily_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reservations, guests, orders and revenue of each day, from the rows that pass the restaurant's rules.
+
+    Loads the raw tables into a clean store below ``out_dir``, rejected rows beside
+    it, and writes ``orders_refreshed``: the accepted orders with their subtotals
+    summed from accepted lines.  Reservations count on their wall-clock date,
+    orders and their lines on the order's UTC date.
+    """
+    path = out_dir or new_work_dir(spark, "restaurant_daily_summary")
+    load_restaurant_tables(spark, tables_dir, path)
+    orders = spark.read.parquet(f"{path}/dine_orders")
+    sums = order_sums(spark.read.parquet(f"{path}/order_items")).withColumnRenamed("order_id", "id")
+    (orders.join(sums, "id", "left").withColumn("subtotal_cents", F.coalesce("total_cents", F.lit(0).cast("bigint")))
+     .select(*orders.columns).write.mode("errorifexists").parquet(f"{path}/orders_refreshed"))
+    none = F.lit(0).cast("bigint")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    booked = spark.read.parquet(f"{path}/reservations").select(
+        F.col("reserved_at").cast("date").alias("day"), F.lit(1).alias("reservations"),
+        F.col("party_size").alias("guests"), none.alias("orders"), none.alias("revenue_cents"))
+    ordered = spark.read.parquet(f"{path}/orders_refreshed").select(
+        utc_day.alias("day"), none.alias("reservations"), none.alias("guests"), F.lit(1).alias("orders"),
+        F.col("subtotal_cents").alias("revenue_cents"))
+    counts = ("reservations", "guests", "orders", "revenue_cents")
+    return booked.unionByName(ordered).groupBy("day").agg(*[F.sum(c).alias(c) for c in counts])
+
+
 def items_ordered_together(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many orders hold both of two menu items, and how far that exceeds chance (``lift``).
 
@@ -274,3 +302,13 @@ SELECT p.item_a, p.item_b, p.orders,
        p.orders * (SELECT count(DISTINCT order_id) FROM held)::DOUBLE / (a.orders * b.orders) AS lift
 FROM pairs p JOIN single a ON a.item = p.item_a JOIN single b ON b.item = p.item_b
 """
+
+RESTAURANT_DAILY_SUMMARY_SQL = LOAD_RESTAURANT_TABLES_SQL[:LOAD_RESTAURANT_TABLES_SQL.rindex(")\nSELECT") + 1] + """
+SELECT day, CAST(sum(r) AS BIGINT) AS reservations, CAST(sum(g) AS BIGINT) AS guests,
+       CAST(sum(o) AS BIGINT) AS orders, CAST(sum(c) AS BIGINT) AS revenue_cents FROM (
+  SELECT CAST(reserved_at AS DATE) AS day, 1 AS r, party_size AS g, 0 AS o, 0 AS c FROM r_ok
+  UNION ALL SELECT CAST(created_at AS DATE), 0, 0, 1, 0 FROM o_ok
+  UNION ALL SELECT CAST(o.created_at AS DATE), 0, 0, 0, CAST(i.qty AS BIGINT) * i.unit_price_cents
+            FROM i_ok i JOIN o_ok o ON o.id = i.order_id)
+GROUP BY day
+"""
