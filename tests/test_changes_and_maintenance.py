@@ -164,6 +164,12 @@ def test_clustered_write_keeps_rows_and_skips_files(spark, sf, tmp_path):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, raw.collect()))
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(menu_item_id), EqualTo(menu_item_id,7)]" in plan
+    for table, key in (("order_items", "menu_item_id"), ("dine_orders", "customer_id"), ("inquiries", "property_id"),
+                       ("properties_by_price", "status"), ("enrollments_by_section", "section_id")):
+        rows = spark.read.parquet(f"{out}/{table}").where(f"{key} IS NOT NULL")
+        ranges = sorted(tuple(r) for r in rows.groupBy(F.input_file_name()).agg(F.min(key), F.max(key))
+                        .drop("input_file_name()").collect())
+        assert all(low[1] <= high[0] for low, high in zip(ranges, ranges[1:])), table
 
 
 def test_distinct_order_lines_and_quarantine(spark, sf):

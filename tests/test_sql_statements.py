@@ -6,10 +6,12 @@ from tests.oracle import assert_same_rows, duck_rows
 from trestle.plans import changes as CH
 from trestle.plans import checks as K
 from trestle.plans import documents as P
+from trestle.plans import foreign_keys as FK
 from trestle.plans import loading as L
 from trestle.plans import maintenance as M
 from trestle.plans import real_estate as E
 from trestle.plans import restaurant as R
+from trestle.plans import student_portal as S
 
 
 @pytest.mark.parametrize("fn,sql", [
@@ -53,6 +55,14 @@ from trestle.plans import restaurant as R
     (M.clustered_write, M.CLUSTERED_WRITE_SQL),
     (R.collated_customer_lookup, R.COLLATED_CUSTOMER_LOOKUP_SQL),
     (M.distinct_order_lines, M.DISTINCT_ORDER_LINES_SQL),
+    (FK.delete_by_foreign_keys, FK.DELETE_BY_FOREIGN_KEYS_SQL),
+    (FK.update_by_foreign_keys, FK.UPDATE_BY_FOREIGN_KEYS_SQL),
+    (R.items_ordered_together, R.ITEMS_ORDERED_TOGETHER_SQL),
+    (R.restaurant_daily_summary, R.RESTAURANT_DAILY_SUMMARY_SQL),
+    (S.schedule_clashes, S.SCHEDULE_CLASHES_SQL),
+    (E.merge_listing_batch, E.MERGE_LISTING_BATCH_SQL),
+    (E.comparable_sales, E.COMPARABLE_SALES_SQL),
+    (P.listing_leads, P.LISTING_LEADS_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_sql_statement(spark, request, which, fn, sql):

@@ -9,11 +9,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trestle.functions import documents as J
+from trestle.functions.columns import parse_instant
 from trestle.operators import constraints as C
 from trestle.operators.defaults import apply_defaults as fill_defaults
 from trestle.operators.ids import assign_ids as number_rows
 from trestle.operators.subtotals import LINE_COLUMNS, refresh_subtotals as refresh
-from trestle.session import new_work_dir
+from trestle.session import new_work_dir, run_together
 from trestle.sources.catalog import SCHEMAS, TABLES
 from trestle.sources.readers import read_table
 from trestle.sources.writers import conform, create_if_absent, write_clustered
@@ -114,24 +116,46 @@ def typed_load(spark: SparkSession, tables_dir: str, target: str | None = None)
     return create_if_absent(conform(raw, SCHEMAS["reservations"]), path)
 
 
-# Lookup keys each table is laid out by.
+# Lookup keys each table is laid out by, and the column that tells rows of equal keys apart.
 CLUSTER_LAYOUTS = (
-    ("order_items", "order_items", ("menu_item_id",)),
-    ("reservations", "reservations", ("customer_id", "reserved_at")),
-    ("enrollments_by_student", "enrollments", ("student_id",)),
-    ("enrollments_by_section", "enrollments", ("section_id",)),
+    ("order_items", "order_items", ("menu_item_id",), "id"),
+    ("reservations", "reservations", ("customer_id", "reserved_at"), "id"),
+    ("dine_orders", "dine_orders", ("customer_id", "created_at"), "id"),
+    ("sections", "sections", ("term_id", "course_id"), "id"),
+    ("enrollments_by_student", "enrollments", ("student_id",), "id"),
+    ("enrollments_by_section", "enrollments", ("section_id",), "id"),
+    ("properties_by_price", "properties", ("status", "type", "price"), "_id"),
+    ("properties_by_city", "properties", ("address.city",), "_id"),
+)
+
+# The same for raw documents: collection, text key and time key inside the body.
+DOCUMENT_LAYOUTS = (
+    ("inquiries", "inquiries", "property_id", "created_at"),
+    ("appointments_by_agent", "appointments", "agent_id", "scheduled_at"),
+    ("appointments_by_property", "appointments", "property_id", "scheduled_at"),
 )
 
 
 def clustered_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write tables laid out by their lookup keys; returns rows written per table."""
+    """Write tables laid out by their lookup keys; returns rows written per table.
+
+    Documents whose body is a JSON object get their keys as columns beside the
+    body, null where absent or unreadable.
+    """
     path = out_dir or new_work_dir(spark, "clustered_write")
-    counts = []
-    for target, source, keys in CLUSTER_LAYOUTS:
-        write_clustered(read_table(spark, tables_dir, source), f"{path}/{target}", keys)
-        counts.append(spark.read.parquet(f"{path}/{target}").agg(
-            F.lit(target).alias("table"), F.count("*").alias("rows")))
-    return C.union_all(counts)
+    writes = [(name, read_table(spark, tables_dir, source), keys, last) for name, source, keys, last in CLUSTER_LAYOUTS]
+    docs = read_table(spark, tables_dir, "estate_docs")
+    for name, collection, key, time in DOCUMENT_LAYOUTS:
+        body = F.col("__parsed")
+        rows = (docs.where(F.col("collection") == collection).withColumn("__parsed", J.parse("body"))
+                .where(J.is_object(body))
+                .withColumn(key, J.as_string(J.get(body, key)))
+                .withColumn(time, parse_instant(J.as_string(J.get(body, time)))).drop("__parsed"))
+        writes.append((name, rows, (key, time), "doc_seq"))
+    run_together(*[lambda rows=rows, name=name, keys=keys, last=last: write_clustered(rows, f"{path}/{name}", keys, last)
+                   for name, rows, keys, last in writes])
+    return C.union_all([spark.read.parquet(f"{path}/{name}").agg(F.lit(name).alias("table"), F.count("*").alias("rows"))
+                        for name, *_ in writes])
 
 
 def assign_customer_ids(spark: SparkSession, batch: DataFrame, start: int = 1,
@@ -215,4 +239,13 @@ SELECT 'order_items' AS "table", count(*) AS rows FROM order_items
 UNION ALL SELECT 'reservations', count(*) FROM reservations
 UNION ALL SELECT 'enrollments_by_student', count(*) FROM enrollments
 UNION ALL SELECT 'enrollments_by_section', count(*) FROM enrollments
+UNION ALL SELECT 'dine_orders', count(*) FROM dine_orders
+UNION ALL SELECT 'sections', count(*) FROM sections
+UNION ALL SELECT 'properties_by_price', count(*) FROM properties
+UNION ALL SELECT 'properties_by_city', count(*) FROM properties
+UNION ALL SELECT t, count(*) FROM (
+  SELECT unnest(CASE collection WHEN 'inquiries' THEN ['inquiries']
+                WHEN 'appointments' THEN ['appointments_by_agent', 'appointments_by_property'] END) AS t
+  FROM estate_docs WHERE json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT')
+GROUP BY t
 """
