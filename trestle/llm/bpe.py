@@ -89,8 +89,7 @@ class PairEncoder:
         self.lengths = {i: len(text) for i, text in self.texts.items()}
         self.shorter = {i: next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), -1)
                         for i, text in self.texts.items()}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pairs: dict[int, bool] = {}
         self.words = RecentWords(KEPT_WORDS)
 
     def merged(self, text: str) -> list[int]:
@@ -110,7 +109,7 @@ class PairEncoder:
             self.pairs.clear()
         alone = left < 0
         text = self.texts[right] if alone else self.texts[left] + self.texts[right]
-        known = self.pairs[left, right] = self.merged(text) == ([right] if alone else [left, right])
+        known = self.pairs[left << 32 | right] = self.merged(text) == ([right] if alone else [left, right])
         return known
 
     def encode_piece(self, piece: str) -> bytes:
@@ -127,7 +126,7 @@ class PairEncoder:
             while token >= 0:
                 end = at + lengths[token]
                 if end not in dead:
-                    fits = pairs.get((last, token))
+                    fits = pairs.get(last << 32 | token)
                     if self.compatible(last, token) if fits is None else fits:
                         break
                 token = shorter[token]
@@ -149,20 +148,19 @@ class PairEncoder:
         if len(ends) != len(words):
             raise ValueError("a word holds white space")
         found: list[list[bytes]] = [[] for _ in words]
+        pieces: dict[str, bytes] = {}
         at = 0
         for piece, (start, _) in self.pre_tokenizer.pre_tokenize_str(plain):
             while start >= ends[at]:
                 at += 1
-            ids = self.pieces.get(piece)
+            ids = pieces.get(piece)
             if ids is None:
-                ids = self.pieces[piece] = self.encode_piece(piece)
+                ids = pieces[piece] = self.encode_piece(piece)
             found[at].append(ids)
         return list(map(b"".join, found))
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words without white space; control strings in them become their own ids."""
-        if len(self.pieces) >= KEPT_WORDS:
-            self.pieces.clear()
         parts = [[part for part in self.added_pattern.split(word) if part] for word in words]
         plain = iter(self.encode_plain([part for word in parts for part in word if part not in self.added]))
         return [b"".join(pack("<I", self.added[part]) if part in self.added else next(plain) for part in word)
