@@ -42,6 +42,9 @@ from trestle.llm.words import RecentWords, encode_by_words, keeps_marks_apart
 #: Entries kept by a worker for words and token pairs seen before; a full table starts anew.
 KEPT_WORDS, KEPT_PAIRS = 250_000, 500_000
 
+#: Bytes of text encoded at once; numbering their words takes many times that.
+ENCODED_BYTES = 1 << 20
+
 #: The last symbol of a word is another symbol than the same character inside it.
 WORD_END_SHIFT = 0xE000
 
@@ -230,7 +233,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", ENCODED_BYTES):
             ids = encoder.encode(part.column("text"))
             yield pa.record_batch({
                 "doc_id": part.column("doc_id").cast(pa.int64()),
