@@ -43,6 +43,17 @@ def test_learned_selection_finds_unlabelled_secrets(spark):
     assert all("secret:9:" in spans[k] for k in range(60))
 
 
+def test_cards_and_ips_beside_other_numbers_are_found(spark):
+    texts = ["x 7536784127813050 4845168114407329 y", "é 4242 4242 4242 4242 12 27 123", "4242424242424242 12-27",
+             "at 300.10.0.0.1 and ..999.1.10.20.30.40", "1234567890123456 1234567890123456", "12 " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in pii.find_personal_data(docs).collect()}
+    assert found[0].spans == "card:2:18,card:19:35" and found[0].base == ""
+    assert "card:2:21" in found[1].spans.split(",") and "card:0:16" in found[2].spans.split(",")
+    assert {"ip:7:15", "ip:28:39"} <= set(found[3].spans.split(",")) and found[4].spans == found[5].spans == ""
+    assert pii.redact(docs).filter("doc_id = 0").first().text == "x [CARD] [CARD] y"
+
+
 def test_redaction_keeps_columns_and_replaces_spans(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, "to joe@example.com, now"), (2, "none"), (3, None)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in pii.redact(docs).collect()} == {1: "to [EMAIL], now", 2: "none", 3: None}

@@ -6,12 +6,14 @@ shuffled.  Five steps:
 1. Base formats (email, ip, card, phone) are matched and validated: number
    ranges, digit counts, check digits.  What passes is always reported.
 2. High-recall generators propose further spans, which may overlap others:
-   long tokens with digits (``secret``), written-out email addresses and phone
-   numbers without a country sign.
+   long tokens with digits (``secret``), written-out email addresses, phone
+   numbers without a country sign, and the cards and ips that stand between
+   other numbers, so that the base match around them fails.
 3. Every candidate has features of its format and of the text before it.
 4. Gradient-boosted trees learn from candidates whose nature is certain:
-   validated and failing base matches, and tokens assigned to a credential
-   name or made only of digits.  They are counted by features over all
+   validated and failing base matches, tokens assigned to a credential name or
+   made only of digits, and validated numbers inside longer ones, by how their
+   digits are grouped.  They are counted by features over all
    documents, so the training table stays small whatever the corpus.
 5. For each kind the lowest probability with enough precision among the
    certain candidates is the threshold for the uncertain ones.
@@ -51,6 +53,15 @@ GENERATORS = {
     "phone": (r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9])", "[0-9]"),
 }
 
+#: Numbers joined by dots, more than an ip has.
+DOTTED = r"(?<![0-9])(?<![0-9]\.)[0-9]++(?:\.[0-9]++){4,}+"
+
+#: Candidates inside a longer match: what is looked at from each digit group on, and what may start there.
+INSIDE = {
+    "ip": (r"[0-9]++(?:\.[0-9]++){0,3}+", [r"^[0-9]++(?:\.[0-9]++){3}$"]),
+    "card": ("[0-9][0-9 -]{0,37}", [f"^[0-9](?:[ -]?[0-9]){{{n - 1}}}(?![0-9])" for n in range(14, 20)]),
+}
+
 OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: SQL conditions on a match ``x.value``.
@@ -62,6 +73,10 @@ VALID = {
     "phone": "length(regexp_replace(x.value, '[^0-9]', '')) BETWEEN 10 AND 15",
 }
 
+#: How digits are grouped on cards, and a short group before the last, which no card has.
+CARD_GROUPS = "^([0-9]{14,19}|[0-9]{4}([ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$"
+SHORT_GROUP = "(^|[ -])[0-9]{1,3}[ -]"
+
 CREDENTIAL = "(?i)(password|passwd|secret|token|api.?key)[^A-Za-z0-9]{0,3}[=:][^A-Za-z0-9]{0,3}$"
 
 #: Features of a candidate ``x`` with its ``value``, ``kind`` and the text ``before`` it, capped so that few differ.
@@ -73,6 +88,7 @@ FEATURES = {
     "marks": "least(length(regexp_replace(x.value, '[A-Za-z0-9]', '')), 8)",
     "credential": f"int(x.before RLIKE '{CREDENTIAL}')",
     "assigned": "int(x.before RLIKE '[=:][^A-Za-z0-9]{0,3}$')",
+    "valid": f"int(CASE x.kind {' '.join(f'WHEN {kind!r} THEN {sql}' for kind, sql in VALID.items())} ELSE false END)",
 }
 
 TREES, DEPTH, MIN_PRECISION = 8, 3, 0.95
@@ -98,6 +114,30 @@ def matches(text: str, pattern: str, kind: str, needs: str) -> Column:
             found -> found.spans), {NO_SPANS})""")
 
 
+def matches_inside(found: str, kind: str) -> Column:
+    """Valid candidates, overlapping ones too, that start and end with whole digit groups of the matches ``found``.
+
+    Digit groups are parted by one character, so their lengths give the places.
+    """
+    rest, patterns = INSIDE[kind]
+    values = ", ".join(f"named_struct('value', regexp_extract(part.rest, r'{pattern}', 0))" for pattern in patterns)
+    return F.expr(f"""
+        flatten(transform({found}, whole -> aggregate(
+            zip_with(regexp_extract_all(whole.value, '[0-9]+', 0),
+                     regexp_extract_all(whole.value, r'(?<![0-9])(?=({rest}))', 1),
+                     (digits, rest) -> named_struct('digits', digits, 'rest', rest)),
+            named_struct('at', 0, 'spans', {NO_SPANS}),
+            (done, part) -> named_struct(
+                'at', done.at + length(part.digits) + 1,
+                'spans', concat(done.spans, transform(
+                    filter(array({values}), x -> x.value != '' AND {VALID[kind]}),
+                    x -> named_struct(
+                        'start', whole.start + done.at, 'end', whole.start + done.at + length(x.value),
+                        'kind', '{kind}', 'value', x.value,
+                        'before', right(concat(whole.before, left(whole.value, done.at)), 24))))),
+            done -> done.spans)))""")
+
+
 def with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
     """Add ``_matched`` (base matches with ``valid``) and ``_proposed`` (further candidates) to each row."""
     needs = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
@@ -106,19 +146,25 @@ def with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
                              for kind, pattern in BASE_PATTERNS.items()})
     docs = docs.withColumns({f"_more_{kind}": matches("_text", pattern, kind, need)
                              for kind, (pattern, need) in GENERATORS.items()})
+    docs = docs.withColumn("_dotted", matches("_text", DOTTED, "ip", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]+\.[0-9]"))
+    inside = [matches_inside("_dotted", "ip"),
+              matches_inside(f"filter(_card, x -> length(x.value) > 14 AND NOT ({VALID['card']}))", "card")]
     judged = [F.expr(f"transform(_{kind}, x -> named_struct('x', x, 'valid', {VALID[kind]}))") for kind in BASE_KINDS]
     return (docs.withColumn("_matched", F.concat(*judged))
-            .withColumn("_proposed", F.concat(*[f"_more_{kind}" for kind in GENERATORS]))
-            .drop(*[f"_{kind}" for kind in BASE_KINDS], *[f"_more_{kind}" for kind in GENERATORS]))
+            .withColumn("_proposed", F.concat(*[f"_more_{kind}" for kind in GENERATORS], *inside))
+            .drop("_dotted", *[f"_{kind}" for kind in BASE_KINDS], *[f"_more_{kind}" for kind in GENERATORS]))
 
 
 def certain_candidates(candidates: DataFrame) -> DataFrame:
     """Candidates of known nature, counted by features: the features, ``label`` and ``weight``."""
     sure = F.expr(f"""
-        CASE WHEN x.before RLIKE '{CREDENTIAL}' OR x.value RLIKE '^AKIA[A-Z0-9]{{16}}$' THEN 1
+        CASE WHEN x.kind = 'ip' THEN 1
+             WHEN x.kind = 'card' THEN CASE WHEN x.value RLIKE '{CARD_GROUPS}' THEN 1
+                                            WHEN x.value RLIKE '{SHORT_GROUP}' THEN 0 END
+             WHEN x.before RLIKE '{CREDENTIAL}' OR x.value RLIKE '^AKIA[A-Z0-9]{{16}}$' THEN 1
              WHEN x.value RLIKE '^[0-9]+$' THEN 0 END""")
     rows = (candidates.select(F.explode("_matched").alias("m")).select("m.x", F.expr("int(m.valid)").alias("label"))
-            .unionByName(candidates.select(F.explode("_proposed").alias("x")).filter("x.kind = 'secret'")
+            .unionByName(candidates.select(F.explode("_proposed").alias("x")).filter("x.kind IN ('secret', 'card', 'ip')")
                          .select("x", sure.alias("label")).filter("label IS NOT NULL")))
     return (rows.select(*[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()], "label")
             .groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight")))
