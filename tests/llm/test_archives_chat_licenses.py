@@ -64,3 +64,16 @@ def test_license_notices_and_their_differences(spark, odd_docs, no_docs):
     assert (found[1].missing_words, found[1].other_words) == ("any", "a") and not found[0].missing_words
     assert texts[0][found[0].start:found[0].end] == "Licensed under the Apache License, Version 2.0"
     assert licenses.find_licenses(odd_docs).count() == licenses.find_licenses(no_docs).count() == 0
+
+
+def test_license_notices_anywhere_in_a_text():
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES)
+    prose = "The library reads tables and writes them again, and the copyright of each stays as it was. " * 5
+    mpl = licenses.TEMPLATES["MPL-2.0"].replace("terms of the", "terms\n * of the")
+    for name, notice in [("CC-BY-4.0", "Licensed under CC BY 4.0"), ("MIT", "Released under the MIT License"),
+                         ("MPL-2.0", mpl.rstrip("/."))]:
+        for text in (f"Copyright 2020 Jane Doe. {notice}.", f"{prose}{notice}.", f"{prose}{notice}. {prose}"):
+            (found,) = scanner.scan(text)
+            assert (found[0], text[found[4]:found[5]]) == (name, notice) and not found[2] + found[3]
+    both = scanner.scan("Licensed under CC BY 4.0. Released under the MIT License. Released under the MIT License.")
+    assert [notice[0] for notice in both] == ["CC-BY-4.0", "MIT", "MIT"]

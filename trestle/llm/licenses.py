@@ -1,10 +1,11 @@
 """License scans by conditional compression.
 
 A block of text that repeats a license notice compresses much better when the
-compressor already knows the notice.  Lines that speak of licensing open
-candidate blocks; each block is compressed alone and with every template as
-zstandard's raw dictionary, and templates are ranked by the size saved.  The
-best ones are confirmed by comparing words: the result names the words of the
+compressor already knows the notice.  Around each word that speaks of licensing
+lies a candidate block for every template, long enough for the notice to start
+or end there; it is compressed alone and with the template as zstandard's raw
+dictionary.  Templates that save on the block are confirmed by comparing words, which
+finds where the notice starts and ends: the result names the words of the
 template that the text lacks and the words it has instead, and a template with
 too many differences is turned down for the next.
 """
@@ -51,9 +52,13 @@ This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 Int
 CUE = re.compile(r"licen[sc]|copyright|permission is hereby|redistribution and use|free software", re.I)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
-#: Smallest share of its compressed size that a block must save, and of a template's words that it must hold.
+#: Smallest share of its compressed size that a notice must save, and of a template's words that it must hold.
+#: A block need save only half of that, since the other text in it packs now better, now worse.
 MIN_SAVED, MIN_WORDS = 0.3, 0.85
 
+#: Lower levels miss most of a short notice that starts in the middle of a block.
+LEVEL = 15
+
 FOUND = ("doc_id bigint, license string, saved double, missing_words string, other_words string, "
          "start bigint, end bigint")
 
@@ -61,49 +66,69 @@ FOUND = ("doc_id bigint, license string, saved double, missing_words string, oth
 class LicenseScanner:
     def __init__(self, templates: dict[str, str]):
         self.templates = []
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        self.plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
         for name, wordings in templates.items():
             for wording in wordings.split("\n\n"):
                 known = zstandard.ZstdCompressionDict(wording.lower().encode(), zstandard.DICT_TYPE_RAWCONTENT)
-                given = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False)
-                self.templates.append((name, len(wording), WORD.findall(wording.lower()), given))
-
-    def saved(self, block: str, given: zstandard.ZstdCompressor) -> float:
-        """Share of the block's compressed size that knowing the template saves."""
-        data = block.lower().encode()
-        return 1 - len(given.compress(data)) / len(self.plain.compress(data))
-
-    def compare(self, block: str, words: list[str]) -> tuple[list[str], list[str], int]:
-        """Words of the template that the block lacks, words in their place, and the end of the last shared word."""
+                given = zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False, write_dict_id=False)
+                alone = len(self.plain.compress(wording.lower().encode()))
+                self.templates.append((name, len(wording) + len(wording) // 4, WORD.findall(wording.lower()), given, alone))
+
+    def saved(self, text: str, given: zstandard.ZstdCompressor, alone: int = 0) -> float:
+        """What knowing the template saves, as a share of the compressed size of the text, or of ``alone`` bytes."""
+        data = text.lower().encode()
+        size = len(self.plain.compress(data))
+        return (size - len(given.compress(data))) / (alone or size)
+
+    def compare(self, block: str, words: list[str]) -> tuple[list[str], list[str], int, int]:
+        """Words of the template that the notice lacks, words in their place, and the notice's start and end.
+
+        The notice is the run of shared words with the fewest differences; words shared by chance before or
+        behind it stay out.
+        """
         places = list(WORD.finditer(block.lower()))
-        found = SequenceMatcher(None, words, [m[0] for m in places], autojunk=False).get_opcodes()
-        shared = [k for tag, _, _, low, high in found if tag == "equal" for k in range(low, high)]
-        missing = [w for tag, low, high, _, _ in found if tag != "equal" for w in words[low:high]]
-        other = [places[k][0] for tag, _, _, low, high in found if tag != "equal" for k in range(low, high)
-                 if shared and k < shared[-1]]
-        return missing, other, places[shared[-1]].end() if shared else 0
+        shared = SequenceMatcher(None, words, [m[0] for m in places], autojunk=False).get_matching_blocks()[:-1]
+        best, gain, first = (0, 0, 0), 0, 0
+        for k, run in enumerate(shared):
+            gap = run.b - shared[k - 1].b - shared[k - 1].size if k else 0
+            if gain <= gap:
+                gain, first = 0, k
+            else:
+                gain -= gap
+            gain += run.size
+            best = max(best, (gain, -first, k + 1))
+        notice = shared[-best[1]:best[2]]
+        if not notice:
+            return words, [], 0, 0
+        held = {k for run in notice for k in range(run.a, run.a + run.size)}
+        same = {k for run in notice for k in range(run.b, run.b + run.size)}
+        low, high = min(same), max(same)
+        return ([w for k, w in enumerate(words) if k not in held],
+                [places[k][0] for k in range(low, high) if k not in same], places[low].start(), places[high].end())
 
     def scan(self, text: str) -> list[tuple]:
         """``(license, saved, missing, other, start, end)`` of every notice in a text, without overlaps."""
-        found, at = [], 0
+        found, at, free = [], 0, 0
         while cue := CUE.search(text, at):
-            start = max(text.rfind("\n", 0, cue.start()) + 1, at)
-            blocks = [(text[start:start + size + size // 4], name, words, given)
-                      for name, size, words, given in self.templates]
-            ranked = sorted(((self.saved(block, given), len(words), name, block, words)
-                             for block, name, words, given in blocks), reverse=True)
             at = cue.end()
             confirmed = []
-            for saved, _, name, block, words in ranked:
-                if saved < MIN_SAVED:
-                    break
-                missing, other, end = self.compare(block, words)
-                if len(missing) + len(other) <= (1 - MIN_WORDS) * len(words):
-                    confirmed.append((len(missing) + len(other), -len(words), -saved, name, missing, other, end))
+            for name, reach, words, given, alone in self.templates:
+                start = max(cue.start() - reach, free)
+                block = text[start:cue.end() + reach]
+                if self.saved(block, given, alone) < MIN_SAVED / 2:
+                    continue
+                missing, other, low, high = self.compare(block, words)
+                differences = len(missing) + len(other)
+                if differences > (1 - MIN_WORDS) * len(words) or not (
+                        start + low < cue.end() and cue.start() < start + high):
+                    continue
+                saved = self.saved(block[low:high], given)
+                if saved >= MIN_SAVED:
+                    confirmed.append((differences, -len(words), -saved, name, missing, other, start + low, start + high))
             if confirmed:
-                _, _, saved, name, missing, other, end = min(confirmed)
-                found.append((name, -saved, " ".join(missing), " ".join(other), start, start + end))
-                at = max(at, start + end)
+                _, _, saved, name, missing, other, start, end = min(confirmed)
+                found.append((name, -saved, " ".join(missing), " ".join(other), start, end))
+                at = free = max(at, end)
         return found
 
 
