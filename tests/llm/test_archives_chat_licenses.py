@@ -77,3 +77,22 @@ def test_license_notices_anywhere_in_a_text():
             assert (found[0], text[found[4]:found[5]]) == (name, notice) and not found[2] + found[3]
     both = scanner.scan("Licensed under CC BY 4.0. Released under the MIT License. Released under the MIT License.")
     assert [notice[0] for notice in both] == ["CC-BY-4.0", "MIT", "MIT"]
+
+
+def test_similar_licenses_are_told_apart():
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES)
+
+    def names(text):
+        return [notice[0] for notice in scanner.scan(f"Made here.\n{text}\nThe end of it.")]
+
+    for name, wordings in licenses.TEMPLATES.items():
+        for wording in wordings.split("\n\n"):
+            assert names(wording) == [name], wording
+    gpl = licenses.TEMPLATES["GPL-3.0"].split("\n\n")[1]
+    assert names(gpl.replace("General", "Special Affero General")) == ["AGPL-3.0"]
+    assert names(gpl.replace("version 3", "version 4")) == []
+    three = licenses.TEMPLATES["BSD-3-Clause"].split("\n\n")[1]
+    assert names(three.replace("the copyright holder nor", "Jane Doe and Sons Limited nor")) == ["BSD-3-Clause"]
+    assert names(three.replace(licenses.BSD_NAMES, "").replace("Redistributions", "* Redistributions")) == ["BSD-2-Clause"]
+    assert names("// SPDX-License-Identifier: MIT") == ["MIT"]
+    assert names("SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Zlib */") == ["GPL-2.0", "Zlib"]
