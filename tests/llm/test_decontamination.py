@@ -45,3 +45,16 @@ def test_question_without_its_answer_is_no_leak(spark):
     question = items.first().question
     docs = spark.createDataFrame([(1, question), (2, f"{question} {items.first().answer}")], "doc_id long, text string")
     assert [r.doc_id for r in d.find_leaks(docs, items).collect()] == [2]
+
+
+def test_a_copy_is_found_beside_passages_with_the_same_words():
+    pick = random.Random(5)
+    index = d.ItemIndex([(k, *d.cut_item(text)) for k, text in ITEMS])
+    for k in (3, 40, 77):
+        words = d.words_of(ITEMS[k][1])
+        mixed = " ".join(pick.sample(words, len(words)))
+        gap = " ".join(["zzz"] * 400)
+        for text in (f"{ITEMS[k][1]} {gap} {mixed}", f"{mixed} {gap} {ITEMS[k][1]}"):
+            (leak,) = [leak for leak in index.leaks(text) if leak[0] == k]
+            assert leak[2:4] == (1.0, 1.0) and text[leak[4]:leak[5]] == ITEMS[k][1].rstrip(".")
+        assert not [leak for leak in index.leaks(f"{mixed} {gap} {mixed}") if leak[0] == k]

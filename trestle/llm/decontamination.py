@@ -7,7 +7,9 @@ the largest weight of each of the passage's words, then by the largest weight
 within the item's block, and only items that can still reach the threshold are
 scored.  Weights are divided by what the item scores against itself, so one
 threshold suits short and long items.  A retrieved item counts as leaked when
-both its question and its answer overlap the text around the passage.
+both its question and its answer overlap the text around one of the passages that
+retrieve it.  The score ignores the order of words, so every such passage is
+checked, the best first, until one holds the item.
 
 Passages overlap by half, so that an item lies whole in one of them; items
 longer than half a passage are indexed in parts.
@@ -156,6 +158,19 @@ class ItemIndex:
             if self.block_tops[known].sum(axis=0).max() >= MIN_SCORE - ROUNDING:
                 yield int(k) * half, known[known > 0].tolist()
 
+    def overlap(self, item: int, words: list[str], start: int) -> tuple[list[float], list[int]]:
+        """Shares of the item's question and answer in the text around a passage, and the places of shared words."""
+        _, *sides, length = self.items[item]
+        first = max(0, start - length)
+        around = words[first:start + PASSAGE_WORDS + length]
+        overlaps, shared = [], []
+        for n, wanted in sides:
+            places = [k for k, shingle in enumerate(shingles(around, n)) if shingle in wanted]
+            overlaps.append(len({tuple(around[k:k + n]) for k in places}) / len(wanted) if wanted else 1.0)
+            if n > 1:
+                shared += [first + k + step for k in places for step in (0, n - 1)]
+        return overlaps, shared or [start, min(start + PASSAGE_WORDS, len(words)) - 1]
+
     def leaks(self, text: str) -> list[tuple]:
         """``(item_id, score, question overlap, answer overlap, start, end)`` of every leaked item.
 
@@ -163,26 +178,19 @@ class ItemIndex:
         """
         words = words_of(text)
         numbers = np.fromiter(map(partial(self.numbers.get), words, [0] * len(words)), np.int64, len(words))
-        best: dict[int, tuple[float, int]] = {}
+        passages = defaultdict(dict)
         for start, known in self.passages(numbers) if words else ():
             for unit, score in self.retrieve(known).items():
-                item = self.item_of[unit]
-                best[item] = max(best.get(item, (0.0, 0)), (score, start))
+                at = passages[self.item_of[unit]]
+                at[start] = max(at.get(start, 0.0), score)
         leaked, spans = [], None
-        for item, (score, start) in sorted(best.items()):
-            item_id, *sides, length = self.items[item]
-            first = max(0, start - length)
-            around = words[first:start + PASSAGE_WORDS + length]
-            overlaps, shared = [], []
-            for n, wanted in sides:
-                places = [k for k, shingle in enumerate(shingles(around, n)) if shingle in wanted]
-                overlaps.append(len({tuple(around[k:k + n]) for k in places}) / len(wanted) if wanted else 1.0)
-                if n > 1:
-                    shared += [first + k + step for k in places for step in (0, n - 1)]
-            if min(overlaps) >= MIN_OVERLAP:
-                spans = spans or [m.span() for m in WORD.finditer(text.lower())]
-                shared = shared or [start, min(start + PASSAGE_WORDS, len(words)) - 1]
-                leaked.append((item_id, score, *overlaps, spans[min(shared)][0], spans[max(shared)][1]))
+        for item, at in sorted(passages.items()):
+            for score, start in sorted(((score, start) for start, score in at.items()), reverse=True):
+                overlaps, shared = self.overlap(item, words, start)
+                if min(overlaps) >= MIN_OVERLAP:
+                    spans = spans or [m.span() for m in WORD.finditer(text.lower())]
+                    leaked.append((self.items[item][0], score, *overlaps, spans[min(shared)][0], spans[max(shared)][1]))
+                    break
         return leaked
 
 
