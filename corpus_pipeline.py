@@ -21,7 +21,7 @@ from trestle.session import new_work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language (null texts and texts without letters)."""
+    """Drop documents in no language (null texts and texts without letters), and name the language where none is given."""
     return drop_unknown_language(docs, docs)
 
 

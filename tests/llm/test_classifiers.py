@@ -47,3 +47,11 @@ def test_junk_is_dropped_and_good_documents_stay(spark, sf):
     kept = {r.good: r.kept for r in found.groupBy((F.col("quality") == 1).alias("good"))
             .agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert kept[True] > 0.98 and kept[False] < 0.4
+
+
+def test_missing_languages_are_filled_in(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet").filter("lang IS NOT NULL AND length(text) > 500")
+    blank = docs.withColumn("lang", F.when(~language_id.held_out(), F.col("lang")))
+    named = language_id.drop_unknown_language(blank, blank).select("doc_id", F.col("lang").alias("named"))
+    rows = named.join(docs, "doc_id").select("named", "lang").collect()
+    assert rows and sum(r.named == r.lang for r in rows) > 0.98 * len(rows)

@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trestle.llm.batches import keep_rows, keyed_texts, slices
+from trestle.llm.batches import keyed_texts, slices
 
 UNKNOWN = "und"
 BLOCK_CHARS, NGRAM_CHARS, BUCKET_BITS = 1024, 4, 12
@@ -155,16 +156,27 @@ def predict_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id
     return keyed_texts(docs, id_col, text_col).mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
-def drop_unknown_language(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:
+def drop_unknown_language(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
+                          lang_col: str = "lang") -> DataFrame:
     """The documents whose text is in some language, with all their columns.
 
-    Without labelled rows there is no language to recognise, and only texts
-    without letters go.
+    Where ``lang_col`` is null it gets the predicted language.  Without
+    labelled rows there is no language to recognise: only texts without
+    letters go, and nulls stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fit_classifier(labelled))
-    return keep_rows(docs, text_col, lambda texts: [
-        language != UNKNOWN for language in predictions(shared.value, texts)[0]] if shared.value
-        else [bool(LETTER.search(text)) for text in texts])
+
+    def recognise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text_col):
+            texts = [text or "" for text in part.column(text_col).to_pylist()]
+            if shared.value:
+                given = part.column(lang_col)
+                found = pa.array(predictions(shared.value, texts)[0], given.type)
+                place = part.schema.get_field_index(lang_col)
+                part = part.set_column(place, part.schema.field(place), pc.coalesce(given, found))
+            yield part.filter(pa.array([bool(LETTER.search(text)) for text in texts], pa.bool_()))
+
+    return docs.mapInArrow(recognise, docs.schema)
 
 
 def held_out(id_col: str = "doc_id"):
