@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from trestle.llm import language_id, quality
@@ -55,3 +56,13 @@ def test_missing_languages_are_filled_in(spark, sf):
     named = language_id.drop_unknown_language(blank, blank).select("doc_id", F.col("lang").alias("named"))
     rows = named.join(docs, "doc_id").select("named", "lang").collect()
     assert rows and sum(r.named == r.lang for r in rows) > 0.98 * len(rows)
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(104_000).selectExpr("id AS doc_id", "concat('w', id) AS text").filter(quality._in_model())
+    size = 1 << quality.BUCKET_BITS
+    grams = [quality.hashed_ngrams(*quality._word_numbers(row.text)) for row in docs.collect()]
+    counts = np.bincount(np.concatenate(grams), minlength=size)
+    share = (counts + 1) / (counts.sum() + size)
+    assert len(grams) > 50_000
+    assert np.allclose(quality.log_ratios(docs, docs), np.log((counts + size * share) / (counts.sum() + size) / share))

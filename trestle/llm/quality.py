@@ -7,9 +7,7 @@ whose score lies below a threshold are dropped; the threshold is the score that
 all but a small share of held-out trusted documents reach, the same for every
 document and every run.
 
-Raw-corpus counts, scores and the threshold cover all documents.  Only the
-trusted model may stop at a bounded number of labelled documents
-(``max_trusted``), so that its list of ids can be sent to every task.
+Both counts, scores and the threshold cover all documents.
 """
 
 from __future__ import annotations
@@ -28,8 +26,6 @@ from trestle.session import new_work_dir
 #: Hash buckets of the multinomials, as a power of two, and the longest n-gram in words.
 BUCKET_BITS, NGRAM_WORDS = 16, 2
 
-MAX_TRUSTED = 50_000
-
 #: Share of held-out trusted documents that may score below the threshold.
 TRUSTED_LOSS = 0.002
 
@@ -86,18 +82,20 @@ def _in_model(id_col: str = "doc_id"):
     return F.pmod(F.xxhash64(id_col), F.lit(2)) == 0
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log of trusted over raw probability for every bucket.
 
-    ``docs`` has ``doc_id, text``; ``trusted`` has the ids of good documents,
-    of which at most ``max_trusted`` (the smallest hashes) are used.  Each task
-    sums its own documents, and Spark adds up one row per task and bucket.
+    ``docs`` has ``doc_id, text``; ``trusted`` has the ids of good documents.
+    Only documents whose id may be in the trusted model are joined with them.
+    Each task sums its own documents, and Spark adds up one row per task and bucket.
     Bucket probabilities of the trusted model are drawn towards the raw corpus
     by as many pseudo-counts as there are buckets.
     """
     size = 1 << BUCKET_BITS
-    chosen = (trusted.filter(_in_model()).select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("good", F.lit(True)))
+    chosen = trusted.filter(_in_model()).select("doc_id").distinct().withColumn("good", F.lit(True))
+    joined = F.col("doc_id").isNotNull() & _in_model()
+    marked = (docs.filter(joined).join(chosen, "doc_id", "left").select("text", "good")
+              .unionByName(docs.filter(~joined).select("text", F.lit(False).alias("good"))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, good = np.zeros(size, np.int64), np.zeros(size, np.int64)
@@ -110,8 +108,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUST
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "good": good[seen]})
 
-    sums = (docs.join(F.broadcast(chosen), "doc_id", "left").select("text", "good")
-            .mapInArrow(count, "bucket bigint, raw bigint, good bigint")
+    sums = (marked.mapInArrow(count, "bucket bigint, raw bigint, good bigint")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))).toPandas()
     raw, good = np.zeros(size), np.zeros(size)
     raw[sums.bucket], good[sums.bucket] = sums.raw, sums.good
@@ -153,8 +150,7 @@ def score_threshold(scored: DataFrame, trusted: DataFrame, loss: float = TRUSTED
     return float(allowed.max() * SCORE_STEP) if len(allowed) else float("-inf")
 
 
-def quality_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     max_trusted: int = MAX_TRUSTED) -> DataFrame:
+def quality_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts, ``base_failed``, ``kept`` and ``score`` for every row of ``docs``.
 
     ``trusted`` names good documents by ``doc_id``.  Null and empty texts have
@@ -164,7 +160,7 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     """
     texts = keyed_texts(docs, id_col, text_col)
     path = new_work_dir(docs.sparkSession, "quality")
-    score_documents(texts, log_ratios(texts, trusted, max_trusted)).write.parquet(path)
+    score_documents(texts, log_ratios(texts, trusted)).write.parquet(path)
     scored = docs.sparkSession.read.parquet(path)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     threshold = score_threshold(scored, trusted)
