@@ -63,7 +63,7 @@ def test_counts_and_base_scores_equal_plain_counting(spark):
     total, distinct = counts.total(), len(counts)
     expected = sorted((k, len(tokens(text)), sum(t in counts for t in tokens(text)), total,
                        round(sum(log10((counts[t] + 1) / (total + distinct + 1)) for t in tokens(text)), 6)) for k, text in texts)
-    for vocabulary, clustered in ((1 << 17, 2048), (40, 20)):
+    for vocabulary, clustered in ((1 << 16, 1024), (40, 20)):
         found = c.score_texts(docs, F.expr("doc_id % 3 = 0 OR doc_id = 301"), classes=4, clustered=clustered, vocabulary=vocabulary).collect()
         assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
         held = [r for r in found if r.held_out and r.doc_id < 300 and r.n_tokens > 10]

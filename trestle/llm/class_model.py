@@ -35,10 +35,10 @@ from trestle.session import new_work_dir
 WORD_BYTES = byte_table(b"\t\n\x0b\x0c\r ")
 
 #: Most words that are sent to every task, and the count that a word needs to be among them.
-VOCABULARY, MIN_COUNT = 1 << 17, 5
+VOCABULARY, MIN_COUNT = 1 << 16, 5
 
 #: Learned classes, the words that exchange clustering moves, and how often it goes through them at most.
-CLASSES, CLUSTERED, ROUNDS = 64, 2048, 12
+CLASSES, CLUSTERED, ROUNDS = 64, 1024, 12
 
 #: Longer words are known by a digest, which bounds what a vocabulary weighs.
 LONGEST_WORD = 64
@@ -154,14 +154,15 @@ def class_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, itself
     ``pairs`` counts class pairs without the word, ``after`` and ``before`` the
     classes on its right and left, ``itself`` how often it follows itself.
     """
-    rows, columns, own = pairs[:classes], pairs[:, :classes].T, np.arange(classes)
-    gain_rows = _xlogx(rows + after) - _xlogx(rows)
-    gain_columns = _xlogx(columns + before) - _xlogx(columns)
-    both = pairs[own, own]
-    gain = gain_rows.sum(1) - gain_rows[own, own] + gain_columns.sum(1) - gain_columns[own, own]
-    gain += _xlogx(both + after[:classes] + before[:classes] + itself) - _xlogx(both)
+    gain = np.zeros(classes)
+    for rows, around in ((pairs[:classes], after), (pairs[:, :classes].T, before)):
+        met = np.flatnonzero(around)
+        gain += (_xlogx(rows[:, met] + around[met]) - _xlogx(rows[:, met])).sum(1)
+    # Of the pairs within a class, both sides change at once.
+    own, right, left = pairs.diagonal()[:classes], after[:classes], before[:classes]
+    gain += _xlogx(own + right + left + itself) - _xlogx(own + right) - _xlogx(own + left) + _xlogx(own)
     word = after.sum() + itself
-    for size in (rows.sum(1) + before[:classes], columns.sum(1) + after[:classes]):
+    for size in (pairs[:classes].sum(1) + left, pairs[:, :classes].sum(0) + right):
         gain -= _xlogx(size + word) - _xlogx(size)
     return gain
 
