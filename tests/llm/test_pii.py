@@ -1,4 +1,5 @@
 import re
+from time import time
 
 from trestle.llm import pii
 
@@ -59,3 +60,20 @@ def test_redaction_keeps_columns_and_replaces_spans(spark, odd_docs, no_docs):
     assert {r.doc_id: r.text for r in pii.redact(docs).collect()} == {1: "to [EMAIL], now", 2: "none", 3: None}
     assert pii.redact(odd_docs).columns == odd_docs.columns and pii.redact(odd_docs).count() == odd_docs.count()
     assert pii.redact(no_docs).count() == 0
+
+
+def test_texts_of_very_many_matches_take_time_in_proportion(spark):
+    """No match may copy all before it: 100,000 short numbers would then take half an hour."""
+    texts = ["12," * 100_000, "a@b.cd " * 5_000 + "é x@y.zz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time()
+    found = {r.doc_id: r for r in pii.find_personal_data(docs).collect()}
+    assert (found[0].base, found[0].n_card, found[1].n_email) == ("", 0, 5_001)
+    assert found[1].base == by_hand(texts[1])
+    assert pii.redact(docs).filter("doc_id = 1").first().text == "[EMAIL] " * 5_000 + "é [EMAIL]"
+    assert time() - start < 120
+
+
+def test_redaction_of_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([("mail a@b.cd", "x", "y", "z")], "text string, _text string, _card string, row string")
+    assert [tuple(r) for r in pii.redact(docs).collect()] == [("mail [EMAIL]", "x", "y", "z")]

@@ -95,23 +95,44 @@ TREES, DEPTH, MIN_PRECISION = 8, 3, 0.95
 
 NO_SPANS = "CAST(array() AS array<struct<start:int,end:int,kind:string,value:string,before:string>>)"
 
+#: Elements that are added up at a time.
+CHUNK = 64
+
+
+def let(name: str, value: str, sql: str) -> str:
+    """``sql``, in which ``name`` stands for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {sql})[0]"
+
+
+def with_places(parts: str, step: str, found: str) -> str:
+    """SQL for ``found``, computed for every element ``x`` of an array with the place ``at`` before it.
+
+    ``step`` is the place behind ``x``.  An array of places that grew with every element
+    would be copied each time, so chunks are added up apart: the time stays in
+    proportion to the number of elements.
+    """
+    # A slice costs as much as the whole array, so large chunks are cut first and small ones from them.
+    cut = "transform(sequence(0, greatest(size({0}) - 1, 0) div {1}), {2} -> {3})"
+    small = cut.format("q", CHUNK, "c", f"slice(q, int(c) * {CHUNK} + 1, {CHUNK})")
+    chunks = f"flatten({cut.format('p', CHUNK ** 2, 'b', let('q', f'slice(p, int(b) * {CHUNK ** 2} + 1, {CHUNK ** 2})', small))})"
+    behind = f"aggregate(chunk, past.at, (at, x) -> int({step}))"
+    inside = (f"aggregate(chunk, named_struct('at', past.at, 'places', CAST(array() AS array<int>)), (done, x) -> named_struct("
+              f"'at', {let('at', 'done.at', f'int({step})')}, 'places', concat(done.places, array(done.at))), done -> done.places)")
+    places = (f"aggregate({chunks}, named_struct('at', 0, 'places', CAST(array() AS array<array<int>>)), (past, chunk) -> named_struct("
+              f"'at', {behind}, 'places', concat(past.places, array({inside}))), past -> flatten(past.places))")
+    return let("p", parts, f"zip_with(p, {places}, (x, at) -> {found})")
+
 
 def matches(text: str, pattern: str, kind: str, needs: str) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` in column ``text``, with their places.
 
     A text's matches and the pieces between them, added up, give the places.
     """
-    return F.expr(f"""
-        IF({text} RLIKE r'{needs}', aggregate(
-            zip_with(regexp_extract_all({text}, r'{pattern}', 0), split({text}, r'{pattern}'),
-                     (value, gap) -> named_struct('value', value, 'gap', gap)),
-            named_struct('at', 0, 'spans', {NO_SPANS}),
-            (found, x) -> IF(x.value IS NULL, found, named_struct(
-                'at', found.at + length(x.gap) + length(x.value),
-                'spans', concat(found.spans, array(named_struct(
-                    'start', found.at + length(x.gap), 'end', found.at + length(x.gap) + length(x.value),
-                    'kind', '{kind}', 'value', x.value, 'before', right(x.gap, 24)))))),
-            found -> found.spans), {NO_SPANS})""")
+    parts = (f"filter(zip_with(regexp_extract_all({text}, r'{pattern}', 0), split({text}, r'{pattern}'), "
+             "(value, gap) -> named_struct('value', value, 'gap', gap)), x -> x.value IS NOT NULL)")
+    end = "at + length(x.gap) + length(x.value)"
+    span = f"named_struct('start', at + length(x.gap), 'end', {end}, 'kind', '{kind}', 'value', x.value, 'before', right(x.gap, 24))"
+    return F.expr(f"IF({text} RLIKE r'{needs}', {with_places(parts, end, span)}, {NO_SPANS})")
 
 
 def matches_inside(found: str, kind: str) -> Column:
@@ -120,22 +141,13 @@ def matches_inside(found: str, kind: str) -> Column:
     Digit groups are parted by one character, so their lengths give the places.
     """
     rest, patterns = INSIDE[kind]
-    values = ", ".join(f"named_struct('value', regexp_extract(part.rest, r'{pattern}', 0))" for pattern in patterns)
-    return F.expr(f"""
-        flatten(transform({found}, whole -> aggregate(
-            zip_with(regexp_extract_all(whole.value, '[0-9]+', 0),
-                     regexp_extract_all(whole.value, r'(?<![0-9])(?=({rest}))', 1),
-                     (digits, rest) -> named_struct('digits', digits, 'rest', rest)),
-            named_struct('at', 0, 'spans', {NO_SPANS}),
-            (done, part) -> named_struct(
-                'at', done.at + length(part.digits) + 1,
-                'spans', concat(done.spans, transform(
-                    filter(array({values}), x -> x.value != '' AND {VALID[kind]}),
-                    x -> named_struct(
-                        'start', whole.start + done.at, 'end', whole.start + done.at + length(x.value),
-                        'kind', '{kind}', 'value', x.value,
-                        'before', right(concat(whole.before, left(whole.value, done.at)), 24))))),
-            done -> done.spans)))""")
+    values = ", ".join(f"named_struct('value', regexp_extract(x.rest, r'{pattern}', 0))" for pattern in patterns)
+    parts = (f"zip_with(regexp_extract_all(whole.value, '[0-9]+', 0), regexp_extract_all(whole.value, r'(?<![0-9])(?=({rest}))', 1), "
+             "(digits, rest) -> named_struct('digits', digits, 'rest', rest))")
+    valid = f"filter(array({values}), x -> x.value != '' AND {VALID[kind]})"
+    spans = (f"transform({valid}, y -> named_struct('start', whole.start + at, 'end', whole.start + at + length(y.value), "
+             f"'kind', '{kind}', 'value', y.value, 'before', right(concat(whole.before, left(whole.value, at)), 24)))")
+    return F.expr(f"flatten(transform({found}, whole -> flatten({with_places(parts, 'at + length(x.digits) + 1', spans)})))")
 
 
 def with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
@@ -252,15 +264,13 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     All columns stay; null texts stay null.
     """
-    redacted = F.expr(f"""aggregate(_spans, named_struct('at', 0, 'text', ''),
-        (done, x) -> named_struct(
-            'at', greatest(done.at, x.end),
-            'text', IF(x.start < done.at, done.text, concat(
-                done.text, substring({text_col}, done.at + 1, x.start - done.at), '[', upper(x.kind), ']'))),
-        done -> concat(done.text, substring({text_col}, done.at + 1)))""")
-    found = with_spans(docs, text_col)
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, redacted).otherwise(F.col(text_col))).select(
-        *docs.columns)
+    pieces = ("IF(x.start < at, array(), array(substring(text, at + 1, x.start - at), concat('[', upper(x.kind), ']')))")
+    redacted = F.expr(f"""concat(array_join(flatten({with_places("_spans", "greatest(at, x.end)", pieces)}), ''),
+                          substring(text, array_max(_spans.end) + 1))""")
+    found = with_spans(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
+    changed = F.when(F.size("_spans") > 0, redacted).otherwise(F.col("text"))
+    return found.withColumn("redacted", changed).select(
+        *[F.col("redacted").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark, tables_dir: str) -> DataFrame:
