@@ -58,7 +58,7 @@ def test_missing_languages_are_filled_in(spark, sf):
     assert rows and sum(r.named == r.lang for r in rows) > 0.98 * len(rows)
 
 
-def test_every_trusted_document_counts(spark):
+def test_every_trusted_document_counts(spark, monkeypatch):
     docs = spark.range(104_000).selectExpr("id AS doc_id", "concat('w', id) AS text").filter(quality._in_model())
     size = 1 << quality.BUCKET_BITS
     grams = [quality.hashed_ngrams(*quality._word_numbers(row.text)) for row in docs.collect()]
@@ -66,3 +66,8 @@ def test_every_trusted_document_counts(spark):
     share = (counts + 1) / (counts.sum() + size)
     assert len(grams) > 50_000
     assert np.allclose(quality.log_ratios(docs, docs), np.log((counts + size * share) / (counts.sum() + size) / share))
+    monkeypatch.setattr(quality, "TRUSTED_IDS", 20_000)
+    good = docs.filter("doc_id % 3 = 0")
+    in_passes = quality.log_ratios(docs, good)
+    monkeypatch.undo()
+    assert np.array_equal(in_passes, quality.log_ratios(docs, good))

@@ -13,6 +13,7 @@ Both counts, scores and the threshold cover all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -32,6 +33,9 @@ TRUSTED_LOSS = 0.002
 #: Scores are compared in steps of this size when the threshold is sought.
 SCORE_STEP = 0.001
 
+#: Ids of trusted documents sent to every task in one pass over the documents.
+TRUSTED_IDS = 4_000_000
+
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
 WHITE_SPACE, SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
@@ -86,29 +90,40 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log of trusted over raw probability for every bucket.
 
     ``docs`` has ``doc_id, text``; ``trusted`` has the ids of good documents.
-    Only documents whose id may be in the trusted model are joined with them.
-    Each task sums its own documents, and Spark adds up one row per task and bucket.
+    These are sent to the tasks, so no text is shuffled; more than
+    ``TRUSTED_IDS`` of them take further passes over the documents.  Each task sums
+    its own documents, and Spark adds up one row per task and bucket.
     Bucket probabilities of the trusted model are drawn towards the raw corpus
     by as many pseudo-counts as there are buckets.
     """
-    size = 1 << BUCKET_BITS
-    chosen = trusted.filter(_in_model()).select("doc_id").distinct().withColumn("good", F.lit(True))
-    joined = F.col("doc_id").isNotNull() & _in_model()
-    marked = (docs.filter(joined).join(chosen, "doc_id", "left").select("text", "good")
-              .unionByName(docs.filter(~joined).select("text", F.lit(False).alias("good"))))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, good = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        for part in slices(batches, "text"):
-            for text, is_good in zip(part.column("text").to_pylist(), part.column("good").to_pylist()):
-                grams = np.bincount(hashed_ngrams(*_word_numbers(text)), minlength=size)
-                raw += grams
-                if is_good:
-                    good += grams
-        seen = np.flatnonzero(raw)
-        yield pa.record_batch({"bucket": seen, "raw": raw[seen], "good": good[seen]})
-
-    sums = (marked.mapInArrow(count, "bucket bigint, raw bigint, good bigint")
+    size, spark = 1 << BUCKET_BITS, docs.sparkSession
+    chosen = trusted.filter(_in_model()).select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct()
+    passes = max(1, -(-chosen.count() // TRUSTED_IDS))
+
+    def count_with(ids, all_count: bool):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, raw, good = ids.value, np.zeros(size, np.int64), np.zeros(size, np.int64)
+            for part in slices(batches, "text"):
+                numbers = part.column("doc_id").cast(pa.int64())
+                places = np.searchsorted(known, numbers.fill_null(0).to_numpy())
+                trusted = (np.append(known, 0)[places] == numbers.fill_null(0).to_numpy()) & (places < len(known))
+                trusted &= numbers.is_valid().to_numpy(zero_copy_only=False)
+                for text, is_good in zip(part.column("text").to_pylist(), trusted.tolist()):
+                    if all_count or is_good:
+                        grams = np.bincount(hashed_ngrams(*_word_numbers(text)), minlength=size)
+                        raw += grams
+                        if is_good:
+                            good += grams
+            seen = np.flatnonzero(raw)
+            yield pa.record_batch({"bucket": seen, "raw": raw[seen] * all_count, "good": good[seen]})
+        return count
+
+    counted = []
+    for number in range(passes):
+        ids = chosen.filter(F.pmod(F.hash("doc_id"), F.lit(passes)) == number).toPandas().doc_id.to_numpy(np.int64)
+        counted.append(docs.mapInArrow(count_with(spark.sparkContext.broadcast(np.sort(ids)), number == 0),
+                                       "bucket bigint, raw bigint, good bigint"))
+    sums = (reduce(DataFrame.unionByName, counted)
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))).toPandas()
     raw, good = np.zeros(size), np.zeros(size)
     raw[sums.bucket], good[sums.bucket] = sums.raw, sums.good
