@@ -44,7 +44,7 @@ CLASSES, CLUSTERED, ROUNDS = 64, 1024, 12
 LONGEST_WORD = 64
 
 #: Text counted at once, and tokens handled at once.
-COUNTED_BYTES, BLOCK_TOKENS = 16 << 20, 1 << 20
+COUNTED_BYTES, BLOCK_TOKENS = 8 << 20, 1 << 19
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
