@@ -62,3 +62,18 @@ def test_a_contact_that_many_share_makes_few_links(spark, tmp_tables):
 def test_merged_customers_match_sql(spark, sf, odd):
     for tables in (sf, odd):
         assert_same_rows(C.merge_duplicate_customers(spark, tables), duck_rows(C.MERGE_DUPLICATE_CUSTOMERS_SQL, tables))
+
+
+def test_briefing_counts_the_start_but_not_the_end_of_a_period(spark, tmp_tables):
+    """Made-up visits of one customer: exactly 90 days before, one microsecond earlier, at the same time, and after."""
+    at, day = dt.datetime(2024, 6, 1, 19), dt.timedelta(days=1)
+    times = {1: at, 2: at - 90 * day, 3: at - 90 * day - dt.timedelta(microseconds=1), 4: at, 5: at + day}
+    spark.createDataFrame([(k, 1, t, 2, "BOOKED", DAY) for k, t in times.items()], TABLES["reservations"].schema).write.parquet(f"{tmp_tables}/reservations.parquet")
+    utc = at.replace(tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(1, 1, None, "PAID", 0, utc - day), (2, 1, None, "PAID", 0, utc), (3, 2, None, "PAID", 0, utc - day)],
+                          TABLES["dine_orders"].schema).write.parquet(f"{tmp_tables}/dine_orders.parquet")
+    spark.createDataFrame([(1, 1, 1, 3, 100), (1, 1, 1, 3, 100), (2, 1, 1, 1, None), (3, 2, 1, 1, 7)],
+                          TABLES["order_items"].schema).write.parquet(f"{tmp_tables}/order_items.parquet")
+    found = {r.id: tuple(r)[2:] for r in C.guest_briefing(spark, tmp_tables).collect()}
+    assert found[1] == found[4] == (1, 1, 300, at - day)
+    assert found[5] == (2, 2, 307, at) and found[3] == (0, 0, 0, None) and found[2] == (1, 0, 0, times[3])

@@ -5,13 +5,16 @@ import pytest
 from tests.oracle import assert_same_rows, duck_rows
 from trestle.plans import changes as CH
 from trestle.plans import checks as K
+from trestle.plans import customers as CU
 from trestle.plans import documents as P
 from trestle.plans import foreign_keys as FK
+from trestle.plans import listing_history as H
 from trestle.plans import loading as L
 from trestle.plans import maintenance as M
 from trestle.plans import real_estate as E
 from trestle.plans import restaurant as R
 from trestle.plans import student_portal as S
+from trestle.plans import student_records as SR
 
 
 @pytest.mark.parametrize("fn,sql", [
@@ -63,6 +66,12 @@ from trestle.plans import student_portal as S
     (E.merge_listing_batch, E.MERGE_LISTING_BATCH_SQL),
     (E.comparable_sales, E.COMPARABLE_SALES_SQL),
     (P.listing_leads, P.LISTING_LEADS_SQL),
+    (H.listing_history, H.LISTING_HISTORY_SQL),
+    (H.monthly_market_report, H.MONTHLY_MARKET_REPORT_SQL),
+    (CU.guest_briefing, CU.GUEST_BRIEFING_SQL),
+    (SR.student_transcripts, SR.STUDENT_TRANSCRIPTS_SQL),
+    (SR.admit_students, SR.ADMIT_STUDENTS_SQL),
+    (SR.section_waitlists, SR.SECTION_WAITLISTS_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_sql_statement(spark, request, which, fn, sql):

@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_same_rows, duck_rows
 from trestle.plans import documents as P
 from trestle.plans import maintenance as M
 from trestle.plans import restaurant as R
 from trestle.sources.readers import read_table
+from trestle.streaming.customer_totals import CUSTOMER_TOTALS_SQL, customer_totals, start_customer_stream
 from trestle.streaming.documents import loaded_verdicts, start_document_stream
 from trestle.streaming.revenue import current_revenue, start_revenue_stream
 from trestle.streaming.subtotals import current_orders, start_subtotal_stream
@@ -61,3 +63,19 @@ def test_document_stream_restart_equals_batch_load(spark, sf, tmp_path):
     got = verdict_rows(loaded_verdicts(spark, out))
     want = verdict_rows(P.load_estate_documents(spark, sf, str(tmp_path / "batch")))
     assert got == want
+
+
+def test_customer_totals_do_not_depend_on_what_arrives_first(spark, sf, tmp_path):
+    orders, lines = read_table(spark, sf, "dine_orders"), read_table(spark, sf, "order_items")
+    expected = duck_rows(CUSTOMER_TOTALS_SQL, sf)
+    last = orders.agg(F.max("id")).first()[0] + 1
+    for first in ("lines", "orders"):
+        folder = tmp_path / first
+        at = [str(folder / name) for name in ("orders", "lines", "out", "progress")]
+        land(orders, at[0], "id", 0, 0 if first == "lines" else last)
+        land(lines, at[1], "order_id", 0, last // 2 if first == "lines" else 0)
+        start_customer_stream(spark, *at).awaitTermination()
+        land(orders, at[0], "id", 0, last)  # arrives a second time where orders came first
+        land(lines, at[1], "order_id", 0, 10 * last)
+        start_customer_stream(spark, *at).awaitTermination()
+        assert_same_rows(customer_totals(spark, at[2]), expected)

@@ -167,15 +167,25 @@ def collection_rules(spec: CollectionSpec) -> list[tuple[str, str, Column]]:
 
 
 def parsed_documents(raw: DataFrame) -> DataFrame:
-    """(doc_seq, collection, body, v, is_object): each body parsed exactly once.
+    """(doc_seq, collection, body, digest, doc_id, v, is_object): each body parsed exactly once.
 
-    Whether the body is an object is read from its first non-blank
-    character once parsing succeeded, which avoids describing the schema of
-    every (possibly very long) document.
+    The parsed body comes out of an ``explode`` of one element.  Filters on it stay
+    above that step; below it, Spark would parse the body once more for them.
+    Whether the body is an object is read from its first non-blank character
+    once parsing succeeded, which avoids describing the schema of every
+    (possibly very long) document.
     """
-    v = J.parse("body")
-    return raw.select("doc_seq", "collection", "body", v.alias("v"),
-                      (v.isNotNull() & F.col("body").rlike(r"^\s*\{")).alias("is_object"))
+    return raw.select(
+        "doc_seq", "collection", "body", content_digest().alias("digest"), J.document_id("collection", "body").alias("doc_id"),
+        F.explode(F.array(J.parse("body"))).alias("v")).withColumn(
+        "is_object", F.col("v").isNotNull() & F.col("body").rlike(r"^\s*\{"))
+
+
+def store_parsed(raw: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the parsed documents by collection and read them back, so that no later step parses or reads others' bodies."""
+    parsed = parsed_documents(raw)
+    parsed.write.mode(mode).partitionBy("collection").parquet(path)
+    return raw.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def violations(parsed: DataFrame, rules: tuple[str, ...] = VALIDATION_RULES) -> DataFrame:
@@ -219,11 +229,10 @@ def first_copies(parsed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     ``seen`` holds digests (column ``digest``) of documents loaded earlier,
     whose later copies are therefore not first copies either.
     """
-    keyed = parsed if "digest" in parsed.columns else parsed.withColumn("digest", content_digest())
-    first = keyed.groupBy("digest").agg(F.min("doc_seq").alias("doc_seq"))
+    first = parsed.groupBy("digest").agg(F.min("doc_seq").alias("doc_seq"))
     if seen is not None:
         first = first.join(seen.select("digest"), "digest", "left_anti")
-    return keyed.join(first, ["digest", "doc_seq"], "left_semi")
+    return parsed.join(first, ["digest", "doc_seq"], "left_semi")
 
 
 def user_emails(parsed: DataFrame) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trestle.functions.columns import collated
+from trestle.functions.columns import collated, wall_clock_literal
 from trestle.operators.changes import remap
 from trestle.operators.components import connected_components
+from trestle.operators.dedup import distinct_by_key
+from trestle.operators.running_totals import DAY, totals_before
+from trestle.operators.subtotals import order_sums
 from trestle.session import new_work_dir, run_together
 from trestle.sources.readers import read_table
 
@@ -52,6 +57,31 @@ def merge_duplicate_customers(spark: SparkSession, tables_dir: str, out_dir: str
     return customers.select("id").distinct().join(merged, "id", "left").select("id", F.coalesce("keep_id", "id").alias("keep_id"))
 
 
+def guest_briefing(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """What each reservation's customer reserved, ordered and spent in the ``days`` before it.
+
+    Periods are exact multiples of 24 hours, their start included.  Each period is the
+    difference of two running totals, so a customer with very many reservations
+    costs no more for each of them than others do.
+    """
+    wall_clock = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', reserved_at)"
+    booked = distinct_by_key(read_table(spark, tables_dir, "reservations").select("id", "customer_id", F.expr(wall_clock).alias("at")))
+    sums = order_sums(read_table(spark, tables_dir, "order_items")).withColumnRenamed("order_id", "id")
+    orders = distinct_by_key(read_table(spark, tables_dir, "dine_orders").select("id", "customer_id", F.unix_micros("created_at").alias("at")))
+    events = (booked.select("customer_id", "at", F.lit(1).alias("reservations"), F.lit(0).alias("orders"), F.lit(0).cast("bigint").alias("spent_cents"))
+              .unionByName(orders.join(sums, "id", "left").select(
+                  "customer_id", "at", F.lit(0).alias("reservations"), F.lit(1).alias("orders"), F.col("total_cents").alias("spent_cents"))))
+    length = days * DAY
+    counted = ("reservations", "orders", "spent_cents")
+    ends = booked.select("id", "customer_id", F.explode(F.array(F.lit(0), F.lit(length))).alias("back"), "at").withColumn("at", F.col("at") - F.col("back"))
+    totals = totals_before(ends, events, "customer_id", counted)
+    end = F.col("back") == 0
+    last = F.max(F.when(end & (F.col("last") >= F.col("at") - length), F.col("last")))
+    return totals.groupBy("id", "customer_id").agg(
+        *[F.sum(F.when(end, F.col(c)).otherwise(-F.col(c))).alias(c) for c in counted],
+        F.timestamp_add("MICROSECOND", last, wall_clock_literal(dt.datetime(1970, 1, 1))).alias("last_at"))
+
+
 # SQL (DuckDB dialect) stating the same results over the raw tables.
 MERGE_DUPLICATE_CUSTOMERS_SQL = """
 WITH RECURSIVE held AS (
@@ -65,3 +95,17 @@ WITH RECURSIVE held AS (
 )
 SELECT id, min(other) AS keep_id FROM reached GROUP BY id
 """
+
+GUEST_BRIEFING_SQL = """
+WITH r AS (SELECT DISTINCT ON (id) id, customer_id, reserved_at FROM reservations),
+lines AS (SELECT DISTINCT ON (id) * FROM order_items),
+spent AS (SELECT order_id, sum(CAST(qty AS BIGINT) * unit_price_cents) AS cents FROM lines GROUP BY order_id),
+events AS (
+  SELECT customer_id, reserved_at AS at, 1 AS r, 0 AS o, 0 AS cents FROM r
+  UNION ALL SELECT customer_id, created_at AT TIME ZONE 'UTC', 0, 1, coalesce(cents, 0)
+  FROM (SELECT DISTINCT ON (id) * FROM dine_orders) o LEFT JOIN spent s ON s.order_id = o.id)
+SELECT r.id, r.customer_id, CAST(coalesce(sum(e.r), 0) AS BIGINT) AS reservations, CAST(coalesce(sum(e.o), 0) AS BIGINT) AS orders,
+       CAST(coalesce(sum(e.cents), 0) AS BIGINT) AS spent_cents, max(e.at) AS last_at
+FROM r LEFT JOIN events e ON e.customer_id = r.customer_id AND e.at < r.reserved_at AND e.at >= r.reserved_at - INTERVAL 2160 HOUR
+GROUP BY r.id, r.customer_id
+"""

@@ -170,9 +170,7 @@ def document_verdicts(parsed: DataFrame, seen: DataFrame | None = None,
     projection to its key, digest, candidate id, failing rules and (for
     users) email, and only those small columns are grouped and joined.
     """
-    base = parsed.select(
-        "doc_seq", "collection", D.content_digest().alias("digest"),
-        J.document_id("collection", "body").alias("__doc_id"))
+    base = parsed.select("doc_seq", "collection", "digest", F.col("doc_id").alias("__doc_id"))
     firsts = D.first_copies(base, seen).select("doc_seq", F.lit(True).alias("__first"))
     failing = (D.violations(parsed).groupBy("doc_seq")
                .agg(F.collect_set("rule").alias("__failed")))
@@ -269,25 +267,22 @@ def typed_collection(accepted: DataFrame, name: str) -> DataFrame:
     return accepted.where(F.col("collection") == name).select(*cols)
 
 
-def write_document_load(raw: DataFrame, verdicts: DataFrame, path: str,
+def write_document_load(parsed: DataFrame, verdicts: DataFrame, path: str,
                         mode: str = "errorifexists") -> None:
     """Write accepted documents per collection and the quarantine of rejected ones.
 
-    The raw documents (doc_seq, collection, body) are joined to their small
-    verdicts on doc_seq; bodies are parsed after the join so only the text
-    crosses the shuffle.
+    ``parsed`` comes from ``store_parsed``: each collection's writer reads only its
+    own documents, and the quarantine only texts.
     """
-    docs = (raw.select("doc_seq", "collection", "body")
-            .join(verdicts.select("doc_seq", "_id", "accepted", "rules"), "doc_seq")
-            .withColumn("v", J.parse("body")))
-    accepted = docs.where("accepted")
+    outcomes = verdicts.select("doc_seq", "_id", "accepted", "rules")
 
     def write_collection(name):
-        return lambda: typed_collection(accepted, name).write.mode(mode).parquet(f"{path}/{name}")
+        own = parsed.where(F.col("collection") == name).select("doc_seq", "collection", "v")
+        return lambda: typed_collection(own.join(outcomes.where("accepted"), "doc_seq"), name).write.mode(mode).parquet(f"{path}/{name}")
 
     def write_rejected():
-        (docs.where(~F.col("accepted") & F.col("rules").isNotNull())
-         .select("doc_seq", "collection", "body", "rules")
+        rejected = outcomes.where("NOT accepted AND rules IS NOT NULL").select("doc_seq", "rules")
+        (parsed.select("doc_seq", "collection", "body").join(rejected, "doc_seq")
          .write.mode(mode).parquet(f"{path}/rejected"))
 
     run_together(*[write_collection(name) for name in TYPED_FIELDS], write_rejected)
@@ -297,15 +292,15 @@ def load_estate_documents(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Validate, id and load raw documents of the four collections.
 
-    Each body is parsed once; the verdicts are written first (cutting the
-    lineage), then every collection is written as a typed table and rejected
-    documents are quarantined with their rules.
+    The documents are read and parsed once, and stored in parsed form; rules and
+    columns come from there.  The verdicts are written next, then every
+    collection as a typed table, and rejected documents with their rules.
     """
     path = out_dir or new_work_dir(spark, "load_estate_documents")
-    raw = read_table(spark, tables_dir, "estate_docs")
-    document_verdicts(D.parsed_documents(raw)).write.mode("errorifexists").parquet(f"{path}/verdicts")
+    parsed = D.store_parsed(read_table(spark, tables_dir, "estate_docs"), f"{path}/parsed")
+    document_verdicts(parsed).write.mode("errorifexists").parquet(f"{path}/verdicts")
     stored = spark.read.parquet(f"{path}/verdicts")
-    write_document_load(raw, stored, path)
+    write_document_load(parsed, stored, path)
     return stored.select("doc_seq", "collection", "_id", "accepted", "rules")
 
 
@@ -352,16 +347,16 @@ def append_documents(spark: SparkSession, batch: DataFrame, out_dir: str, part:
     """
     seen = _state(spark, f"{out_dir}/digests", "digest string", part)
     held = _state(spark, f"{out_dir}/emails", "doc_seq bigint, email string", part)
-    parsed = D.parsed_documents(batch)
-    verdicts = document_verdicts(parsed, seen, held)
     folder = f"batch={part}"
+    parsed = D.store_parsed(batch, f"{out_dir}/parsed/{folder}", "overwrite")
+    verdicts = document_verdicts(parsed, seen, held)
     verdicts.write.mode("overwrite").parquet(f"{out_dir}/verdicts/{folder}")
     stored = spark.read.parquet(f"{out_dir}/verdicts/{folder}")
     (stored.where(F.col("rules").isNotNull()).select("digest")
      .write.mode("overwrite").parquet(f"{out_dir}/digests/{folder}"))
     accepted_users = D.user_emails(parsed).join(stored.where("accepted"), "doc_seq", "left_semi")
     accepted_users.write.mode("overwrite").parquet(f"{out_dir}/emails/{folder}")
-    write_document_load(batch, stored, f"{out_dir}/loaded/{folder}", mode="overwrite")
+    write_document_load(parsed, stored, f"{out_dir}/loaded/{folder}", mode="overwrite")
     return stored.select("doc_seq", "collection", "_id", "accepted", "rules")
 
 

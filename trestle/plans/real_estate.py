@@ -8,29 +8,39 @@ a grouped ``max_by`` -- a result independent of input order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import StopWordsRemover
 
-from trestle.functions.geo import EARTH_RADIUS_M, haversine_m
+from trestle.functions.geo import EARTH_RADIUS_M, haversine_m, in_box, point_lat, point_lon, search_box, usable_point
+from trestle.functions.text import analyze
 from trestle.operators.dedup import latest_versions, version_order
 from trestle.operators.geo import (
     cell_radius_search, geo_distance as add_distance, radius_search, with_point, write_cell_index)
+from trestle.operators.search_index import add_batch, batches, ranked_search, search
 from trestle.operators.text import (
-    analysed_query, bm25_scores, collection_stats, field_text_scores, porter_field_terms,
-    postings)
+    analysed_query, field_text_scores, porter_field_terms, postings, rank_rows)
 from trestle.session import new_work_dir
-from trestle.sources.readers import read_table
+from trestle.sources.readers import read_table, stored_table
 from trestle.sources.writers import write_json_lines, read_json_lines
 
 VERSION_COLUMNS = ("updated_at", "created_at", "price")
 
 
-def current_listings(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    """The current version of every listing, carrying only ``columns``."""
+def current_listings(spark: SparkSession, tables_dir: str, columns: list[str], where: Column | None = None) -> DataFrame:
+    """The current version of every listing, carrying only ``columns``; with ``where``, of those that meet it.
+
+    Only a listing with some version that meets ``where`` can meet it now, so the
+    scan finds these first and no versions of others are merged.
+    """
     props = read_table(spark, tables_dir, "properties")
     needed = list(dict.fromkeys([*columns, *VERSION_COLUMNS, "title", "status", "type"]))
-    return latest_versions(props.select("_id", *needed), "_id", columns)
+    if where is None:
+        return latest_versions(props.select("_id", *needed), "_id", columns)
+    candidates = props.where(where).select("_id").distinct()
+    return latest_versions(props.select("_id", *needed).join(candidates, "_id", "left_semi"), "_id", columns).where(where)
 
 
 def merge_listing_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -140,7 +150,8 @@ def comparable_sales(spark: SparkSession, tables_dir: str, max_m: float = 5000.0
 def nearby_properties(spark: SparkSession, tables_dir: str, lon: float = -0.21,
                       lat: float = 5.58, max_m: float = 5000.0) -> DataFrame:
     """Current listings within ``max_m`` metres of (lon, lat), nearest first."""
-    listings = current_listings(spark, tables_dir, ["title", "price", "address", "location"])
+    around = usable_point() & in_box(point_lon(), point_lat(), search_box(lon, lat, max_m))
+    listings = current_listings(spark, tables_dir, ["title", "price", "address", "location"], around)
     near = radius_search(with_point(listings), lon, lat, max_m)
     return (near.select("_id", "title", "price", F.col("address.city").alias("city"), "distance_m")
             .orderBy("distance_m", "_id"))
@@ -174,64 +185,65 @@ def nearby_from_index(spark: SparkSession, index_path: str, lon: float, lat: flo
 def nearby_from_cell_index(spark: SparkSession, tables_dir: str, lon: float = -0.21,
                            lat: float = 5.58, max_m: float = 5000.0, cell_deg: float = 1.0,
                            index_dir: str | None = None) -> DataFrame:
-    """Build the cell index of current listings, then answer a radius search from it.
+    """Answer a radius search from the cell index in ``index_dir``, which is built first if it isn't there.
 
     The search lists and reads only the latitude bands the circle touches
     and skips row groups outside its cell range; it returns exactly what
     ``nearby_properties`` returns.
     """
     path = index_dir or new_work_dir(spark, "nearby_from_cell_index")
-    geo_cell_index(spark, tables_dir, cell_deg, out_dir=path)
+    if stored_table(spark, path) is None:
+        geo_cell_index(spark, tables_dir, cell_deg, out_dir=path)
     return nearby_from_index(spark, path, lon, lat, max_m, cell_deg)
 
 
-def _write_postings(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
-    """Write term postings ordered by term, and their collection statistics.
+def text_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the term postings of current listings' titles and descriptions, ordered by term.
 
     Range partitioning on (term, _id) spreads a very common term over
     several files, and sorting by term within each file gives tight
     per-file and per-row-group term ranges, so a lookup of a few terms
-    skips most of the data.  ``{path}_stats`` holds the one-row document
-    count and mean length that ranking needs.
+    skips most of the data.
     """
-    post = postings(listings, "_id", ["title", "description"])
-    (post.repartitionByRange("term", "_id").sortWithinPartitions("term", "_id")
-     .write.mode("errorifexists").parquet(path))
-    stored = spark.read.parquet(path)
-    collection_stats(stored, "_id").write.mode("errorifexists").parquet(f"{path}_stats")
-    return stored
+    path = out_dir or new_work_dir(spark, "text_postings")
+    (postings(current_listings(spark, tables_dir, ["title", "description"]), "_id", ["title", "description"])
+     .repartitionByRange("term", "_id").sortWithinPartitions("term", "_id").write.mode("errorifexists").parquet(path))
+    return spark.read.parquet(path)
 
 
-def text_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and write the term postings of current listings' titles and descriptions."""
-    listings = current_listings(spark, tables_dir, ["title", "description"])
-    return _write_postings(spark, listings, out_dir or new_work_dir(spark, "text_postings"))
+def search_properties(spark: SparkSession, tables_dir: str, query: str = "garden modern",
+                      index_dir: str | None = None) -> DataFrame:
+    """Listings sharing a term with ``query``, most relevant (BM25) first.  Nothing is written.
 
+    The stored indexes in ``index_dir`` answer if given (see ``search_stored_listings``).
+    Without them the listings are read twice: once for how many hold each term
+    of the query, and once for the scores, which each listing's row then holds
+    all it needs for.
+    """
+    if index_dir:
+        return ranked_search(spark, index_dir, query)
+    listings = current_listings(spark, tables_dir, ["title", "description", "status"])
+    terms = F.flatten(F.array(analyze(F.col("title")), analyze(F.col("description"))))
+    return rank_rows(listings.select("_id", "title", "status", terms.alias("terms")), "terms",
+                     analysed_query(spark, query)).select("_id", "title", "status", "score").orderBy(F.desc("score"), "_id")
 
-def search_postings(spark: SparkSession, post: DataFrame, listings: DataFrame,
-                    query: str, stats: DataFrame | None = None) -> DataFrame:
-    """Rank listings by BM25 from a postings table; listings supply title and status."""
-    scores = bm25_scores(post, analysed_query(spark, query), "_id", stats=stats)
-    return (scores.join(listings.select("_id", "title", "status"), "_id")
-            .select("_id", "title", "status", "score")
-            .orderBy(F.desc("score"), "_id"))
 
+#: (search_id, words, lon, lat, max_m): near the first city, anywhere, and across the 180th meridian.
+SEARCHES = ((1, "garden modern", -0.21, 5.58, 5000.0), (2, "pool", None, None, None), (3, None, 179.97, -16.5, 20000.0))
 
-def search_properties(spark: SparkSession, tables_dir: str, query: str = "garden modern",
-                      work_dir: str | None = None) -> DataFrame:
-    """Listings sharing a term with ``query``, most relevant (BM25) first.
 
-    The postings are written once and read back, so the collection
-    statistics and the term lookups read the stored postings instead of
-    re-analysing every listing for each of them.
+def search_stored_listings(spark: SparkSession, tables_dir: str, searches: Sequence[tuple] = SEARCHES,
+                           index_dir: str | None = None) -> DataFrame:
+    """The current listings that meet each of many searches: ``search_id, _id, distance_m``.
+
+    If ``index_dir`` holds indexes they answer alone: no listing is read and
+    nothing is written.  Otherwise they are built there first.  Later versions of
+    listings are added with ``trestle.operators.search_index.add_batch``.
     """
-    path = work_dir or new_work_dir(spark, "search_properties")
-    listings = current_listings(spark, tables_dir, ["title", "description", "status"])
-    listings.write.mode("errorifexists").parquet(f"{path}/listings")
-    stored = spark.read.parquet(f"{path}/listings")
-    post = _write_postings(spark, stored, f"{path}/postings")
-    stats = spark.read.parquet(f"{path}/postings_stats")
-    return search_postings(spark, post, stored, query, stats)
+    path = index_dir or new_work_dir(spark, "search_stored_listings")
+    if not batches(spark, path):
+        add_batch(path, read_table(spark, tables_dir, "properties"))
+    return search(spark, path, searches)
 
 
 def porter_stem_search(spark: SparkSession, tables_dir: str, query: str = "garden modern",
@@ -265,16 +277,13 @@ def porter_stem_search(spark: SparkSession, tables_dir: str, query: str = "garde
 def listing_filter(spark: SparkSession, tables_dir: str, status: str = "FOR_SALE",
                    type: str = "HOUSE", lo: float = 100000.0, hi: float = 500000.0) -> DataFrame:
     """Current listings of one status and type within a price range."""
-    listings = current_listings(spark, tables_dir, ["title", "type", "status", "price"])
-    return listings.where(
-        (F.col("status") == status) & (F.col("type") == type) & F.col("price").between(lo, hi)
-    ).select("_id", "title", "type", "status", "price")
+    wanted = (F.col("status") == status) & (F.col("type") == type) & F.col("price").between(lo, hi)
+    return current_listings(spark, tables_dir, ["title", "type", "status", "price"], wanted)
 
 
 def city_filter(spark: SparkSession, tables_dir: str, city: str = "Varrow Bay") -> DataFrame:
     """Current listings whose ``address.city`` equals ``city`` exactly."""
-    listings = current_listings(spark, tables_dir, ["title", "address"])
-    return listings.where(F.col("address.city") == city).select(
+    return current_listings(spark, tables_dir, ["title", "address"], F.col("address.city") == city).select(
         "_id", "title", F.col("address.city").alias("city"))
 
 
@@ -397,6 +406,17 @@ SELECT c._id, c.title, c.status, s.score FROM scores s JOIN cur c USING (_id)
 ORDER BY s.score DESC, c._id
 """)
 
+SEARCH_STORED_LISTINGS_SQL = TEXT_POSTINGS_SQL[:TEXT_POSTINGS_SQL.index("SELECT t._id")] + f""",
+searches(search_id, words, to_lon, to_lat, max_m) AS (
+  VALUES (1, ['garden', 'modern'], -0.21, 5.58, 5000), (2, ['pool'], NULL, NULL, NULL), (3, NULL, 179.97, -16.5, 20000)),
+pairs AS (
+  SELECT search_id, words, max_m, _id, CASE WHEN max_m IS NOT NULL THEN {_HAVERSINE.format(lon="to_lon", lat="to_lat")} END AS distance_m
+  FROM searches, (SELECT cur._id, pts.lon, pts.lat FROM cur LEFT JOIN pts USING (_id)))
+SELECT search_id, _id, distance_m FROM pairs
+WHERE (words IS NULL OR _id IN (SELECT t._id FROM terms t WHERE list_contains(words, t.term)))
+  AND (max_m IS NULL OR distance_m <= max_m)
+"""
+
 MERGE_LISTING_BATCH_SQL = _CURRENT + """
 SELECT _id, title, status, price, updated_at,
        CASE WHEN _id NOT IN (SELECT _id FROM properties
