@@ -2,6 +2,7 @@
 
 import pytest
 
+from trestle.sources.readers import read_table
 from trestle.plans import checks as K
 from trestle.plans import documents as P
 from trestle.plans import real_estate as E
@@ -86,10 +87,13 @@ def test_repeated_emails_use_grouping_not_windows(spark, sf):
     assert "Window" not in plan
 
 
-def test_search_reads_postings_by_pushed_term_filter(spark, sf, tmp_path):
-    from trestle.operators.text import analysed_query, bm25_scores
-    post_path = str(tmp_path / "post")
-    post = E.text_postings(spark, sf, post_path)
-    stats = spark.read.parquet(post_path + "_stats")
-    scores = bm25_scores(post, analysed_query(spark, "garden modern"), "_id", stats=stats)
-    assert "In(term, [garden,modern])" in plan_of(scores)
+def test_search_reads_stored_terms_by_pushed_filter(spark, sf, tmp_path):
+    from trestle.operators.search_index import add_batch
+    index = str(tmp_path / "index")
+    add_batch(index, read_table(spark, sf, "properties"))
+    assert "In(term, [garden,modern])" in plan_of(E.search_properties(spark, sf, "garden modern", index_dir=index))
+
+
+def test_documents_are_parsed_once(spark, sf):
+    plan = plan_of(P.validate_pattern(spark, sf))
+    assert plan.count("parseJson(body") == plan.count("FileScan parquet") == 2  # users and inquiries, each read for itself

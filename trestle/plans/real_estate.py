@@ -224,7 +224,7 @@ def search_properties(spark: SparkSession, tables_dir: str, query: str = "garden
         return ranked_search(spark, index_dir, query)
     listings = current_listings(spark, tables_dir, ["title", "description", "status"])
     terms = F.flatten(F.array(analyze(F.col("title")), analyze(F.col("description"))))
-    return rank_rows(listings.select("_id", "title", "status", terms.alias("terms")), "terms",
+    return rank_rows(listings.select("_id", "title", "status", F.explode(F.array(terms)).alias("terms")), "terms",
                      analysed_query(spark, query)).select("_id", "title", "status", "score").orderBy(F.desc("score"), "_id")
 
 
