@@ -6,7 +6,6 @@ from trestle.plans import restaurant as R
 
 @pytest.mark.parametrize("fn,sql,ordered", [
     (R.revenue_by_category, R.REVENUE_BY_CATEGORY_SQL, True),
-    (R.todays_reservations, R.TODAYS_RESERVATIONS_SQL, False),
     (R.menu_item_sales, R.MENU_ITEM_SALES_SQL, False),
     (R.order_totals, R.ORDER_TOTALS_SQL, False),
     (R.subtotal_audit, R.SUBTOTAL_AUDIT_SQL, False),
@@ -48,3 +47,17 @@ def test_wall_clock_jobs_ignore_session_time_zone(spark, sf):
         assert [tuple(r) for r in R.customer_history(spark, sf).collect()] == hist
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reservations_of_a_day_by_hand(spark, tmp_tables):
+    """Made-up reservations around both ends of a day, one sent twice and one without a customer."""
+    import datetime as dt
+    from trestle.sources.catalog import CUSTOMERS, SCHEMAS
+    day = dt.datetime(2024, 5, 2)
+    spark.createDataFrame([(1, "Ann", "1", None, day), (2, "Ben", "2", None, day)], CUSTOMERS.schema).write.parquet(f"{tmp_tables}/customers.parquet")
+    late = day + dt.timedelta(hours=23, minutes=59, seconds=59)
+    rows = [(10, 1, day, 2, "BOOKED", day), (10, 1, day, 2, "BOOKED", day), (11, 2, late, 4, "CANCELLED", day), (12, 3, day, 2, "BOOKED", day),
+            (13, 1, day + dt.timedelta(days=1), 2, "BOOKED", day), (14, 1, day - dt.timedelta(seconds=1), 2, "BOOKED", day)]
+    spark.createDataFrame(rows, SCHEMAS["reservations"]).write.parquet(f"{tmp_tables}/reservations.parquet")
+    found = sorted(tuple(r) for r in R.todays_reservations(spark, tmp_tables, "2024-05-02").collect())
+    assert found == [(10, "Ann", day, 2, "BOOKED"), (11, "Ben", late, 4, "CANCELLED")]

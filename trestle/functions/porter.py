@@ -1,7 +1,7 @@
 """The Porter (1980) suffix-stripping stemmer for English.
 
 Used on the distinct vocabulary of a text column (see
-``trestle.operators.text.porter_terms``): a document collection has far
+``trestle.operators.text.porter_field_terms``): a document collection has far
 fewer distinct words than words, so stemming runs once per word in an
 Arrow-batched UDF and the result is joined back.
 """

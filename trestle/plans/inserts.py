@@ -23,6 +23,8 @@ from trestle.functions.columns import enum_label
 from trestle.operators import constraints as C
 from trestle.operators.defaults import apply_defaults
 from trestle.operators.ids import assign_ids
+from trestle.operators.line_store import save_totals, with_totals
+from trestle.operators.subtotals import order_sums
 from trestle.sources.catalog import SCHEMAS, SHIPPED_RELATIONAL, TABLES
 
 
@@ -42,10 +44,18 @@ def _high_water_mark(spark: SparkSession, store_dir: str, name: str) -> DataFram
     return spark.read.schema("high_water_mark bigint").json(f"{store_dir}/_ids/{name}/*")
 
 
+def current_orders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored orders, with the subtotals of those whose lines were inserted here."""
+    return with_totals(_stored(spark, store_dir, "dine_orders"), f"{store_dir}/_order_totals")
+
+
 def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame,
                 mode: str = "quarantine", as_of: str | dt.datetime | None = None,
                 order_by: Sequence[str] | None = None) -> DataFrame:
-    """Insert ``batch`` into table ``name``; returns (id, accepted, rules) per distinct row."""
+    """Insert ``batch`` into table ``name``; returns (id, accepted, rules) per distinct row.
+
+    Inserted order lines refresh their orders' subtotals, which ``current_orders`` shows.
+    """
     if mode not in ("quarantine", "strict"):
         raise ValueError("mode must be 'quarantine' or 'strict'")
     spec = TABLES[name]
@@ -94,6 +104,9 @@ def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame
      .write.mode("errorifexists").parquet(f"{store_dir}/_rejected/{name}/run={run}"))
     accepted = checked.where("accepted").select(*spec.column_names)
     accepted.write.mode("append").parquet(f"{store_dir}/{name}")
+    if name == "order_items":
+        touched = accepted.select("order_id").distinct()
+        save_totals(order_sums(_stored(spark, store_dir, name).join(touched, "order_id", "left_semi")), f"{store_dir}/_order_totals")
     generated = "id" not in batch.columns
     if generated or spec.collated:
         # The restaurant's generators also continue above ids that a row brought along.

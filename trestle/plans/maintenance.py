@@ -14,6 +14,7 @@ from trestle.functions.columns import parse_instant
 from trestle.operators import constraints as C
 from trestle.operators.defaults import apply_defaults as fill_defaults
 from trestle.operators.ids import assign_ids as number_rows
+from trestle.operators.line_store import add_lines, save_totals, with_totals
 from trestle.operators.subtotals import LINE_COLUMNS, refresh_subtotals as refresh
 from trestle.session import new_work_dir, run_together
 from trestle.sources.catalog import SCHEMAS, TABLES
@@ -51,9 +52,10 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
                        batch: DataFrame | None = None) -> DataFrame:
     """Append a validated batch of order lines and refresh the orders it touches.
 
-    ``out_dir`` holds the line store (``lines``, append-only, one folder per
-    batch), the quarantine and each run's refreshed orders.  Lines already in
-    the store are not appended again, so re-running a batch changes nothing.
+    ``out_dir`` holds the line store (``lines``, in buckets of their orders), the
+    latest totals, the quarantine and each run's refreshed orders.  Only the
+    buckets of the batch's orders are read.  Lines already in the store are not
+    appended again, so re-running a batch changes nothing.
     Returns (id, subtotal_cents) for every order.
     """
     path = out_dir or new_work_dir(spark, "ingest_order_lines")
@@ -66,13 +68,8 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     checked = spark.read.parquet(f"{path}/verdicts/run={run}")
     (checked.where("NOT accepted").select(*LINE_COLUMNS, "rules")
      .write.mode("errorifexists").parquet(f"{path}/rejected/run={run}"))
-    accepted = checked.where("accepted").select(*LINE_COLUMNS)
-    store = _line_store(spark, path)
-    fresh = accepted.join(store.select("id"), "id", "left_anti")
-    fresh.write.mode("errorifexists").parquet(f"{path}/lines/run={run}")
-    all_lines = spark.read.parquet(f"{path}/lines").select(*LINE_COLUMNS)
-    touched = refresh(orders, None, all_lines)
-    touched.write.mode("errorifexists").parquet(f"{path}/orders/run={run}")
+    save_totals(add_lines(spark, f"{path}/lines", checked.where("accepted")), f"{path}/totals")
+    with_totals(orders, f"{path}/totals").write.mode("errorifexists").parquet(f"{path}/orders/run={run}")
     return spark.read.parquet(f"{path}/orders/run={run}").select("id", "subtotal_cents")
 
 
@@ -89,13 +86,6 @@ def _reject_held_pairs(verdicts: DataFrame, seen_path: str) -> DataFrame:
             .withColumn("accepted", F.size("rules") == 0).drop("__held"))
 
 
-def _line_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored lines; an empty store is created on first use."""
-    empty = spark.createDataFrame([], SCHEMAS["order_items"])
-    empty.write.mode("ignore").parquet(f"{path}/lines/run=initial")
-    return spark.read.parquet(f"{path}/lines").select(*LINE_COLUMNS)
-
-
 def distinct_order_lines(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Write order lines with resent copies removed, one row per line id."""

@@ -24,7 +24,7 @@ from trestle.operators.text import (
     analysed_query, field_text_scores, porter_field_terms, postings, rank_rows)
 from trestle.session import new_work_dir
 from trestle.sources.readers import read_table, stored_table
-from trestle.sources.writers import write_json_lines, read_json_lines
+from trestle.sources.writers import read_json_lines, write_interleaved, write_json_lines
 
 VERSION_COLUMNS = ("updated_at", "created_at", "price")
 
@@ -287,6 +287,16 @@ def city_filter(spark: SparkSession, tables_dir: str, city: str = "Varrow Bay")
         "_id", "title", F.col("address.city").alias("city"))
 
 
+def listings_by_price_and_city(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               partitions: int | None = None) -> DataFrame:
+    """Write current listings once for browsing: filters on price and on city both skip most files."""
+    listings = current_listings(spark, tables_dir, ["title", "type", "status", "price", "address"])
+    path = out_dir or new_work_dir(spark, "listings_by_price_and_city")
+    columns = ["_id", "title", "type", "status", "price", F.col("address.city").alias("city")]
+    write_interleaved(listings.select(*columns), path, ["price", "city"], "_id", partitions)
+    return spark.read.parquet(path)
+
+
 def property_cards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Listings as cards (id, title, price, address with only the city), written as JSON lines."""
     listings = current_listings(spark, tables_dir, ["title", "price", "address"])
@@ -360,6 +370,10 @@ FROM properties
 
 EXPORT_JSON_SQL = NEARBY_PROPERTIES_SQL
 
+LISTINGS_BY_PRICE_AND_CITY_SQL = _CURRENT + """
+SELECT _id, title, type, status, price, address.city AS city FROM cur
+"""
+
 PROPERTY_CARDS_SQL = _CURRENT + """
 SELECT _id, title, price, {'city': address.city} AS address FROM cur
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,3 +45,36 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], tie_breaker:
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     (ranged.sortWithinPartitions(*order)
      .write.mode("errorifexists").parquet(path))
+
+
+#: Each key is cut into two to this power ranges to place a row on the curve.
+CURVE_BITS = 6
+
+#: Rows from which the ranges are taken; they decide how well files are skipped, not what is written.
+CURVE_SAMPLE = 10_000
+
+
+def curve_place(df: DataFrame, keys: Sequence[str], id_col: str) -> Column:
+    """A row's place on a curve through the space of ``keys`` that keeps rows with near values of every key together.
+
+    The range numbers of all keys are interleaved bit by bit.  Ranges hold about
+    equally many rows; null stands before all values.
+    """
+    values = [F.col(key).alias(f"k{n}") for n, key in enumerate(keys)]
+    sample = df.orderBy(F.xxhash64(id_col)).limit(CURVE_SAMPLE).select(*values).collect()
+    place = F.lit(0).cast("long")
+    for n, key in enumerate(keys):
+        known = sorted(row[n] for row in sample if row[n] is not None)
+        cuts = sorted({known[len(known) * k >> CURVE_BITS] for k in range(1, 1 << CURVE_BITS)}) if known else []
+        number = F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts)), F.col(key).__ge__)), F.lit(0)) if cuts else F.lit(0)
+        for bit in range(CURVE_BITS):
+            place = place + F.shiftleft(F.shiftright(number, bit).bitwiseAND(1).cast("long"), bit * len(keys) + len(keys) - 1 - n)
+    return place
+
+
+def write_interleaved(df: DataFrame, path: str, keys: Sequence[str], id_col: str, partitions: int | None = None) -> None:
+    """Write one copy of ``df`` whose files each cover narrow ranges of every key, so filters on any of them skip files."""
+    order = ["_place", id_col]
+    placed = df.withColumn("_place", curve_place(df, keys, id_col))
+    ranged = placed.repartitionByRange(partitions, *order) if partitions else placed.repartitionByRange(*order)
+    ranged.sortWithinPartitions(*order).drop("_place").write.mode("errorifexists").parquet(path)
