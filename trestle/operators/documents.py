@@ -11,6 +11,8 @@ reported once, by the type rule at path ``$``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -221,6 +223,22 @@ def content_digest() -> Column:
     return F.sha2(F.concat_ws("\u0000", "collection", "body"), 256)
 
 
+def with_failed_rules(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with ``failed``: the names of the rules each document breaks.
+
+    A document belongs to one collection, so its rules are found in its own row and
+    nothing is grouped or joined.
+    """
+    known = F.coalesce(F.col("collection").isin(list(COLLECTIONS)), F.lit(False))
+    frames = [parsed.where(~F.col("is_object")).withColumn("failed", F.array(F.lit(TYPES))),
+              parsed.where(F.col("is_object") & ~known).withColumn("failed", F.array().cast("array<string>"))]
+    for name, spec in COLLECTIONS.items():
+        broken = [F.when(F.coalesce(bad, F.lit(False)), F.lit(rule)) for rule, _, bad in collection_rules(spec)]
+        own = extract_fields(parsed.where(F.col("is_object") & (F.col("collection") == name)), spec)
+        frames.append(own.select(*parsed.columns, F.array_distinct(F.array_compact(F.array(*broken))).alias("failed")))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def first_copies(parsed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Documents that are not resent copies: the earliest doc_seq per (collection, body).
 

@@ -166,27 +166,24 @@ def document_verdicts(parsed: DataFrame, seen: DataFrame | None = None,
     (digests) and ``held`` (doc_seq, email of accepted users) carry what
     earlier loads already accepted, for incremental loading.
 
-    Bodies never cross a shuffle: each document is reduced in one narrow
-    projection to its key, digest, candidate id, failing rules and (for
-    users) email, and only those small columns are grouped and joined.
+    Bodies never cross a shuffle: each document is reduced in its own row to its
+    key, digest, candidate id, broken rules and (for users) email.  One join finds
+    the first copies and one the first holders of emails.
     """
-    base = parsed.select("doc_seq", "collection", "digest", F.col("doc_id").alias("__doc_id"))
-    firsts = D.first_copies(base, seen).select("doc_seq", F.lit(True).alias("__first"))
-    failing = (D.violations(parsed).groupBy("doc_seq")
-               .agg(F.collect_set("rule").alias("__failed")))
-    docs = base.join(firsts, "doc_seq", "left").join(failing, "doc_seq", "left")
-    valid = docs.where(F.col("__first") & F.col("__failed").isNull()).select("doc_seq")
-    valid_users = D.user_emails(parsed).join(valid, "doc_seq", "left_semi")
-    dup = D.repeated_emails(valid_users, held).select("doc_seq", F.lit(True).alias("__dup_email"))
+    email = F.when(F.col("is_object") & (F.col("collection") == "users"), J.as_string(J.get(F.col("v"), "email")))
+    docs = D.with_failed_rules(parsed).select("doc_seq", "collection", "digest", "doc_id", "failed", email.alias("email"))
+    copies = parsed.groupBy("digest").agg(F.min("doc_seq").alias("first_seq"))
+    if seen is not None:
+        copies = copies.join(seen.select("digest"), "digest", "left_anti")
+    docs = docs.join(copies, "digest", "left").withColumn("first", F.coalesce(F.col("doc_seq") == F.col("first_seq"), F.lit(False)))
+    users = docs.where(F.col("first") & (F.size("failed") == 0) & F.col("email").isNotNull()).select("doc_seq", "email")
+    dup = D.repeated_emails(users, held).select("doc_seq", F.lit(D.USER_EMAIL).alias("repeated"))
     docs = docs.join(dup, "doc_seq", "left")
-    rules = F.array_sort(F.array_compact(F.array_union(
-        F.coalesce("__failed", F.array().cast("array<string>")),
-        F.array(F.when(F.col("__dup_email"), F.lit(D.USER_EMAIL))))))
-    first = F.coalesce(F.col("__first"), F.lit(False))
+    first, rules = F.col("first"), F.array_sort(F.array_compact(F.array_append("failed", F.col("repeated"))))
     accepted = first & (F.size(rules) == 0)
     return docs.select(
         "doc_seq", "collection", "digest",
-        F.when(accepted, F.col("__doc_id")).alias("_id"),
+        F.when(accepted, F.col("doc_id")).alias("_id"),
         accepted.alias("accepted"),
         F.when(first, rules).alias("rules"))
 
