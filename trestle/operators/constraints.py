@@ -174,8 +174,9 @@ def with_verdicts(rows: DataFrame, spec: TableSpec, row_rules: Sequence[tuple[st
     for i, key in enumerate(keep_first_unique):
         key = list(key)
         rule = UNIQUE if len(key) == 1 else UNIQUE_COMPOSITE
-        first = (out.where(all_present(key))
-                 .groupBy(*key).agg(F.min(pk).alias(f"__first{i}")))
+        # Only keys held more than once can be broken, and they are few.
+        first = (out.where(all_present(key)).groupBy(*key).agg(F.min(pk).alias(f"__first{i}"), F.count("*").alias("__n"))
+                 .where("__n > 1").drop("__n"))
         out = (out.join(first, key, "left")
                .withColumn("__rules", F.array_append("__rules", F.when(
                    F.col(pk) > F.col(f"__first{i}"), F.lit(rule)))).drop(f"__first{i}"))

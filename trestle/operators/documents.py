@@ -239,18 +239,15 @@ def with_failed_rules(parsed: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def first_copies(parsed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
-    """Documents that are not resent copies: the earliest doc_seq per (collection, body).
+def first_copies(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """The ``rows`` (with ``digest, doc_seq``) that are no resent copies: the earliest doc_seq per (collection, body).
 
-    Grouping on the body's digest keeps the shuffle narrow even for long
-    bodies; a body repeated many times collapses in the partial aggregate.
-    ``seen`` holds digests (column ``digest``) of documents loaded earlier,
-    whose later copies are therefore not first copies either.
+    The copies are counted over the ``raw`` documents by digest, without parsing
+    them, so only the fields that ``rows`` carries cross the shuffle; a body
+    repeated many times collapses in the partial aggregate.
     """
-    first = parsed.groupBy("digest").agg(F.min("doc_seq").alias("doc_seq"))
-    if seen is not None:
-        first = first.join(seen.select("digest"), "digest", "left_anti")
-    return parsed.join(first, ["digest", "doc_seq"], "left_semi")
+    first = raw.groupBy(content_digest().alias("digest")).agg(F.min("doc_seq").alias("doc_seq"))
+    return rows.join(first, ["digest", "doc_seq"], "left_semi")
 
 
 def user_emails(parsed: DataFrame) -> DataFrame:

@@ -80,8 +80,8 @@ def assign_document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_user_email(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User documents whose email an earlier user document already held."""
-    firsts = D.first_copies(_parsed(spark, tables_dir)).drop("digest")
-    return D.repeated_emails(D.user_emails(firsts))
+    users = _objects_of(spark, tables_dir, "users", {"email": _text("email")})
+    return D.repeated_emails(users.where(F.col("email").isNotNull()))
 
 
 def parse_document_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,19 +94,23 @@ def parse_document_times(spark: SparkSession, tables_dir: str) -> DataFrame:
         parse_instant(J.as_string(J.get(v, "scheduled_at"))).alias("scheduled_at"))
 
 
-def _objects_of(spark: SparkSession, tables_dir: str, collection: str,
-                first_only: bool) -> DataFrame:
-    docs = _parsed(spark, tables_dir).where(
-        (F.col("collection") == collection) & F.col("is_object"))
-    return D.first_copies(docs).drop("digest") if first_only else docs
+def _objects_of(spark: SparkSession, tables_dir: str, collection: str, fields: dict[str, Column],
+                first_only: bool = True) -> DataFrame:
+    """``doc_seq`` and ``fields`` of a collection's documents that are objects, resent copies left out unless told."""
+    raw = read_table(spark, tables_dir, "estate_docs").where(F.col("collection") == collection)
+    docs = D.parsed_documents(raw).where("is_object").select("doc_seq", "digest", *[c.alias(name) for name, c in fields.items()])
+    return (D.first_copies(docs, raw) if first_only else docs).drop("digest")
+
+
+def _text(field: str) -> Column:
+    """A field of the document if it is a string."""
+    return J.as_string(J.get(F.col("v"), field))
 
 
 def viewing_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A proposed viewing exactly 72 hours after each inquiry was created."""
-    v = F.col("v")
-    docs = _objects_of(spark, tables_dir, "inquiries", first_only=False).select(
-        "doc_seq", J.as_string(J.get(v, "property_id")).alias("property_id"),
-        parse_instant(J.as_string(J.get(v, "created_at"))).alias("created_at"))
+    fields = {"property_id": _text("property_id"), "created_at": parse_instant(_text("created_at"))}
+    docs = _objects_of(spark, tables_dir, "inquiries", fields, first_only=False)
     docs = docs.where(F.col("property_id").isNotNull() & F.col("created_at").isNotNull())
     return docs.withColumn("proposed_at", add_millis("created_at", VIEWING_OFFSET_MS))
 
@@ -126,11 +130,9 @@ def property_inquiry_timeline(spark: SparkSession, tables_dir: str,
     Without ``property_ids`` the property of the earliest inquiry is used.
     """
     v = F.col("v")
-    docs = _objects_of(spark, tables_dir, "inquiries", first_only=True).select(
-        "doc_seq", J.as_string(J.get(v, "property_id")).alias("property_id"),
-        parse_instant(J.as_string(J.get(v, "created_at"))).alias("created_at"),
-        F.try_variant_get(J.get(v, "status"), "$", "string").alias("status"),
-        F.try_variant_get(J.get(v, "email"), "$", "string").alias("email"))
+    docs = _objects_of(spark, tables_dir, "inquiries", {
+        "property_id": _text("property_id"), "created_at": parse_instant(_text("created_at")),
+        "status": F.try_variant_get(J.get(v, "status"), "$", "string"), "email": F.try_variant_get(J.get(v, "email"), "$", "string")})
     docs = docs.where(F.col("property_id").isNotNull() & F.col("created_at").isNotNull())
     return (_listed(docs, "property_id", property_ids)
             .orderBy("property_id", F.desc("created_at"), "doc_seq"))
@@ -144,12 +146,9 @@ def agent_schedule(spark: SparkSession, tables_dir: str, key_field: str = "agent
     """
     if key_field not in ("agent_id", "property_id"):
         raise ValueError("key_field must be 'agent_id' or 'property_id'")
-    v = F.col("v")
-    docs = _objects_of(spark, tables_dir, "appointments", first_only=True).select(
-        "doc_seq", J.as_string(J.get(v, "property_id")).alias("property_id"),
-        J.as_string(J.get(v, "agent_id")).alias("agent_id"),
-        parse_instant(J.as_string(J.get(v, "scheduled_at"))).alias("scheduled_at"),
-        F.try_variant_get(J.get(v, "attendee_name"), "$", "string").alias("attendee_name"))
+    docs = _objects_of(spark, tables_dir, "appointments", {
+        "property_id": _text("property_id"), "agent_id": _text("agent_id"), "scheduled_at": parse_instant(_text("scheduled_at")),
+        "attendee_name": F.try_variant_get(J.get(F.col("v"), "attendee_name"), "$", "string")})
     docs = docs.where(F.col(key_field).isNotNull() & F.col("scheduled_at").isNotNull())
     return (_listed(docs, key_field, ids)
             .orderBy(key_field, F.desc("scheduled_at"), "doc_seq"))
