@@ -79,7 +79,9 @@ def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame
                  + C.enum_rules(spec) + C.predicate_rules(spec))
     if name == "order_items":
         row_rules += C.line_amount_rule()
+    # Of the stored tables only the keys that the batch holds too leave their tasks.
     parents = {fk.column: _stored(spark, store_dir, fk.parent).select(F.col("id").alias("key"))
+               .join(rows.select(F.col(fk.column).alias("key")).distinct(), "key", "left_semi")
                for fk in spec.foreign_keys if fk.parent in SHIPPED_RELATIONAL}
     verdicts = C.with_verdicts(rows, spec, row_rules, keep_first_unique=spec.unique,
                                parents=parents)
@@ -89,8 +91,8 @@ def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame
         key = list(key)
         rule = (C.PRIMARY_KEY if key == ["id"] else
                 C.UNIQUE if len(key) == 1 else C.UNIQUE_COMPOSITE)
-        held = stored.where(C.all_present(key)).select(*key).distinct() \
-            .withColumn(f"__held{i}", F.lit(True))
+        held = (stored.where(C.all_present(key)).select(*key).join(rows.select(*key).distinct(), key, "left_semi").distinct()
+                .withColumn(f"__held{i}", F.lit(True)))
         verdicts = (verdicts.join(held, key, "left")
                     .withColumn("rules", F.when(F.col(f"__held{i}"), F.array_sort(F.array_distinct(
                         F.array_append("rules", F.lit(rule))))).otherwise(F.col("rules")))
