@@ -31,7 +31,8 @@ def same_person(customers: DataFrame, contacts: tuple[str, ...] = ("email", "pho
     shared = (held.groupBy("kind", "contact").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").drop("last"))
     links = held.join(shared, ["kind", "contact"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    return connected_components(links).where("node > root").select(F.col("node").alias("id"), F.col("root").alias("keep_id"))
+    return connected_components(links).where("node > root").select(F.col("node").alias("id"),
+                                                                   F.col("root").alias("keep_id"))
 
 
 def merge_duplicate_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,7 +55,8 @@ def merge_duplicate_customers(spark: SparkSession, tables_dir: str, out_dir: str
     run_together(write(customers.join(merged, "id", "left_anti").select(*customers.columns), "customers"),
                  *[write(remap(read_table(spark, tables_dir, name), "customer_id", moves), name)
                    for name in ("reservations", "dine_orders")])
-    return customers.select("id").distinct().join(merged, "id", "left").select("id", F.coalesce("keep_id", "id").alias("keep_id"))
+    return customers.select("id").distinct().join(merged, "id", "left").select("id",
+                                                                               F.coalesce("keep_id", "id").alias("keep_id"))
 
 
 def guest_briefing(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
@@ -65,15 +67,20 @@ def guest_briefing(spark: SparkSession, tables_dir: str, days: int = 90) -> Data
     costs no more for each of them than others do.
     """
     wall_clock = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', reserved_at)"
-    booked = distinct_by_key(read_table(spark, tables_dir, "reservations").select("id", "customer_id", F.expr(wall_clock).alias("at")))
+    booked = distinct_by_key(read_table(spark, tables_dir, "reservations")
+                             .select("id", "customer_id", F.expr(wall_clock).alias("at")))
     sums = order_sums(read_table(spark, tables_dir, "order_items")).withColumnRenamed("order_id", "id")
-    orders = distinct_by_key(read_table(spark, tables_dir, "dine_orders").select("id", "customer_id", F.unix_micros("created_at").alias("at")))
-    events = (booked.select("customer_id", "at", F.lit(1).alias("reservations"), F.lit(0).alias("orders"), F.lit(0).cast("bigint").alias("spent_cents"))
+    orders = distinct_by_key(read_table(spark, tables_dir, "dine_orders")
+                             .select("id", "customer_id", F.unix_micros("created_at").alias("at")))
+    events = (booked.select("customer_id", "at", F.lit(1).alias("reservations"), F.lit(0).alias("orders"),
+                            F.lit(0).cast("bigint").alias("spent_cents"))
               .unionByName(orders.join(sums, "id", "left").select(
-                  "customer_id", "at", F.lit(0).alias("reservations"), F.lit(1).alias("orders"), F.col("total_cents").alias("spent_cents"))))
+                  "customer_id", "at", F.lit(0).alias("reservations"), F.lit(1).alias("orders"),
+                  F.col("total_cents").alias("spent_cents"))))
     length = days * DAY
     counted = ("reservations", "orders", "spent_cents")
-    ends = booked.select("id", "customer_id", F.explode(F.array(F.lit(0), F.lit(length))).alias("back"), "at").withColumn("at", F.col("at") - F.col("back"))
+    ends = booked.select("id", "customer_id", F.explode(F.array(F.lit(0), F.lit(length))).alias("back"),
+                         "at").withColumn("at", F.col("at") - F.col("back"))
     totals = totals_before(ends, events, "customer_id", counted)
     end = F.col("back") == 0
     last = F.max(F.when(end & (F.col("last") >= F.col("at") - length), F.col("last")))

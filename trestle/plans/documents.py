@@ -98,7 +98,8 @@ def _objects_of(spark: SparkSession, tables_dir: str, collection: str, fields: d
                 first_only: bool = True) -> DataFrame:
     """``doc_seq`` and ``fields`` of a collection's documents that are objects, resent copies left out unless told."""
     raw = read_table(spark, tables_dir, "estate_docs").where(F.col("collection") == collection)
-    docs = D.parsed_documents(raw).where("is_object").select("doc_seq", "digest", *[c.alias(name) for name, c in fields.items()])
+    docs = D.parsed_documents(raw).where("is_object").select("doc_seq", "digest",
+                                                             *[c.alias(name) for name, c in fields.items()])
     return (D.first_copies(docs, raw) if first_only else docs).drop("digest")
 
 
@@ -132,7 +133,8 @@ def property_inquiry_timeline(spark: SparkSession, tables_dir: str,
     v = F.col("v")
     docs = _objects_of(spark, tables_dir, "inquiries", {
         "property_id": _text("property_id"), "created_at": parse_instant(_text("created_at")),
-        "status": F.try_variant_get(J.get(v, "status"), "$", "string"), "email": F.try_variant_get(J.get(v, "email"), "$", "string")})
+        "status": F.try_variant_get(J.get(v, "status"), "$", "string"),
+        "email": F.try_variant_get(J.get(v, "email"), "$", "string")})
     docs = docs.where(F.col("property_id").isNotNull() & F.col("created_at").isNotNull())
     return (_listed(docs, "property_id", property_ids)
             .orderBy("property_id", F.desc("created_at"), "doc_seq"))
@@ -147,7 +149,8 @@ def agent_schedule(spark: SparkSession, tables_dir: str, key_field: str = "agent
     if key_field not in ("agent_id", "property_id"):
         raise ValueError("key_field must be 'agent_id' or 'property_id'")
     docs = _objects_of(spark, tables_dir, "appointments", {
-        "property_id": _text("property_id"), "agent_id": _text("agent_id"), "scheduled_at": parse_instant(_text("scheduled_at")),
+        "property_id": _text("property_id"), "agent_id": _text("agent_id"),
+        "scheduled_at": parse_instant(_text("scheduled_at")),
         "attendee_name": F.try_variant_get(J.get(F.col("v"), "attendee_name"), "$", "string")})
     docs = docs.where(F.col(key_field).isNotNull() & F.col("scheduled_at").isNotNull())
     return (_listed(docs, key_field, ids)
@@ -170,11 +173,14 @@ def document_verdicts(parsed: DataFrame, seen: DataFrame | None = None,
     the first copies and one the first holders of emails.
     """
     email = F.when(F.col("is_object") & (F.col("collection") == "users"), J.as_string(J.get(F.col("v"), "email")))
-    docs = D.with_failed_rules(parsed).select("doc_seq", "collection", "digest", "doc_id", "failed", email.alias("email"))
+    docs = D.with_failed_rules(parsed).select("doc_seq", "collection", "digest", "doc_id", "failed",
+                                              email.alias("email"))
     copies = parsed.groupBy("digest").agg(F.min("doc_seq").alias("first_seq"))
     if seen is not None:
         copies = copies.join(seen.select("digest"), "digest", "left_anti")
-    docs = docs.join(copies, "digest", "left").withColumn("first", F.coalesce(F.col("doc_seq") == F.col("first_seq"), F.lit(False)))
+    docs = docs.join(copies, "digest", "left").withColumn("first",
+                                                          F.coalesce(F.col("doc_seq") == F.col("first_seq"),
+                                                                     F.lit(False)))
     users = docs.where(F.col("first") & (F.size("failed") == 0) & F.col("email").isNotNull()).select("doc_seq", "email")
     dup = D.repeated_emails(users, held).select("doc_seq", F.lit(D.USER_EMAIL).alias("repeated"))
     docs = docs.join(dup, "doc_seq", "left")
@@ -274,7 +280,8 @@ def write_document_load(parsed: DataFrame, verdicts: DataFrame, path: str,
 
     def write_collection(name):
         own = parsed.where(F.col("collection") == name).select("doc_seq", "collection", "v")
-        return lambda: typed_collection(own.join(outcomes.where("accepted"), "doc_seq"), name).write.mode(mode).parquet(f"{path}/{name}")
+        return lambda: typed_collection(own.join(outcomes.where("accepted"), "doc_seq"),
+                                        name).write.mode(mode).parquet(f"{path}/{name}")
 
     def write_rejected():
         rejected = outcomes.where("NOT accepted AND rules IS NOT NULL").select("doc_seq", "rules")
@@ -320,7 +327,8 @@ def listing_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         F.max("inquired_at").alias("last_inquiry_at"), F.min("viewed_at").alias("first_viewing_at"))
     listings = current_listings(spark, tables_dir, ["agent_id", "status"]).withColumn("key", F.lower("_id"))
     return listings.join(leads, "key", "left").select(
-        "_id", "agent_id", "status", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("inquiries", "viewings")],
+        "_id", "agent_id", "status", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+                                       for c in ("inquiries", "viewings")],
         "last_inquiry_at", "first_viewing_at")
 
 

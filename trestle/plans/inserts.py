@@ -91,7 +91,8 @@ def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame
         key = list(key)
         rule = (C.PRIMARY_KEY if key == ["id"] else
                 C.UNIQUE if len(key) == 1 else C.UNIQUE_COMPOSITE)
-        held = (stored.where(C.all_present(key)).select(*key).join(rows.select(*key).distinct(), key, "left_semi").distinct()
+        held = (stored.where(C.all_present(key)).select(*key)
+                .join(rows.select(*key).distinct(), key, "left_semi").distinct()
                 .withColumn(f"__held{i}", F.lit(True)))
         verdicts = (verdicts.join(held, key, "left")
                     .withColumn("rules", F.when(F.col(f"__held{i}"), F.array_sort(F.array_distinct(
@@ -108,10 +109,12 @@ def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame
     accepted.write.mode("append").parquet(f"{store_dir}/{name}")
     if name == "order_items":
         touched = accepted.select("order_id").distinct()
-        save_totals(order_sums(_stored(spark, store_dir, name).join(touched, "order_id", "left_semi")), f"{store_dir}/_order_totals")
+        save_totals(order_sums(_stored(spark, store_dir, name)
+                               .join(touched, "order_id", "left_semi")), f"{store_dir}/_order_totals")
     generated = "id" not in batch.columns
     if generated or spec.collated:
         # The restaurant's generators also continue above ids that a row brought along.
-        (checked.where(F.lit(generated) | F.col("accepted")).agg(F.max("id").alias("high_water_mark")).where(F.col("high_water_mark").isNotNull())
+        (checked.where(F.lit(generated) | F.col("accepted")).agg(F.max("id").alias("high_water_mark"))
+         .where(F.col("high_water_mark").isNotNull())
          .write.mode("errorifexists").json(f"{store_dir}/_ids/{name}/run={run}"))
     return checked.select("id", "accepted", "rules")

@@ -47,7 +47,8 @@ def add_to_history(history: DataFrame | None, versions: DataFrame, out_path: str
     else:
         touched = batch.select("_id").distinct()
         known = history.join(touched, "_id", "left_semi").select(*VERSION_COLUMNS)
-        rows = with_validity(counted_versions(known.unionByName(batch))).unionByName(history.join(touched, "_id", "left_anti"))
+        rows = with_validity(counted_versions(known.unionByName(batch))).unionByName(history.join(touched, "_id",
+                                                                                                  "left_anti"))
     rows.write.mode("errorifexists").parquet(out_path)
     return versions.sparkSession.read.parquet(out_path)
 
@@ -106,7 +107,8 @@ def monthly_market_report(spark: SparkSession, tables_dir: str, first: str = "20
     start = F.greatest(_utc_month("valid_from"), F.lit(f"{first}-01").cast("date"))
     end = F.least(F.add_months(_utc_month("valid_to"), -1), F.lit(f"{last}-01").cast("date"))
     on_sale = (history.where("status = 'FOR_SALE' AND valid_from IS NOT NULL")
-               .select(F.lower(F.trim(F.coalesce("city", F.lit("")))).alias("city"), "price", start.alias("start"), end.alias("end"))
+               .select(F.lower(F.trim(F.coalesce("city", F.lit("")))).alias("city"), "price", start.alias("start"),
+                       end.alias("end"))
                .where("start <= end").select(F.explode(F.expr("sequence(start, end, interval 1 month)")).alias("month"), "city", "price"))
     counts = on_sale.groupBy("month", "city").agg(F.count("*").alias("on_sale"))
     return counts.join(middle_values(on_sale, ["month", "city"], "price"), ["month", "city"], "left").select(

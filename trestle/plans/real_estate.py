@@ -29,7 +29,8 @@ from trestle.sources.writers import read_json_lines, write_interleaved, write_js
 VERSION_COLUMNS = ("updated_at", "created_at", "price")
 
 
-def current_listings(spark: SparkSession, tables_dir: str, columns: list[str], where: Column | None = None) -> DataFrame:
+def current_listings(spark: SparkSession, tables_dir: str, columns: list[str],
+                     where: Column | None = None) -> DataFrame:
     """The current version of every listing, carrying only ``columns``; with ``where``, of those that meet it.
 
     Only a listing with some version that meets ``where`` can meet it now, so the
@@ -40,7 +41,8 @@ def current_listings(spark: SparkSession, tables_dir: str, columns: list[str], w
     if where is None:
         return latest_versions(props.select("_id", *needed), "_id", columns)
     candidates = props.where(where).select("_id").distinct()
-    return latest_versions(props.select("_id", *needed).join(candidates, "_id", "left_semi"), "_id", columns).where(where)
+    return latest_versions(props.select("_id", *needed).join(candidates, "_id", "left_semi"), "_id",
+                           columns).where(where)
 
 
 def merge_listing_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -225,7 +227,8 @@ def search_properties(spark: SparkSession, tables_dir: str, query: str = "garden
     listings = current_listings(spark, tables_dir, ["title", "description", "status"])
     terms = F.flatten(F.array(analyze(F.col("title")), analyze(F.col("description"))))
     return rank_rows(listings.select("_id", "title", "status", F.explode(F.array(terms)).alias("terms")), "terms",
-                     analysed_query(spark, query)).select("_id", "title", "status", "score").orderBy(F.desc("score"), "_id")
+                     analysed_query(spark, query)).select("_id", "title", "status", "score").orderBy(F.desc("score"),
+                                                                                                     "_id")
 
 
 #: (search_id, words, lon, lat, max_m): near the first city, anywhere, and across the 180th meridian.

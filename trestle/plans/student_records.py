@@ -13,7 +13,8 @@ from trestle.session import new_work_dir
 from trestle.sources.readers import read_table
 
 #: Points of a grade; any other grade counts as none.
-GRADE_POINTS = {"A": 4.0, "A-": 3.7, "B+": 3.3, "B": 3.0, "B-": 2.7, "C+": 2.3, "C": 2.0, "C-": 1.7, "D+": 1.3, "D": 1.0, "F": 0.0}
+GRADE_POINTS = {"A": 4.0, "A-": 3.7, "B+": 3.3, "B": 3.0, "B-": 2.7, "C+": 2.3, "C": 2.0, "C-": 1.7, "D+": 1.3,
+                "D": 1.0, "F": 0.0}
 
 #: The values that a student's number and email must not share with others, in the order they are reported.
 TAKEN = ("email", "student_no")
@@ -31,16 +32,20 @@ def student_transcripts(spark: SparkSession, tables_dir: str, points: Mapping[st
     """
     path = out_dir or new_work_dir(spark, "student_transcripts")
     load_student_portal_tables(spark, tables_dir, path)
-    terms, courses, sections, enrollments = (spark.read.parquet(f"{path}/{name}") for name in ("terms", "courses", "sections", "enrollments"))
+    terms, courses, sections, enrollments = (spark.read.parquet(f"{path}/{name}")
+                                             for name in ("terms", "courses", "sections", "enrollments"))
     taught = (sections.join(courses.select(F.col("id").alias("course_id"), "credit_hours"), "course_id")
               .join(terms.select(F.col("id").alias("term_id"), "start_date"), "term_id")
-              .select(F.col("id").alias("section_id"), "term_id", "start_date", F.col("credit_hours").cast("bigint").alias("hours")))
+              .select(F.col("id").alias("section_id"), "term_id", "start_date",
+                      F.col("credit_hours").cast("bigint").alias("hours")))
     grades = spark.createDataFrame(list(points.items()), "label string, points double")
     rows = (enrollments.join(taught, "section_id")
             .join(F.broadcast(grades), F.upper(F.trim("grade")) == F.col("label"), "left"))
     per_term = rows.groupBy("student_id", "term_id", "start_date").agg(
-        F.sum("hours").alias("credit_hours"), F.sum(F.when(F.col("points") > 0, F.col("hours")).otherwise(0)).alias("earned_hours"),
-        F.sum(F.when(F.col("points").isNotNull(), F.col("hours"))).alias("graded"), F.sum(F.col("points") * F.col("hours")).alias("weighed"))
+        F.sum("hours").alias("credit_hours"),
+        F.sum(F.when(F.col("points") > 0, F.col("hours")).otherwise(0)).alias("earned_hours"),
+        F.sum(F.when(F.col("points").isNotNull(), F.col("hours"))).alias("graded"),
+        F.sum(F.col("points") * F.col("hours")).alias("weighed"))
     so_far = Window.partitionBy("student_id").orderBy("start_date", "term_id").rowsBetween(Window.unboundedPreceding, 0)
     return per_term.select(
         "student_id", "term_id", "credit_hours", "earned_hours", F.try_divide("weighed", "graded").alias("gpa"),
@@ -49,7 +54,8 @@ def student_transcripts(spark: SparkSession, tables_dir: str, points: Mapping[st
 
 def write_students(students: DataFrame, path: str) -> None:
     """Write students ordered by number, with Bloom filters that tell which files can't hold a number or email."""
-    writer = students.repartitionByRange("student_no", "id").sortWithinPartitions("student_no", "id").write.mode("errorifexists")
+    writer = students.repartitionByRange("student_no", "id").sortWithinPartitions("student_no",
+                                                                                  "id").write.mode("errorifexists")
     for column in TAKEN:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     writer.parquet(path)
@@ -75,13 +81,16 @@ def judge_intake(stored: DataFrame, intake: DataFrame) -> DataFrame:
         first = first.join(held, F.col("value") == F.col("held"), "left").select(
             "value", F.when(F.col("held").isNull(), F.col("first")).alias("free_for"))
         intake = (intake.join(first, F.col(column) == F.col("value"), "left")
-                  .withColumn(f"taken_{column}", F.when(F.col("value").isNotNull() & ~F.col("id").eqNullSafe(F.col("free_for")), F.lit(column)))
+                  .withColumn(f"taken_{column}",
+                              F.when(F.col("value").isNotNull() & ~F.col("id").eqNullSafe(F.col("free_for")),
+                                     F.lit(column)))
                   .drop("value", "free_for"))
     flags = [f"taken_{column}" for column in TAKEN]
     return intake.withColumn("taken", F.array_compact(F.array(*flags))).drop(*flags)
 
 
-def admit_students(spark: SparkSession, tables_dir: str, since: str = "2024-01-01", out_dir: str | None = None) -> DataFrame:
+def admit_students(spark: SparkSession, tables_dir: str, since: str = "2024-01-01",
+                   out_dir: str | None = None) -> DataFrame:
     """Add the students enrolled from ``since`` on to the earlier ones, unless their number or email is taken.
 
     ``{out_dir}/students`` holds the earlier students and those admitted, batch by
@@ -92,7 +101,8 @@ def admit_students(spark: SparkSession, tables_dir: str, since: str = "2024-01-0
     students = read_table(spark, tables_dir, "students").distinct()
     late = F.col("enrolled_at") >= F.lit(since).cast("date")
     write_students(students.where(~late), f"{path}/students/batch=0")
-    judge_intake(spark.read.parquet(f"{path}/students/batch=0"), students.where(late)).write.mode("errorifexists").parquet(f"{path}/judged")
+    judge_intake(spark.read.parquet(f"{path}/students/batch=0"),
+                 students.where(late)).write.mode("errorifexists").parquet(f"{path}/judged")
     judged = spark.read.parquet(f"{path}/judged")
     accepted = F.size("taken") == 0
     write_students(judged.where(accepted).drop("taken"), f"{path}/students/batch=1")
@@ -115,7 +125,8 @@ def section_waitlists(spark: SparkSession, tables_dir: str, out_dir: str | None
     line = assign_ids(queued, ["section_id", "enrolled_on", "id"], 1, path, id_col="position")
     starts = line.groupBy("section_id").agg(F.min("position").alias("start")).join(sections, "section_id")
     place = (F.col("position") - F.col("start") + 1).cast("int")
-    return line.join(starts, "section_id").select("id", "section_id", "student_id", place.alias("place"), (place <= F.col("capacity")).alias("seated"))
+    return line.join(starts, "section_id").select("id", "section_id", "student_id", place.alias("place"),
+                                                  (place <= F.col("capacity")).alias("seated"))
 
 
 # SQL (DuckDB dialect) stating the same results over the raw tables.

@@ -66,13 +66,16 @@ def curve_place(df: DataFrame, keys: Sequence[str], id_col: str) -> Column:
     for n, key in enumerate(keys):
         known = sorted(row[n] for row in sample if row[n] is not None)
         cuts = sorted({known[len(known) * k >> CURVE_BITS] for k in range(1, 1 << CURVE_BITS)}) if known else []
-        number = F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts)), F.col(key).__ge__)), F.lit(0)) if cuts else F.lit(0)
+        number = F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts)), F.col(key).__ge__)),
+                            F.lit(0)) if cuts else F.lit(0)
         for bit in range(CURVE_BITS):
-            place = place + F.shiftleft(F.shiftright(number, bit).bitwiseAND(1).cast("long"), bit * len(keys) + len(keys) - 1 - n)
+            place = place + F.shiftleft(F.shiftright(number, bit).bitwiseAND(1).cast("long"),
+                                        bit * len(keys) + len(keys) - 1 - n)
     return place
 
 
-def write_interleaved(df: DataFrame, path: str, keys: Sequence[str], id_col: str, partitions: int | None = None) -> None:
+def write_interleaved(df: DataFrame, path: str, keys: Sequence[str], id_col: str,
+                      partitions: int | None = None) -> None:
     """Write one copy of ``df`` whose files each cover narrow ranges of every key, so filters on any of them skip files."""
     order = ["_place", id_col]
     placed = df.withColumn("_place", curve_place(df, keys, id_col))

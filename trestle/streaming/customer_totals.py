@@ -22,7 +22,8 @@ def totals_by_order(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """``order_id, customer_id`` (null until the order arrives) and ``total_cents`` over distinct lines."""
     nobody, nothing = F.lit(None).cast("bigint"), F.lit(0).cast("bigint")
     placed = orders.select(F.col("id").alias("order_id"), "customer_id", nothing.alias("cents"))
-    ordered = lines.dropDuplicates(["id"]).select("order_id", nobody.alias("customer_id"), F.coalesce(line_amount(), nothing).alias("cents"))
+    ordered = lines.dropDuplicates(["id"]).select("order_id", nobody.alias("customer_id"),
+                                                  F.coalesce(line_amount(), nothing).alias("cents"))
     return placed.unionByName(ordered).groupBy("order_id").agg(
         F.max("customer_id").alias("customer_id"), F.sum("cents").alias("total_cents"))
 
@@ -35,7 +36,8 @@ def start_customer_stream(spark: SparkSession, orders_dir: str, lines_dir: str,
 
     # Readers find an empty table until the first batch is written.
     spark.createDataFrame([], "order_id bigint, customer_id bigint, total_cents bigint").write.mode("ignore").parquet(f"{out_dir}/batch=-1")
-    orders = (spark.readStream.schema(SCHEMAS["dine_orders"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(orders_dir))
+    orders = (spark.readStream.schema(SCHEMAS["dine_orders"]).option("maxFilesPerTrigger", max_files_per_trigger)
+              .parquet(orders_dir))
     writer = (totals_by_order(orders, line_stream(spark, lines_dir, max_files_per_trigger))
               .writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -43,7 +45,8 @@ def start_customer_stream(spark: SparkSession, orders_dir: str, lines_dir: str,
 
 def customer_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """``customer_id, orders, total_cents`` as of the last completed batch."""
-    latest = spark.read.parquet(out_dir).groupBy("order_id").agg(F.max_by(F.struct("customer_id", "total_cents"), "batch").alias("now"))
+    latest = spark.read.parquet(out_dir).groupBy("order_id").agg(F.max_by(F.struct("customer_id", "total_cents"),
+                                                                          "batch").alias("now"))
     return (latest.select("now.*").where("customer_id IS NOT NULL").groupBy("customer_id")
             .agg(F.count("*").alias("orders"), F.sum("total_cents").alias("total_cents")))
 
