@@ -97,3 +97,30 @@ def test_search_reads_stored_terms_by_pushed_filter(spark, sf, tmp_path):
 def test_documents_are_parsed_once(spark, sf):
     plan = plan_of(P.validate_pattern(spark, sf))
     assert plan.count("parseJson(body") == plan.count("FileScan parquet") == 2  # users and inquiries, each read for itself
+
+
+def rows_joined(df):
+    """The most rows that any join made while ``df`` was computed."""
+    def walk(plan):
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from walk(plan.plan())
+        elif "Join" in name:
+            yield plan.metrics().apply("numOutputRows").value()
+        for n in range(plan.children().size()):
+            yield from walk(plan.children().apply(n))
+
+    df.collect()
+    return max(walk(df._jdf.queryExecution().executedPlan()))
+
+
+def test_listings_on_sale_meet_only_near_sold_ones(spark, tmp_tables):
+    (spark.range(1800).selectExpr(
+        "CAST(id AS string) AS _id", "'a' AS title", "'HOUSE' AS type", "if(id % 2 = 0, 'SOLD', 'FOR_SALE') AS status",
+        "1.0D AS price", "TIMESTAMP '2025-01-01 00:00:00' AS created_at",
+        "named_struct('type', 'Point', 'coordinates', array(0.001D * (id div 2 % 30) + 0.0003D * (id % 2), "
+        "0.001D * (id div 60))) AS location")
+     .write.parquet(f"{tmp_tables}/properties.parquet"))
+    assert rows_joined(E.comparable_sales(spark, tmp_tables)) <= 20 * 900
