@@ -2,9 +2,16 @@
 
 import pytest
 
+from trestle.operators import constraints as C
+from trestle.operators.dedup import distinct_by_key
+from trestle.operators.subtotals import refresh_subtotals
+from trestle.sources.catalog import TABLES
 from trestle.sources.readers import read_table
 from trestle.plans import checks as K
+from trestle.plans import customers as G
 from trestle.plans import documents as P
+from trestle.plans import loading as L
+from trestle.plans import maintenance as M
 from trestle.plans import real_estate as E
 from trestle.plans import restaurant as R
 from trestle.plans import student_portal as S
@@ -124,3 +131,20 @@ def test_listings_on_sale_meet_only_near_sold_ones(spark, tmp_tables):
         "0.001D * (id div 60))) AS location")
      .write.parquet(f"{tmp_tables}/properties.parquet"))
     assert rows_joined(E.comparable_sales(spark, tmp_tables)) <= 20 * 900
+
+
+def lines_of(spark, sf):
+    return read_table(spark, sf, "order_items")
+
+
+@pytest.mark.parametrize("job", [
+    lambda spark, sf: distinct_by_key(lines_of(spark, sf)),
+], ids=["distinct"])
+def test_lines_are_dealt_out_before_they_are_compared(spark, sf, job):
+    plan = plan_of(job(spark, sf)).splitlines()
+    scans = [n for n, line in enumerate(plan) if "Scan" in line and "order_items.parquet" in line]
+    assert scans
+    for scan in scans:
+        exchange = next(n for n in range(scan, -1, -1) if "Exchange" in plan[n])
+        assert "REPARTITION_BY_NUM" in plan[exchange]
+        assert not any("Aggregate" in line for line in plan[exchange:scan])

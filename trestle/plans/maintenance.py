@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trestle.functions import documents as J
 from trestle.functions.columns import parse_instant
 from trestle.operators import constraints as C
+from trestle.operators.dedup import distinct_by_key
 from trestle.operators.defaults import apply_defaults as fill_defaults
 from trestle.operators.ids import assign_ids as number_rows
 from trestle.operators.line_store import add_lines, save_totals, with_totals
@@ -90,7 +91,7 @@ def distinct_order_lines(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Write order lines with resent copies removed, one row per line id."""
     path = out_dir or new_work_dir(spark, "distinct_order_lines")
-    lines = read_table(spark, tables_dir, "order_items").dropDuplicates(["id"])
+    lines = distinct_by_key(read_table(spark, tables_dir, "order_items"))
     lines.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
