@@ -139,7 +139,8 @@ def lines_of(spark, sf):
 
 @pytest.mark.parametrize("job", [
     lambda spark, sf: distinct_by_key(lines_of(spark, sf)),
-], ids=["distinct"])
+    lambda spark, sf: K.check_primary_key(spark, sf),
+], ids=["distinct", "primary_key"])
 def test_lines_are_dealt_out_before_they_are_compared(spark, sf, job):
     plan = plan_of(job(spark, sf)).splitlines()
     scans = [n for n, line in enumerate(plan) if "Scan" in line and "order_items.parquet" in line]

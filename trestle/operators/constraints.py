@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trestle.functions.columns import enum_label, line_amount
+from trestle.operators.dedup import deal_out, distinct_by_key
 from trestle.sources.catalog import TableSpec
 
 VIOLATION_COLUMNS = ["table", "rule", "row_key", "column"]
@@ -111,7 +112,7 @@ def primary_key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     pk = spec.primary_key
     # Hash-partitioning on the id once serves the row dedup and the per-id
     # count: both need rows of one id together, so no second shuffle runs.
-    distinct = df.where(F.col(pk).isNotNull()).repartition(pk).distinct()
+    distinct = deal_out(df.where(F.col(pk).isNotNull()), pk).distinct()
     dup = distinct.groupBy(pk).agg(F.count("*").alias("n")).where("n > 1").select(pk)
     return dup.select(F.lit(spec.name).alias("table"), F.lit(PRIMARY_KEY).alias("rule"),
                       F.col(pk).cast("long").alias("row_key"), F.lit(pk).alias("column"))
@@ -119,7 +120,7 @@ def primary_key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def unique_violations(df: DataFrame, spec: TableSpec, key: Sequence[str], rule: str) -> DataFrame:
     """Every distinct row sharing its (non-null) key with another distinct row."""
-    rows = repeated_key_rows(df.distinct(), key)
+    rows = repeated_key_rows(deal_out(df, spec.primary_key).distinct(), key)
     return rows.select(F.lit(spec.name).alias("table"), F.lit(rule).alias("rule"),
                        F.col(spec.primary_key).cast("long").alias("row_key"),
                        F.lit(",".join(key)).alias("column"))
