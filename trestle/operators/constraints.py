@@ -155,7 +155,8 @@ def with_verdicts(rows: DataFrame, spec: TableSpec, row_rules: Sequence[tuple[st
     """Distinct ``rows`` with ``rules``: sorted names of the rules each row breaks.
 
     * ``row_rules``: evaluated per row in one projection.
-    * primary key: every distinct row of an id held by several distinct rows.
+    * primary key: every distinct row of an id held by several distinct rows;
+      without ``check_primary_key``, rows of one id are copies and one is kept.
     * ``keep_first_unique``: for each key, rows other than the one with the
       smallest id among the distinct rows holding it (whatever that row's
       fate); a key with a null part never collides.
@@ -165,7 +166,8 @@ def with_verdicts(rows: DataFrame, spec: TableSpec, row_rules: Sequence[tuple[st
     pk = spec.primary_key
     # One shuffle on the id: the row dedup, the per-id count and the join of
     # that count back to the rows all reuse the same hash partitioning.
-    out = rows.repartition(pk).distinct().withColumn("__rules", rule_flags(rows, row_rules))
+    distinct = deal_out(rows, pk).distinct() if check_primary_key else distinct_by_key(rows, pk)
+    out = distinct.withColumn("__rules", rule_flags(rows, row_rules))
     if check_primary_key:
         dup_ids = (out.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count("*").alias("__n"))
                    .where("__n > 1").select(pk).withColumn("__pk_dup", F.lit(True)))
@@ -178,7 +180,7 @@ def with_verdicts(rows: DataFrame, spec: TableSpec, row_rules: Sequence[tuple[st
         # Only keys held more than once can be broken, and they are few.
         first = (out.where(all_present(key)).groupBy(*key).agg(F.min(pk).alias(f"__first{i}"), F.count("*").alias("__n"))
                  .where("__n > 1").drop("__n"))
-        out = (out.join(first, key, "left")
+        out = (deal_out(out, *key).join(first, key, "left")
                .withColumn("__rules", F.array_append("__rules", F.when(
                    F.col(pk) > F.col(f"__first{i}"), F.lit(rule)))).drop(f"__first{i}"))
     for j, (fk, parent) in enumerate((parents or {}).items()):
