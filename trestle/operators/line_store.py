@@ -57,7 +57,9 @@ def add_lines(spark: SparkSession, path: str, lines: DataFrame, buckets: int = B
 def save_totals(totals: DataFrame, path: str) -> None:
     """Keep the totals of a batch's orders (``order_id, total_cents``) as the latest ones."""
     earlier = stored_table(totals.sparkSession, path)
-    number = 1 + (earlier.agg(F.max("batch")).first()[0] or 0) if earlier is not None else 1
+    # Taken from the files, as a batch that was rejected whole has a number but no totals.
+    files = earlier.inputFiles() if earlier is not None else []
+    number = 1 + max((int(file.rsplit("/batch=", 1)[1].split("/")[0]) for file in files), default=0)
     totals.write.mode("errorifexists").parquet(f"{path}/batch={number}")
 
 
