@@ -144,7 +144,8 @@ def lines_of(spark, sf):
         read_table(spark, sf, name).selectExpr("id AS key") for name in ("dine_orders", "menu_items")]),
     lambda spark, sf: M.ingest_verdicts(lines_of(spark, sf), *[
         read_table(spark, sf, name) for name in ("dine_orders", "menu_items")]),
-], ids=["distinct", "primary_key", "quarantine", "ingest"])
+    lambda spark, sf: C.with_verdicts(lines_of(spark, sf), TABLES["order_items"], []),
+], ids=["distinct", "primary_key", "quarantine", "ingest", "insert"])
 def test_lines_are_dealt_out_before_they_are_compared(spark, sf, job):
     plan = plan_of(job(spark, sf)).splitlines()
     scans = [n for n, line in enumerate(plan) if "Scan" in line and "order_items.parquet" in line]
