@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from trestle.functions.columns import line_amount
 
+from trestle.operators.dedup import distinct_by_key
 LINE_COLUMNS = ["id", "order_id", "menu_item_id", "qty", "unit_price_cents"]
 
 
 def order_sums(lines: DataFrame) -> DataFrame:
     """(order_id, total_cents): sum of amounts over distinct line ids, 0 when none count."""
-    distinct = lines.dropDuplicates(["id"])
-    return distinct.groupBy("order_id").agg(
+    return distinct_by_key(lines).groupBy("order_id").agg(
         F.coalesce(F.sum(line_amount()), F.lit(0).cast("long")).alias("total_cents"))
 
 
