@@ -140,13 +140,14 @@ def lines_of(spark, sf):
 @pytest.mark.parametrize("job", [
     lambda spark, sf: distinct_by_key(lines_of(spark, sf)),
     lambda spark, sf: G.guest_briefing(spark, sf),
+    lambda spark, sf: refresh_subtotals(read_table(spark, sf, "dine_orders"), None, lines_of(spark, sf)),
     lambda spark, sf: K.check_primary_key(spark, sf),
     lambda spark, sf: L.line_verdicts(lines_of(spark, sf), *[
         read_table(spark, sf, name).selectExpr("id AS key") for name in ("dine_orders", "menu_items")]),
     lambda spark, sf: M.ingest_verdicts(lines_of(spark, sf), *[
         read_table(spark, sf, name) for name in ("dine_orders", "menu_items")]),
     lambda spark, sf: C.with_verdicts(lines_of(spark, sf), TABLES["order_items"], []),
-], ids=["distinct", "briefing", "primary_key", "quarantine", "ingest", "insert"])
+], ids=["distinct", "briefing", "refresh", "primary_key", "quarantine", "ingest", "insert"])
 def test_lines_are_dealt_out_before_they_are_compared(spark, sf, job):
     plan = plan_of(job(spark, sf)).splitlines()
     scans = [n for n, line in enumerate(plan) if "Scan" in line and "order_items.parquet" in line]

@@ -4,7 +4,8 @@ The restaurant schema recomputes an order's subtotal from all of its lines
 whenever a line is inserted.  Here that runs once per batch: the orders a
 batch touches are found with a distinct on the batch's order ids, only
 their lines are summed (a semi-join restricts the stored lines before the
-aggregate), and the result is joined back to the orders table.
+aggregate; the batch's own lines all belong to touched orders), and the result
+is joined back to the orders table.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trestle.functions.columns import line_amount
-
 from trestle.operators.dedup import distinct_by_key
+
 LINE_COLUMNS = ["id", "order_id", "menu_item_id", "qty", "unit_price_cents"]
 
 
@@ -33,9 +34,10 @@ def refresh_subtotals(orders: DataFrame, stored_lines: DataFrame | None,
     each line id counts once.
     """
     batch = new_lines.select(*LINE_COLUMNS)
-    touched = batch.select(F.col("order_id").alias("__oid")).distinct()
-    lines = batch if stored_lines is None else stored_lines.select(*LINE_COLUMNS).unionByName(batch)
-    lines = lines.join(touched, lines["order_id"] == touched["__oid"], "left_semi")
+    lines = batch.where(F.col("order_id").isNotNull())
+    if stored_lines is not None:
+        touched = lines.select("order_id").distinct()
+        lines = stored_lines.select(*LINE_COLUMNS).join(touched, "order_id", "left_semi").unionByName(lines)
     sums = order_sums(lines).withColumnRenamed("order_id", "id")
     return (orders.join(sums, "id", "left")
             .withColumn("subtotal_cents", F.when(F.col("total_cents").isNotNull(),
