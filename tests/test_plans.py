@@ -10,6 +10,7 @@ from trestle.sources.readers import read_table
 from trestle.plans import checks as K
 from trestle.plans import customers as G
 from trestle.plans import documents as P
+from trestle.plans import inserts as N
 from trestle.plans import loading as L
 from trestle.plans import maintenance as M
 from trestle.plans import real_estate as E
@@ -156,3 +157,19 @@ def test_lines_are_dealt_out_before_they_are_compared(spark, sf, job):
         exchange = next(n for n in range(scan, -1, -1) if "Exchange" in plan[n])
         assert "REPARTITION_BY_NUM" in plan[exchange]
         assert not any("Aggregate" in line for line in plan[exchange:scan])
+
+
+@pytest.mark.parametrize("job", [
+    lambda spark, store, lines, ids: N.insert_verdicts(spark, store, "order_items", lines),
+    lambda spark, store, lines, ids: C.with_verdicts(lines, TABLES["order_items"], [], parents={"order_id": ids}),
+], ids=["insert", "parents"])
+def test_keys_meet_in_all_shuffle_partitions(spark, tmp_tables, job):
+    ids = spark.range(400).selectExpr("id AS key")
+    lines = spark.range(400).selectExpr("id", "id AS order_id", "id AS menu_item_id", "1 AS qty", "5L AS unit_price_cents")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = job(spark, tmp_tables, lines, ids)
+        assert len(judged.collect()) == 400
+        assert "coalesced" not in plan_of(judged)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -184,7 +184,8 @@ def with_verdicts(rows: DataFrame, spec: TableSpec, row_rules: Sequence[tuple[st
                .withColumn("__rules", F.array_append("__rules", F.when(
                    F.col(pk) > F.col(f"__first{i}"), F.lit(rule)))).drop(f"__first{i}"))
     for j, (fk, parent) in enumerate((parents or {}).items()):
-        hit = parent.select(F.col("key").alias(fk)).distinct().withColumn(f"__hit{j}", F.lit(True))
+        # Dealing out the parents' keys, which hardly repeat, keeps the rows joined to them in one task few too.
+        hit = distinct_by_key(parent.select(F.col("key").alias(fk)), fk).withColumn(f"__hit{j}", F.lit(True))
         out = (out.join(hit, fk, "left")
                .withColumn("__rules", F.array_append("__rules", F.when(
                    F.col(fk).isNotNull() & F.col(f"__hit{j}").isNull(), F.lit(FOREIGN_KEY))))

@@ -36,7 +36,7 @@ def refresh_subtotals(orders: DataFrame, stored_lines: DataFrame | None,
     batch = new_lines.select(*LINE_COLUMNS)
     lines = batch.where(F.col("order_id").isNotNull())
     if stored_lines is not None:
-        touched = lines.select("order_id").distinct()
+        touched = distinct_by_key(lines.select("order_id"), "order_id")
         lines = stored_lines.select(*LINE_COLUMNS).join(touched, "order_id", "left_semi").unionByName(lines)
     sums = order_sums(lines).withColumnRenamed("order_id", "id")
     return (orders.join(sums, "id", "left")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trestle.functions.columns import enum_label
 from trestle.operators import constraints as C
+from trestle.operators.dedup import deal_out, distinct_by_key
 from trestle.operators.defaults import apply_defaults
 from trestle.operators.ids import assign_ids
 from trestle.operators.line_store import save_totals, with_totals
@@ -49,6 +50,41 @@ def current_orders(spark: SparkSession, store_dir: str) -> DataFrame:
     return with_totals(_stored(spark, store_dir, "dine_orders"), f"{store_dir}/_order_totals")
 
 
+def insert_verdicts(spark: SparkSession, store_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Distinct ``rows`` with ``accepted`` and the ``rules`` they break, alone or beside the stored tables.
+
+    The batch's keys are dealt out over all shuffle partitions before stored keys
+    meet them, so a task compares few rows however large the batch is.
+    """
+    spec = TABLES[name]
+    stored = _stored(spark, store_dir, name)
+    row_rules = (C.not_null_rules(spec) + C.unsigned_rules(spec) + C.max_length_rules(spec)
+                 + C.enum_rules(spec) + C.predicate_rules(spec))
+    if name == "order_items":
+        row_rules += C.line_amount_rule()
+    # With a small batch, of the stored tables only the keys that it holds too leave their tasks.
+    parents = {fk.column: _stored(spark, store_dir, fk.parent).select(F.col("id").alias("key"))
+               .join(distinct_by_key(rows.where(F.col(fk.column).isNotNull())
+                                     .select(F.col(fk.column).alias("key")), "key"), "key", "left_semi")
+               for fk in spec.foreign_keys if fk.parent in SHIPPED_RELATIONAL}
+    verdicts = C.with_verdicts(rows, spec, row_rules, keep_first_unique=spec.unique,
+                               parents=parents)
+    # Keys already stored win over the batch.
+    clashes = [("id",)] + [tuple(k) for k in spec.unique]
+    for i, key in enumerate(clashes):
+        key = list(key)
+        rule = (C.PRIMARY_KEY if key == ["id"] else
+                C.UNIQUE if len(key) == 1 else C.UNIQUE_COMPOSITE)
+        held = (stored.where(C.all_present(key)).select(*key)
+                .join(deal_out(rows.where(C.all_present(key)).select(*key), *key), key, "left_semi").distinct()
+                .withColumn(f"__held{i}", F.lit(True)))
+        verdicts = (verdicts.join(held, key, "left")
+                    .withColumn("rules", F.when(F.col(f"__held{i}"), F.array_sort(F.array_distinct(
+                        F.array_append("rules", F.lit(rule))))).otherwise(F.col("rules")))
+                    .drop(f"__held{i}"))
+    return verdicts.withColumn("accepted", F.size("rules") == 0)
+
+
 def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame,
                 mode: str = "quarantine", as_of: str | dt.datetime | None = None,
                 order_by: Sequence[str] | None = None) -> DataFrame:
@@ -61,7 +97,6 @@ def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame
     spec = TABLES[name]
     run = uuid.uuid4().hex[:12]
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    stored = _stored(spark, store_dir, name)
     rows = batch
     if "id" not in batch.columns:
         # Next ids continue above the saved mark (not max(id) + 1, which
@@ -75,30 +110,7 @@ def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame
             label = enum_label(c.name, c.labels)
             rows = rows.withColumn(c.name, F.when(label.isNotNull(), label).otherwise(F.col(c.name)))
 
-    row_rules = (C.not_null_rules(spec) + C.unsigned_rules(spec) + C.max_length_rules(spec)
-                 + C.enum_rules(spec) + C.predicate_rules(spec))
-    if name == "order_items":
-        row_rules += C.line_amount_rule()
-    # Of the stored tables only the keys that the batch holds too leave their tasks.
-    parents = {fk.column: _stored(spark, store_dir, fk.parent).select(F.col("id").alias("key"))
-               .join(rows.select(F.col(fk.column).alias("key")).distinct(), "key", "left_semi")
-               for fk in spec.foreign_keys if fk.parent in SHIPPED_RELATIONAL}
-    verdicts = C.with_verdicts(rows, spec, row_rules, keep_first_unique=spec.unique,
-                               parents=parents)
-    # Keys already stored win over the batch.
-    clashes = [("id",)] + [tuple(k) for k in spec.unique]
-    for i, key in enumerate(clashes):
-        key = list(key)
-        rule = (C.PRIMARY_KEY if key == ["id"] else
-                C.UNIQUE if len(key) == 1 else C.UNIQUE_COMPOSITE)
-        held = (stored.where(C.all_present(key)).select(*key)
-                .join(rows.select(*key).distinct(), key, "left_semi").distinct()
-                .withColumn(f"__held{i}", F.lit(True)))
-        verdicts = (verdicts.join(held, key, "left")
-                    .withColumn("rules", F.when(F.col(f"__held{i}"), F.array_sort(F.array_distinct(
-                        F.array_append("rules", F.lit(rule))))).otherwise(F.col("rules")))
-                    .drop(f"__held{i}"))
-    verdicts = verdicts.withColumn("accepted", F.size("rules") == 0)
+    verdicts = insert_verdicts(spark, store_dir, name, rows)
     verdicts.write.mode("errorifexists").parquet(f"{store_dir}/_runs/{run}/verdicts")
     checked = spark.read.parquet(f"{store_dir}/_runs/{run}/verdicts")
     if mode == "strict" and not checked.where("NOT accepted").isEmpty():
@@ -108,7 +120,7 @@ def insert_rows(spark: SparkSession, store_dir: str, name: str, batch: DataFrame
     accepted = checked.where("accepted").select(*spec.column_names)
     accepted.write.mode("append").parquet(f"{store_dir}/{name}")
     if name == "order_items":
-        touched = accepted.select("order_id").distinct()
+        touched = distinct_by_key(accepted.select("order_id"), "order_id")
         save_totals(order_sums(_stored(spark, store_dir, name)
                                .join(touched, "order_id", "left_semi")), f"{store_dir}/_order_totals")
     generated = "id" not in batch.columns
